@@ -97,3 +97,90 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_overlap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.source_overlap(catalog_of(spark, data_dir), by=["category"])
+
+
+# ---------------------------------------------------------------- descriptive statistics
+
+def catalog_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    from shelfscope.operators import stats
+    return stats.catalog_summary(cat.clean_catalog_full(feed_records(spark, data_dir), as_of))
+
+
+def category_source_counts(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.category_source_counts(catalog_of(spark, data_dir))
+
+
+def category_share(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.category_share(catalog_of(spark, data_dir))
+
+
+def price_stats(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.measure_stats(catalog_of(spark, data_dir), "price")
+
+
+def rating_stats(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.measure_stats(catalog_of(spark, data_dir), "rating_value")
+
+
+def review_stats(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.measure_stats(catalog_of(spark, data_dir), "review_count_value", with_total=True)
+
+
+def category_mean_ranking(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.category_mean_ranking(catalog_of(spark, data_dir))
+
+
+def measure_histograms(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.histogram(stats.histogram_values(catalog_of(spark, data_dir)))
+
+
+def measure_density_curves(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.density_curves(stats.histogram_values(catalog_of(spark, data_dir)))
+
+
+def rating_review_crosstab(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.rating_review_crosstab(catalog_of(spark, data_dir))
+
+
+def prime_share(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.prime_share(catalog_of(spark, data_dir))
+
+
+def prime_price_comparison(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.prime_price_comparison(catalog_of(spark, data_dir))
+
+
+def price_rating_points(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.price_rating_points(catalog_of(spark, data_dir))
+
+
+def price_zscores(spark, data_dir):
+    from shelfscope.operators import stats
+    return stats.price_zscores(catalog_of(spark, data_dir))
+
+
+def top_by_reviews(spark, data_dir, n: int = 20):
+    from shelfscope.operators import stats
+    return stats.top_rows(catalog_of(spark, data_dir), "review_count_value", n)
+
+
+def top_by_rating(spark, data_dir, n: int = 20, min_reviews: int = 100):
+    from shelfscope.operators import stats
+    return stats.top_rows(catalog_of(spark, data_dir), "rating_value", n, min_reviews)
+
+
+def top_by_price(spark, data_dir, n: int = 20):
+    from shelfscope.operators import stats
+    return stats.top_rows(catalog_of(spark, data_dir), "price", n)
