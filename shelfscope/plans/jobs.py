@@ -184,3 +184,58 @@ def top_by_rating(spark, data_dir, n: int = 20, min_reviews: int = 100):
 def top_by_price(spark, data_dir, n: int = 20):
     from shelfscope.operators import stats
     return stats.top_rows(catalog_of(spark, data_dir), "price", n)
+
+
+# ---------------------------------------------------------------- models
+
+def _segmentation(spark, data_dir):
+    from shelfscope.operators import models
+    return models.segment_prices(catalog_of(spark, data_dir))
+
+
+def price_segmentation(spark, data_dir):
+    from shelfscope.operators import models
+    return models.price_segmentation_rows(_segmentation(spark, data_dir))
+
+
+def silhouette_sweep(spark, data_dir):
+    return _segmentation(spark, data_dir).sweep
+
+
+def segment_profile(spark, data_dir):
+    from shelfscope.operators import models
+    return models.segment_profile(_segmentation(spark, data_dir).rows)
+
+
+def segment_mix(spark, data_dir):
+    from shelfscope.operators import models
+    result = _segmentation(spark, data_dir)
+    return models.segment_mix(result.rows, result.k)
+
+
+def price_box_stats(spark, data_dir):
+    from shelfscope.operators import stats
+    catalog = catalog_of(spark, data_dir)
+    from shelfscope.operators import models
+    result = models.segment_prices(catalog)
+    return stats.box_stats(stats.box_inputs(catalog, result.rows))
+
+
+def price_elasticity(spark, data_dir):
+    from shelfscope.operators import models
+    return models.price_elasticity(catalog_of(spark, data_dir))
+
+
+def price_elasticity_by_category(spark, data_dir, min_rows: int = 10):
+    from shelfscope.operators import models
+    return models.price_elasticity_by_category(catalog_of(spark, data_dir), min_rows)
+
+
+def regression_line(spark, data_dir):
+    from shelfscope.operators import models
+    return models.regression_line(catalog_of(spark, data_dir))
+
+
+def top_elastic_categories(spark, data_dir, n: int = 10):
+    from shelfscope.operators import models
+    return models.top_elastic_categories(models.price_elasticity_by_category(catalog_of(spark, data_dir)), n)
