@@ -185,7 +185,7 @@ ids AS (
 valid AS (
   SELECT * FROM ids
   WHERE product_name IS NOT NULL AND product_name <> ''
-    AND NOT regexp_matches(product_name, '^[0-9]+\s+[0-9]+\s+[0-9]+')
+    AND NOT regexp_matches(product_name, '^[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+')
     AND clean_product_id IS NOT NULL),
 folded AS (
   SELECT data_source, category, clean_product_id,
@@ -235,7 +235,7 @@ ids AS (
 valid AS (
   SELECT * FROM ids
   WHERE product_name IS NOT NULL AND product_name <> ''
-    AND NOT regexp_matches(product_name, '^[0-9]+\s+[0-9]+\s+[0-9]+')
+    AND NOT regexp_matches(product_name, '^[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+')
     AND clean_product_id IS NOT NULL)
 SELECT data_source, category, clean_product_id,
   arg_min(record_id, (-n_fields, crawled_at, pos, record_id)) AS record_id,
@@ -255,7 +255,7 @@ ids AS (
 reasons AS (
   SELECT record_id, feed, feed_category,
     CASE WHEN product_name IS NULL OR product_name = '' THEN 'no_name'
-         WHEN regexp_matches(product_name, '^[0-9]+\s+[0-9]+\s+[0-9]+') THEN 'session_id_name'
+         WHEN regexp_matches(product_name, '^[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+[\s\x0b\x{85}\pZ]+[0-9]+') THEN 'session_id_name'
          WHEN clean_product_id IS NULL THEN 'no_product_id' END AS reject_reason
   FROM ids),
 catalog AS (""" + CATALOG_SQL + """)

@@ -239,3 +239,81 @@ def regression_line(spark, data_dir):
 def top_elastic_categories(spark, data_dir, n: int = 10):
     from shelfscope.operators import models
     return models.top_elastic_categories(models.price_elasticity_by_category(catalog_of(spark, data_dir)), n)
+
+
+# ---------------------------------------------------------------- reviews and competitors
+
+def _reviews(spark, data_dir):
+    return read_table(spark, data_dir, "product_reviews")
+
+
+def review_latest_copies(spark, data_dir):
+    from shelfscope.operators import reviews
+    return reviews.review_latest_copies(_reviews(spark, data_dir))
+
+
+def review_sentiment(spark, data_dir):
+    from shelfscope.operators import reviews
+    return reviews.review_sentiment(reviews.product_reviews_latest(_reviews(spark, data_dir)))
+
+
+def review_common_words(spark, data_dir, n: int = 10):
+    from shelfscope.operators import reviews
+    return reviews.review_common_words(reviews.product_reviews_latest(_reviews(spark, data_dir)), n)
+
+
+def product_review_report(spark, data_dir):
+    from shelfscope.operators import reviews
+    return reviews.product_review_report(catalog_of(spark, data_dir),
+                                         reviews.product_reviews_latest(_reviews(spark, data_dir)))
+
+
+def approx_review_word_counts(spark, data_dir):
+    from shelfscope.operators import reviews
+    latest = reviews.latest_review_copies(_reviews(spark, data_dir))
+    return reviews.frequent_review_words(latest)
+
+
+def review_polarity_model(spark, data_dir):
+    from shelfscope.operators import reviews
+    from shelfscope.functions.parsing import parse_review_stars
+    latest = reviews.latest_review_copies(_reviews(spark, data_dir)).withColumn(
+        "stars", parse_review_stars("review_rating"))
+    scored, _ = reviews.review_polarity_model(latest)
+    return scored
+
+
+def _results(spark, data_dir):
+    return read_table(spark, data_dir, "search_results")
+
+
+def organic_competitors(spark, data_dir, n: int = 10, exclude_self: bool = False):
+    from shelfscope.operators import competitors
+    return competitors.organic_competitors(_results(spark, data_dir), n, exclude_self).select(
+        "search_id", "rank", "pos", "product_id", "product_name", "price", "is_prime")
+
+
+def competitor_report(spark, data_dir):
+    from shelfscope.operators import competitors
+    return competitors.competitor_report(_results(spark, data_dir))
+
+
+def listing_pricing_strategy(spark, data_dir):
+    from shelfscope.operators import competitors
+    return competitors.listing_pricing_strategy(feed_records(spark, data_dir))
+
+
+def price_history_daily(spark, data_dir, as_of=None, days: int = 30):
+    from shelfscope.operators import competitors
+    return competitors.price_history_daily(feed_records(spark, data_dir), as_of, days)
+
+
+def lead_products(spark, data_dir, n: int = 3):
+    from shelfscope.operators import competitors
+    return competitors.lead_products(feed_records(spark, data_dir), _reviews(spark, data_dir), n)
+
+
+def listing_details_join(spark, data_dir, n: int = 5):
+    from shelfscope.operators import competitors
+    return competitors.listing_details_join(feed_records(spark, data_dir),
+                                            read_table(spark, data_dir, "product_details"), n)
