@@ -317,3 +317,63 @@ def listing_details_join(spark, data_dir, n: int = 5):
     from shelfscope.operators import competitors
     return competitors.listing_details_join(feed_records(spark, data_dir),
                                             read_table(spark, data_dir, "product_details"), n)
+
+
+# ---------------------------------------------------------------- scorecards, approximations, collection views
+
+def executive_kpis(spark, data_dir):
+    from shelfscope.operators import models, scorecards
+    catalog = catalog_of(spark, data_dir)
+    seg = models.segment_prices(catalog)
+    r = models.price_elasticity(catalog).filter(F.col("relation") == "rating_on_price").select("r").scalar()
+    return scorecards.executive_kpis(catalog, seg.k, r)
+
+
+def product_scorecard(spark, data_dir):
+    from shelfscope.operators import competitors, reviews, scorecards
+    sentiment = reviews.review_sentiment(reviews.product_reviews_latest(_reviews(spark, data_dir)))
+    return scorecards.product_scorecard(catalog_of(spark, data_dir), sentiment,
+                                        competitors.competitor_report(_results(spark, data_dir)))
+
+
+def category_scorecard(spark, data_dir):
+    from shelfscope.operators import models, scorecards
+    catalog = catalog_of(spark, data_dir)
+    seg = models.segment_prices(catalog)
+    return scorecards.category_scorecard(catalog, market.market_concentration(catalog),
+                                         models.segment_mix(seg.rows, seg.k) if seg.k else None)
+
+
+def approx_price_quantiles(spark, data_dir):
+    from shelfscope.operators import scorecards
+    return scorecards.approx_price_quantiles(catalog_of(spark, data_dir))
+
+
+def approx_distinct_products(spark, data_dir):
+    from shelfscope.operators import scorecards
+    return scorecards.approx_distinct_products(catalog_of(spark, data_dir))
+
+
+def report_labels(spark, data_dir):
+    from shelfscope.operators import scorecards
+    return scorecards.report_labels(catalog_of(spark, data_dir))
+
+
+def select_target_categories(spark, data_dir, targets=None):
+    from shelfscope.operators import collection
+    from shelfscope.sources.tables import read_table_in_file_order
+    return collection.select_target_categories(read_table_in_file_order(spark, data_dir, "listing_categories"),
+                                               targets)
+
+
+def category_heads(spark, data_dir, n: int = 5):
+    from shelfscope.operators import collection
+    return collection.category_heads(feed_records(spark, data_dir), n)
+
+
+def dataset_product_counts(spark, data_dir):
+    from shelfscope.operators import collection, competitors
+    raw = feed_records(spark, data_dir)
+    return collection.dataset_product_counts(raw, read_table(spark, data_dir, "product_details"),
+                                             _reviews(spark, data_dir), _results(spark, data_dir),
+                                             competitors.price_history_daily(raw))
