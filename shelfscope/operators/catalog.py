@@ -262,3 +262,24 @@ catalog AS (""" + CATALOG_SQL + """)
 SELECT record_id, feed, feed_category, COALESCE(reject_reason, 'superseded') AS reason
 FROM reasons WHERE record_id NOT IN (SELECT record_id FROM catalog)
 """
+
+
+def lateness_report(raw: DataFrame) -> DataFrame:
+    """Per feed and UTC crawl day: records, late (> 24 h) and early arrivals, worst delay in hours."""
+    from shelfscope.functions.parsing import hours_between, utc_date
+
+    recs = raw.dropDuplicates(["record_id"])
+    delay = hours_between("ingested_at", "crawled_at")
+    return (recs.groupBy("feed", utc_date("crawled_at").alias("crawl_date"))
+            .agg(F.count("*").alias("records"), F.count_if(delay > 24).alias("late_records"),
+                 F.count_if(F.col("ingested_at") < F.col("crawled_at")).alias("early_records"),
+                 F.max(delay).alias("max_delay_hours")))
+
+
+LISTING_LATENESS_REPORT_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM feed_records),
+d AS (SELECT *, (epoch_us(ingested_at) - epoch_us(crawled_at)) / 3600000000.0 AS delay FROM recs)
+SELECT feed, (crawled_at AT TIME ZONE 'UTC')::DATE AS crawl_date, count(*) AS records,
+  count(*) FILTER (WHERE delay > 24) AS late_records, count(*) FILTER (WHERE ingested_at < crawled_at) AS early_records,
+  max(delay) AS max_delay_hours
+FROM d GROUP BY ALL"""

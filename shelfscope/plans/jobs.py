@@ -377,3 +377,7 @@ def dataset_product_counts(spark, data_dir):
     return collection.dataset_product_counts(raw, read_table(spark, data_dir, "product_details"),
                                              _reviews(spark, data_dir), _results(spark, data_dir),
                                              competitors.price_history_daily(raw))
+
+
+def listing_lateness_report(spark, data_dir):
+    return cat.lateness_report(feed_records(spark, data_dir))
