@@ -51,10 +51,11 @@ CATEGORY_HEADS_SQL = """
 WITH recs AS (SELECT DISTINCT * FROM feed_records),
 latest AS (SELECT feed, feed_category, max(crawled_at) AS crawled_at FROM recs GROUP BY ALL),
 heads AS (
-  SELECT r.*, (row_number() OVER (PARTITION BY r.feed, r.feed_category ORDER BY r.pos, r.record_id))::INT AS rank
+  SELECT r.* EXCLUDE (rank),
+    (row_number() OVER (PARTITION BY r.feed, r.feed_category ORDER BY r.pos, r.record_id))::INT AS head_rank
   FROM recs r JOIN latest l ON r.feed = l.feed AND r.feed_category = l.feed_category AND r.crawled_at = l.crawled_at),
-parts AS (SELECT *, string_split(product_link, '/') AS p FROM heads WHERE rank <= 5)
-SELECT feed, upper(feed_category) AS category, rank, record_id,
+parts AS (SELECT *, string_split(product_link, '/') AS p FROM heads WHERE head_rank <= 5)
+SELECT feed, upper(feed_category) AS category, head_rank AS rank, record_id,
   COALESCE(CASE WHEN list_position(p, 'dp') IS NOT NULL AND list_position(p, 'dp') < len(p)
                 THEN p[list_position(p, 'dp') + 1] END, 'Unknown') AS product_id,
   COALESCE(product_name, 'Unknown Product') AS name, COALESCE(discounted_price, 'N/A') AS price,

@@ -66,7 +66,8 @@ class ListingStateTable:
 
     def commits(self) -> list:
         try:
-            rows = self.spark.read.json(self.commit_dir).select("version", "batch").collect()
+            rows = (self.spark.read.option("recursiveFileLookup", "true").schema("version long, batch string")
+                    .json(self.commit_dir).collect())
         except Exception:
             return []
         return [(int(r["version"]), str(r["batch"])) for r in rows]
