@@ -23,8 +23,11 @@ from shelfscope.session import run_dir
 
 def arrival_counts(records: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
     """Streaming (or batch) counts per (feed, feed_category, crawl_date)."""
-    deduped = (records.withWatermark("ingested_at", dedupe_delay)
-               .dropDuplicatesWithinWatermark(["record_id"]))
+    if records.isStreaming:
+        deduped = (records.withWatermark("ingested_at", dedupe_delay)
+                   .dropDuplicatesWithinWatermark(["record_id"]))
+    else:
+        deduped = records.dropDuplicates(["record_id"])
     late = hours_between("ingested_at", "crawled_at") > 24
     return (deduped.groupBy("feed", "feed_category", utc_date("crawled_at").alias("crawl_date"))
             .agg(F.count("*").alias("records"), F.count_if(late).alias("late_records"),
