@@ -63,20 +63,27 @@ def optimal_partitions(x: np.ndarray, w: np.ndarray, kmax: int):
     cost[1] = sse(np.zeros(n, dtype=np.int64), np.arange(n))
     for k in range(2, kmax + 1):
         prev = cost[k - 1]
-        stack = [(k - 1, n - 1, k - 1, n - 1)]
-        while stack:
-            jlo, jhi, olo, ohi = stack.pop()
-            if jlo > jhi:
-                continue
+        # Divide and conquer over monotone split points, one recursion level per numpy pass.
+        seg = np.array([[k - 1, n - 1, k - 1, n - 1]], dtype=np.int64)
+        while len(seg):
+            seg = seg[seg[:, 0] <= seg[:, 1]]
+            if not len(seg):
+                break
+            jlo, jhi, olo, ohi = seg.T
             mid = (jlo + jhi) // 2
-            cand = np.arange(olo, min(ohi, mid) + 1)
-            vals = prev[cand - 1] + sse(cand, np.full(len(cand), mid))
-            b = int(np.argmin(vals))
-            best = int(cand[b])
-            cost[k, mid] = vals[b]
+            counts = np.minimum(ohi, mid) - olo + 1
+            offsets = np.concatenate([[0], np.cumsum(counts)[:-1]])
+            owner = np.repeat(np.arange(len(seg)), counts)
+            cand = olo[owner] + (np.arange(counts.sum()) - offsets[owner])
+            vals = prev[cand - 1] + sse(cand, mid[owner])
+            mins = np.minimum.reduceat(vals, offsets)
+            hits = np.flatnonzero(vals == mins[owner])
+            _, first = np.unique(owner[hits], return_index=True)
+            best = cand[hits[first]]
+            cost[k, mid] = mins
             split[k, mid] = best
-            stack.append((jlo, mid - 1, olo, best))
-            stack.append((mid + 1, jhi, best, ohi))
+            seg = np.concatenate([np.stack([jlo, mid - 1, olo, best], axis=1),
+                                  np.stack([mid + 1, jhi, best, ohi], axis=1)])
     return cost, split
 
 
