@@ -283,3 +283,14 @@ SELECT feed, (crawled_at AT TIME ZONE 'UTC')::DATE AS crawl_date, count(*) AS re
   count(*) FILTER (WHERE delay > 24) AS late_records, count(*) FILTER (WHERE ingested_at < crawled_at) AS early_records,
   max(delay) AS max_delay_hours
 FROM d GROUP BY ALL"""
+
+
+LOAD_FEED_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM feed_records),
+valid AS (
+  SELECT * FROM recs
+  WHERE feed IN ('bestsellers', 'trends', 'new_releases') AND feed_category IS NOT NULL AND feed_category <> ''
+    AND category_pos >= 0 AND pos >= 0 AND n_fields BETWEEN 0 AND 40 AND crawled_at IS NOT NULL)
+SELECT record_id, feed, feed_category, category_pos, pos, crawled_at, ingested_at, n_fields, has_product_id,
+  product_id, product_name, (SELECT count(*) FROM valid) AS valid_rows
+FROM valid"""

@@ -85,3 +85,35 @@ def dataset_product_counts(raw: DataFrame, details: DataFrame, reviews: DataFram
     grid = F.broadcast(spark.createDataFrame([(x,) for x in names], "dataset string"))
     return (grid.join(counts, "dataset", "left")
             .select("dataset", F.coalesce("key_count", F.lit(0)).cast("long").alias("key_count")))
+
+
+SELECT_TARGET_CATEGORIES_SQL = """
+WITH d AS (
+  SELECT trim(category_name) AS name, url, row_number() OVER () AS rn FROM listing_categories
+  WHERE feed = 'bestsellers' AND url IS NOT NULL),
+m AS (
+  SELECT name, url, rn, CASE WHEN contains(name, 'Gadgets') THEN 'Gadgets' WHEN contains(name, 'Reading') THEN 'Reading'
+    WHEN contains(name, 'Apparel') THEN 'Apparel' WHEN contains(name, 'Kitchen') THEN 'Kitchen'
+    WHEN contains(name, 'Play') THEN 'Play' END AS matched FROM d)
+SELECT name, url, matched FROM m WHERE matched IS NOT NULL
+UNION ALL
+SELECT name, url, NULL FROM m WHERE NOT EXISTS (SELECT 1 FROM m WHERE matched IS NOT NULL) AND rn <= 3"""
+
+
+def _dataset_counts_sql() -> str:
+    from shelfscope.operators.competitors import PRICE_HISTORY_DAILY_SQL
+    return f"""
+WITH counts AS (
+  SELECT feed AS dataset, count(DISTINCT feed_category) AS key_count FROM feed_records GROUP BY feed
+  UNION ALL SELECT 'product_details', count(DISTINCT product_id) FROM product_details
+  UNION ALL SELECT 'product_reviews', count(DISTINCT product_id) FROM product_reviews
+  UNION ALL SELECT 'review_sentiment', count(DISTINCT product_id) FROM product_reviews
+  UNION ALL SELECT 'search_results', count(DISTINCT anchor_product_id) FROM search_results
+  UNION ALL SELECT 'price_history', count(DISTINCT clean_product_id) FROM ({PRICE_HISTORY_DAILY_SQL}))
+SELECT d.dataset, COALESCE(c.key_count, 0) AS key_count
+FROM (VALUES ('bestsellers'), ('trends'), ('new_releases'), ('product_details'), ('product_reviews'),
+             ('review_sentiment'), ('search_results'), ('price_history')) d(dataset)
+LEFT JOIN counts c ON c.dataset = d.dataset"""
+
+
+DATASET_PRODUCT_COUNTS_SQL = _dataset_counts_sql()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.functions.distributions import p_value_udf, t975_udf
-from shelfscope.operators.stats import quantile_of, segmentation_rows
+from shelfscope.operators.stats import quantiles_of, segmentation_rows
 from shelfscope.session import checkpoint_root
 
 # Segment labels from the cheapest up; further segments are "Tier 6", "Tier 7", ...
@@ -125,17 +125,19 @@ def price_points(rows: DataFrame) -> DataFrame:
 def fit_price_segments(points: DataFrame, ks=range(2, 11), max_points: int = 20000,
                        max_iter: int = 100) -> PriceSegmentation:
     """Fit exact 1-D k-means for each candidate k on a (price, w) table."""
-    stats = points.agg(F.count("*").alias("d"), F.sum("w").alias("n"),
-                       F.min("price").alias("lo"), F.max("price").alias("hi")).first()
-    d, n = int(stats["d"] or 0), int(stats["n"] or 0)
+    head = points.orderBy("price").limit(max_points + 1).toPandas()
+    if len(head) <= max_points:
+        d, n = len(head), int(head["w"].sum())
+    else:
+        stats = points.agg(F.count("*").alias("d"), F.sum("w").alias("n")).first()
+        d, n = int(stats["d"]), int(stats["n"])
     cands = [k for k in ks if k <= d and k < n]
     model = PriceSegmentation(ks=cands)
     if not cands:
         return model
     kmax = max(cands)
     if d <= max_points:
-        pts = points.orderBy("price").toPandas()
-        x, w = pts["price"].to_numpy(float), pts["w"].to_numpy(float)
+        x, w = head["price"].to_numpy(float), head["w"].to_numpy(float)
         cost, split = optimal_partitions(x, w, kmax)
         for k in cands:
             starts = interval_starts(split, k, len(x))
@@ -143,7 +145,8 @@ def fit_price_segments(points: DataFrame, ks=range(2, 11), max_points: int = 200
             model.sse[k] = float(cost[k, len(x) - 1])
         return model
     # Too many distinct prices for the driver: bucket on a log scale, solve, refine in Spark.
-    lo, hi = float(stats["lo"]), float(stats["hi"])
+    bounds = points.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
+    lo, hi = float(bounds["lo"]), float(bounds["hi"])
     shift = 1.0 - min(lo, 0.0)
     span = math.log(hi + shift) - math.log(lo + shift) or 1.0
     bucket = F.least(F.floor((F.log(F.col("price") + shift) - math.log(lo + shift)) / span * max_points),
@@ -225,9 +228,11 @@ def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 20000)
     rows = segmentation_rows(catalog)
     points = price_points(rows)
     model = fit_price_segments(points, ks, max_points)
-    sweep = silhouette_scores(points, model).checkpoint(eager=True)
-    chosen = sweep.filter("chosen").select("k").first()
-    k = int(chosen["k"]) if chosen else None
+    scores = silhouette_scores(points, model).collect()
+    sweep = rows.sparkSession.createDataFrame(
+        [(r["k"], r["score"], r["chosen"]) for r in scores], "k int, score double, chosen boolean")
+    chosen = [r["k"] for r in scores if r["chosen"]]
+    k = int(chosen[0]) if chosen else None
     if k is None:
         seg = rows.limit(0).select("*", F.lit(None).cast("int").alias("segment"))
         seg = seg.select("*", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("centre"),
@@ -282,8 +287,7 @@ RELATIONS = [("reviews_on_price", "review_count_value"), ("rating_on_price", "ra
 def regression_rows(catalog: DataFrame) -> DataFrame:
     """Complete rows within the p99 of price and of reviews (cut-offs from complete rows)."""
     complete = catalog.dropna(subset=["price", "rating_value", "review_count_value"])
-    p99 = quantile_of(complete, "price", 0.99)
-    r99 = quantile_of(complete, "review_count_value", 0.99)
+    p99, r99 = quantiles_of(complete, ("price", 0.99), ("review_count_value", 0.99))
     return complete.filter((F.col("price") <= p99) & (F.col("review_count_value") <= r99))
 
 
@@ -351,3 +355,47 @@ def standardize(df: DataFrame, col: str) -> DataFrame:
     mean = df.agg(F.avg(col)).scalar()
     sd = df.agg(F.stddev_pop(col)).scalar()
     return df.withColumn(f"{col}_z", F.when(sd != 0, (F.col(col) - mean) / sd))
+
+
+def _regression_sql(by: str = "", min_rows: int = 0) -> str:
+    """Reference SQL for the price regressions.
+
+    The p-value uses the finite-sum form of Student's t tail with nu = n - 2
+    degrees of freedom and theta = asin(|r|), independent of the incomplete beta.
+    """
+    from shelfscope.operators.catalog import with_catalog
+    sel = f"{by}, " if by else ""
+    return with_catalog(f"""
+, complete AS (SELECT * FROM catalog
+               WHERE price IS NOT NULL AND rating_value IS NOT NULL AND review_count_value IS NOT NULL),
+cut AS (SELECT quantile_cont(price, 0.99) AS p99, quantile_cont(review_count_value, 0.99) AS r99 FROM complete),
+kept AS (SELECT c.* FROM complete c, cut WHERE price <= p99 AND review_count_value <= r99),
+long AS (SELECT {sel}'reviews_on_price' AS relation, price AS x, review_count_value::DOUBLE AS y FROM kept
+         UNION ALL SELECT {sel}'rating_on_price', price, rating_value FROM kept),
+m AS (SELECT {sel}relation, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+        avg(x) AS mx, avg(y) AS my FROM long GROUP BY ALL),
+f AS (SELECT *, CASE WHEN sxx * syy <> 0 THEN sxy / sqrt(sxx * syy) END AS r,
+        CASE WHEN sxx <> 0 THEN sxy / sxx END AS slope, n - 2 AS nu FROM m),
+jj AS (SELECT {sel}relation, r, nu,
+         unnest(range(0, CASE WHEN nu % 2 = 1 THEN (nu - 1) // 2 ELSE nu // 2 END)) AS j
+       FROM f WHERE r IS NOT NULL AND n >= 3),
+s AS (SELECT {sel}relation,
+        sum(CASE WHEN nu % 2 = 1 THEN exp(j * ln(4) + 2 * lgamma(j + 1) - lgamma(2 * j + 2))
+                 ELSE exp(lgamma(2 * j + 1) - j * ln(4) - 2 * lgamma(j + 1)) END * pow(1 - r * r, j)) AS s
+      FROM jj GROUP BY ALL)
+SELECT {"f." + sel if by else ""}f.relation, n, r, r * r AS r2, slope, my - slope * mx AS intercept,
+  CASE WHEN r IS NOT NULL AND n >= 3 THEN 1 - CASE WHEN nu % 2 = 1
+       THEN 2 / pi() * (asin(abs(r)) + abs(r) * sqrt(1 - r * r) * COALESCE(s.s, 0))
+       ELSE abs(r) * s.s END END AS p
+FROM f LEFT JOIN s ON s.relation = f.relation {"AND s." + by + " = f." + by if by else ""}
+WHERE n >= {min_rows}""")
+
+
+PRICE_ELASTICITY_SQL = _regression_sql()
+PRICE_ELASTICITY_BY_CATEGORY_SQL = _regression_sql("category", 10)
+TOP_ELASTIC_CATEGORIES_SQL = f"""
+WITH e AS ({PRICE_ELASTICITY_BY_CATEGORY_SQL})
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, category))::INT AS rank, category, r, n, p
+  FROM e WHERE relation = 'reviews_on_price')
+WHERE rank <= 10"""

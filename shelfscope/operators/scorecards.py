@@ -106,3 +106,28 @@ def report_labels(catalog: DataFrame) -> DataFrame:
                     "total_reviews", short_count_label("total_reviews").alias("total_reviews_label"),
                     "prime_pct", percent_label("prime_pct").alias("prime_pct_label"),
                     short_count_label("rows").alias("rows_label"))
+
+
+def _product_scorecard_sql() -> str:
+    from shelfscope.operators.catalog import CATALOG_SQL
+    from shelfscope.operators.competitors import COMPETITOR_REPORT_SQL
+    from shelfscope.operators.reviews import _SENTIMENT_BODY, _latest_sql
+    return f"""
+WITH catalog AS ({CATALOG_SQL}),
+pr AS (SELECT * FROM product_reviews WHERE product_id IS NOT NULL),
+{_latest_sql("pr")},
+sent AS ({_SENTIMENT_BODY}),
+comp AS ({COMPETITOR_REPORT_SQL}),
+base AS (
+  SELECT clean_product_id, count(*) AS listings, list_sort(list(DISTINCT data_source)) AS sources,
+    min(price) AS price_min, max(price) AS price_max, avg(rating_value) AS rating_mean,
+    max(review_count_value) AS reviews_max
+  FROM catalog GROUP BY clean_product_id),
+cm AS (SELECT anchor_product_id, median(price_median) AS competitor_median FROM comp GROUP BY anchor_product_id)
+SELECT b.clean_product_id, b.listings, b.sources, b.price_min, b.price_max, b.rating_mean, b.reviews_max,
+  s.sentiment_score, COALESCE(s.review_count, 0) AS review_count, cm.competitor_median
+FROM base b LEFT JOIN sent s ON s.product_id = b.clean_product_id
+LEFT JOIN cm ON cm.anchor_product_id = b.clean_product_id"""
+
+
+PRODUCT_SCORECARD_SQL = _product_scorecard_sql()

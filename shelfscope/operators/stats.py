@@ -32,6 +32,12 @@ def quantile_of(df: DataFrame, col: str, q: float) -> Column:
     return df.agg(F.percentile(col, q)).scalar()
 
 
+def quantiles_of(df: DataFrame, *specs: tuple) -> list[Column]:
+    """Several (column, q) quantiles from one aggregation pass, one scalar subquery."""
+    packed = df.agg(F.struct(*[F.percentile(c, q).alias(f"q{i}") for i, (c, q) in enumerate(specs)])).scalar()
+    return [packed[f"q{i}"] for i in range(len(specs))]
+
+
 # ---------------------------------------------------------------- summary
 
 def catalog_summary(catalog_full: DataFrame) -> DataFrame:
@@ -152,8 +158,7 @@ FROM u""")
 
 def histogram_values(catalog: DataFrame) -> DataFrame:
     """(measure, bins, v): price within p99 (50 bins), rating (20), reviews within p95 (50)."""
-    p99 = quantile_of(catalog, "price", 0.99)
-    r95 = quantile_of(catalog, "review_count_value", 0.95)
+    p99, r95 = quantiles_of(catalog, ("price", 0.99), ("review_count_value", 0.95))
     price = catalog.filter(F.col("price") <= p99).select(F.lit("price").alias("measure"), F.lit(50).alias("bins"),
                                                          F.col("price").alias("v"))
     rating = catalog.filter(F.col("rating_value").isNotNull()).select(
@@ -296,8 +301,7 @@ def box_stats(values: DataFrame) -> DataFrame:
 
 def box_inputs(catalog: DataFrame, segmented: DataFrame | None = None) -> DataFrame:
     """(level, group, price): category and source within p99, Prime flag within p95, segments."""
-    p99 = quantile_of(catalog, "price", 0.99)
-    p95 = quantile_of(catalog, "price", 0.95)
+    p99, p95 = quantiles_of(catalog, ("price", 0.99), ("price", 0.95))
     trimmed = catalog.filter(F.col("price") <= p99)
     parts = [
         trimmed.select(F.lit("category").alias("level"), F.col("category").alias("group"), "price"),
@@ -404,8 +408,7 @@ GROUP BY f.is_prime""")
 
 def price_rating_points(catalog: DataFrame) -> DataFrame:
     """Rated rows within the p95 of price and of reviews, weighted by reviews / 100."""
-    p95 = quantile_of(catalog, "price", 0.95)
-    r95 = quantile_of(catalog, "review_count_value", 0.95)
+    p95, r95 = quantiles_of(catalog, ("price", 0.95), ("review_count_value", 0.95))
     return (catalog.filter(F.col("rating_value").isNotNull() & (F.col("price") <= p95)
                            & (F.col("review_count_value") <= r95))
             .select("data_source", "category", "clean_product_id", "price", "rating_value",

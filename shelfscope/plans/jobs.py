@@ -43,7 +43,9 @@ def load_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None =
         os.path.join(out_dir, "quarantine"))
     valid = checked.filter(F.col("problem").isNull()).drop("problem").withColumn("crawl_date", utc_date("crawled_at"))
     records_path = os.path.join(out_dir, "records")
-    valid.write.mode("overwrite").partitionBy("feed", "crawl_date").parquet(records_path)
+    # Range-partition so each task writes few (feed, day) folders; record_id lets a hot day span tasks.
+    (valid.repartitionByRange("feed", "crawl_date", "record_id")
+     .write.mode("overwrite").partitionBy("feed", "crawl_date").parquet(records_path))
     stored = spark.read.parquet(records_path)
     n = stored.count()
     return stored.select("record_id", "feed", "feed_category", "category_pos", "pos", "crawled_at",

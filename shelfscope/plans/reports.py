@@ -183,6 +183,7 @@ def daily_catalog_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     if days is not None:
         raw = raw.filter(utc_date("crawled_at").isin(*days))
     path = os.path.join(out_dir, "snapshots")
-    (daily_snapshots(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (daily_snapshots(raw).repartitionByRange("crawl_date", "data_source", "category", "clean_product_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_date").parquet(path))
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)

@@ -82,3 +82,31 @@ def profile_feed(raw: DataFrame, width: int = 100) -> DataFrame:
     short = F.when(F.char_length(v) > width, F.concat(F.substring(v, 1, width), F.lit("..."))).otherwise(v)
     return (long.filter(v.isNotNull())
             .select("feed", "feed_category", F.col("kv.field").alias("field"), "records", short.alias("first_value")))
+
+
+NESTED_FEED_EXPORT_SQL = """
+SELECT feed, feed_category, count(*) AS n_records, list(record_id ORDER BY crawled_at, pos, record_id) AS record_ids,
+  min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at
+FROM (SELECT DISTINCT * FROM feed_records) GROUP BY feed, feed_category"""
+
+PROFILE_FEED_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM feed_records),
+firsts AS (
+  SELECT feed, feed_category, count(*) AS records,
+    arg_min({'product_id': product_id, 'product_name': product_name, 'discounted_price': discounted_price,
+             'actual_price': actual_price, 'rating': rating, 'review_count': review_count, 'category': category,
+             'image_url': image_url, 'product_link': product_link, 'seller': seller, 'badge': badge,
+             'is_prime': is_prime::VARCHAR, 'rank': rank, 'discount_percentage': discount_percentage,
+             'about_product': about_product, 'bestseller_category': bestseller_category,
+             'percent_change': percent_change, 'previous_rank': previous_rank, 'current_rank': current_rank,
+             'release_date': release_date}, (crawled_at, pos, record_id)) AS r
+  FROM recs GROUP BY feed, feed_category),
+flat AS (SELECT feed, feed_category, records, unnest(r) FROM firsts),
+long AS (
+  UNPIVOT flat ON product_id, product_name, discounted_price, actual_price, rating, review_count, category,
+    image_url, product_link, seller, badge, is_prime, rank, discount_percentage, about_product,
+    bestseller_category, percent_change, previous_rank, current_rank, release_date
+  INTO NAME field VALUE v)
+SELECT feed, feed_category, field, records,
+  CASE WHEN length(v) > 100 THEN substr(v, 1, 100) || '...' ELSE v END AS first_value
+FROM long"""

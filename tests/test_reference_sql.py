@@ -3,8 +3,9 @@
 import pytest
 
 from conftest import assert_same
-from shelfscope.operators import catalog, collection, competitors, market, reviews, stats
-from shelfscope.plans import jobs
+from shelfscope.operators import catalog, collection, competitors, market, models, reviews, scorecards, stats
+from shelfscope.plans import jobs, reports
+from shelfscope.sources import feeds
 
 CASES = [
     ("clean_listing_catalog", jobs.catalog_of, catalog.CLEAN_LISTING_CATALOG_SQL),
@@ -43,6 +44,15 @@ CASES = [
     ("lead_products", jobs.lead_products, competitors.LEAD_PRODUCTS_SQL),
     ("listing_details_join", jobs.listing_details_join, competitors.LISTING_DETAILS_JOIN_SQL),
     ("category_heads", jobs.category_heads, collection.CATEGORY_HEADS_SQL),
+    ("load_feed_records", jobs.load_feed_records, catalog.LOAD_FEED_RECORDS_SQL),
+    ("nested_feed_export", reports.nested_feed_export, feeds.NESTED_FEED_EXPORT_SQL),
+    ("profile_feed", reports.profile_feed, feeds.PROFILE_FEED_SQL),
+    ("select_target_categories", jobs.select_target_categories, collection.SELECT_TARGET_CATEGORIES_SQL),
+    ("dataset_product_counts", jobs.dataset_product_counts, collection.DATASET_PRODUCT_COUNTS_SQL),
+    ("product_scorecard", jobs.product_scorecard, scorecards.PRODUCT_SCORECARD_SQL),
+    ("price_elasticity", jobs.price_elasticity, models.PRICE_ELASTICITY_SQL),
+    ("price_elasticity_by_category", jobs.price_elasticity_by_category, models.PRICE_ELASTICITY_BY_CATEGORY_SQL),
+    ("top_elastic_categories", jobs.top_elastic_categories, models.TOP_ELASTIC_CATEGORIES_SQL),
 ]
 
 
