@@ -239,7 +239,9 @@ def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 20000)
                          F.lit(None).cast("int").alias("k"))
         return SegmentationResult(seg, sweep, None, model)
     seg = rows.withColumn("segment", model.segment_of(k, F.col("price")))
-    centres = seg.groupBy("segment").agg(F.avg("price").alias("centre"))
+    # Centres from the (price, rows) points: at most k rows, so the broadcast is bounded by k.
+    centres = (points.withColumn("segment", model.segment_of(k, F.col("price"))).groupBy("segment")
+               .agg((F.sum(F.col("price") * F.col("w")) / F.sum("w")).alias("centre")))
     seg = (seg.join(F.broadcast(centres), "segment")
            .withColumn("label", segment_label(F.col("segment")))
            .withColumn("k", F.lit(k)))

@@ -383,3 +383,13 @@ def dataset_product_counts(spark, data_dir):
 
 def listing_lateness_report(spark, data_dir):
     return cat.lateness_report(feed_records(spark, data_dir))
+
+
+def rank_movement(spark, data_dir):
+    from shelfscope.operators import trends
+    return trends.rank_movement(feed_records(spark, data_dir))
+
+
+def price_change_alerts(spark, data_dir, threshold_pct: float = 10.0):
+    from shelfscope.operators import trends
+    return trends.price_change_alerts(feed_records(spark, data_dir), threshold_pct)

@@ -3,7 +3,8 @@
 import pytest
 
 from conftest import assert_same
-from shelfscope.operators import catalog, collection, competitors, market, models, reviews, scorecards, stats
+from shelfscope.operators import (catalog, collection, competitors, market, models, reviews, scorecards, stats,
+                                  trends)
 from shelfscope.plans import jobs, reports
 from shelfscope.sources import feeds
 
@@ -53,6 +54,8 @@ CASES = [
     ("price_elasticity", jobs.price_elasticity, models.PRICE_ELASTICITY_SQL),
     ("price_elasticity_by_category", jobs.price_elasticity_by_category, models.PRICE_ELASTICITY_BY_CATEGORY_SQL),
     ("top_elastic_categories", jobs.top_elastic_categories, models.TOP_ELASTIC_CATEGORIES_SQL),
+    ("rank_movement", jobs.rank_movement, trends.RANK_MOVEMENT_SQL),
+    ("price_change_alerts", jobs.price_change_alerts, trends.PRICE_CHANGE_ALERTS_SQL),
 ]
 
 
