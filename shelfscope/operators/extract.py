@@ -7,7 +7,7 @@ matches when ``multiple``). Fields of nested base matches belong to the
 nested record, so an unclosed card does not absorb the next one's fields.
 
 Parsing runs inside Spark tasks with ``mapInArrow`` and the standard
-library's lenient ``html.parser``: no shuffle, one Arrow batch in and out.
+library's lenient ``html.parser``: no shuffle, Arrow batches in and out.
 Selectors support tag, .class, #id, [a], [a=v], [a*=v], :not([a]),
 :contains(text), descendant combinators and comma groups.
 """
@@ -26,11 +26,11 @@ SKIP_TEXT_TAGS = {"script", "style"}
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "texts")
+    __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag, attrs, parent):
         self.tag, self.attrs, self.parent = tag, attrs, parent
-        self.children, self.texts = [], []
+        self.children = []
 
     def text(self) -> str:
         out = []
@@ -232,8 +232,13 @@ def field_type(field: dict) -> T.DataType:
     return T.ArrayType(T.StringType()) if field.get("multiple") else T.StringType()
 
 
-def extract_records(pages: DataFrame, spec: dict, keep: tuple = ("page_id", "url")) -> DataFrame:
-    """One row per base-selector match: the kept page columns, ``pos`` and the spec's fields."""
+def extract_records(pages: DataFrame, spec: dict, keep: tuple = ("page_id", "url"), out_batch: int = 2048) -> DataFrame:
+    """One row per base-selector match: the kept page columns, ``pos`` and the spec's fields.
+
+    Records leave each task in Arrow batches of at most about ``out_batch`` rows;
+    the input batch size follows ``spark.sql.execution.arrow.maxRecordsPerBatch``,
+    which should be lowered for tables of very large pages.
+    """
     import pyarrow as pa
 
     out_schema = T.StructType(
@@ -256,7 +261,11 @@ def extract_records(pages: DataFrame, spec: dict, keep: tuple = ("page_id", "url
                     row["pos"] = pos
                     row.update({n: rec[n] for n in names})
                     rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                if len(rows) >= out_batch:
+                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     return pages.select(*keep, "html").mapInArrow(run, out_schema)
 
