@@ -151,7 +151,7 @@ def frequent_review_words(latest: DataFrame, support: float = 0.001) -> DataFram
 def labelled_reviews(latest: DataFrame) -> DataFrame:
     """Reviews with text and a star label: 1 for >= 4 stars, 0 for <= 2 stars."""
     s = F.col("stars")
-    return (latest.filter(F.col("review_text").isNotNull() & (F.trim("review_text") != ""))
+    return (latest.filter(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
             .withColumn("label", F.when(s >= 4, 1).when(s <= 2, 0))
             .filter(F.col("label").isNotNull()))
 

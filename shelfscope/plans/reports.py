@@ -187,3 +187,18 @@ def daily_catalog_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_date").parquet(path))
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+def _snapshot_sql() -> str:
+    sql = cat.CATALOG_SQL
+    sql = sql.replace("feed_category AS category,\n", "feed_category AS category,\n    (crawled_at AT TIME ZONE 'UTC')::DATE AS crawl_date,\n", 1)
+    sql = sql.replace("SELECT data_source, category, clean_product_id,\n    list_reduce",
+                      "SELECT crawl_date, data_source, category, clean_product_id,\n    list_reduce", 1)
+    sql = sql.replace("crawled_at, pos\nFROM typed", "crawled_at, pos, crawl_date\nFROM typed", 1)
+    return f"""
+WITH snapshots AS ({sql})
+SELECT crawl_date, data_source, category, clean_product_id, record_id, price, rating_value, review_count_value,
+  is_prime FROM snapshots"""
+
+
+DAILY_CATALOG_SNAPSHOTS_SQL = _snapshot_sql()

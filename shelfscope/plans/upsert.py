@@ -119,3 +119,26 @@ def catalog_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
         if max_batches is None:
             break
     return table.table()
+
+
+def _latest_state_sql() -> str:
+    from shelfscope.operators.competitors import _VALID_SQL
+    return _VALID_SQL + r""",
+typed AS (
+  SELECT *, TRY_CAST(replace(regexp_extract(discounted_price, '[\d,]+\.?\d*', 0), ',', '') AS DOUBLE) AS price,
+    TRY_CAST(regexp_extract(rating, '(\d+\.\d+|\d+)', 1) AS DOUBLE) AS rating_value,
+    TRY_CAST(replace(regexp_extract(review_count, '[\d,]+', 0), ',', '') AS BIGINT) AS review_count_value,
+    COALESCE(is_prime, false) AS prime
+  FROM valid)
+SELECT feed AS data_source, feed_category AS category, clean_product_id,
+  arg_max({'record_id': record_id, 'price': price, 'rating_value': rating_value,
+           'review_count_value': review_count_value, 'is_prime': prime}, (crawled_at, -pos, -record_id)) AS l,
+  min(crawled_at) AS first_seen_at, max(crawled_at) AS last_seen_at, count(DISTINCT record_id) AS observations
+FROM typed GROUP BY ALL"""
+
+
+# Final state after every batch, stated over the whole input at once.
+CATALOG_LATEST_UPSERT_SQL = f"""
+SELECT data_source, category, clean_product_id, l.record_id, l.price, l.rating_value, l.review_count_value,
+  l.is_prime, first_seen_at, last_seen_at, observations
+FROM ({_latest_state_sql()})"""

@@ -61,3 +61,11 @@ def feed_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                                       file_glob="feed_records.parquet")
     query.awaitTermination()
     return spark.read.parquet(table)
+
+
+# Final table of the stream, stated over the whole input at once (copies are exact rows).
+FEED_ARRIVAL_STREAM_SQL = """
+SELECT feed, feed_category, (crawled_at AT TIME ZONE 'UTC')::DATE AS crawl_date, count(*) AS records,
+  count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(crawled_at)) / 3600000000.0 > 24) AS late_records,
+  count(DISTINCT NULLIF(product_id, '')) AS products, max(ingested_at) AS last_ingested_at
+FROM (SELECT DISTINCT * FROM feed_records) GROUP BY ALL"""

@@ -61,3 +61,18 @@ def review_volume_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                                        file_glob="product_reviews.parquet")
     query.awaitTermination()
     return spark.read.parquet(table)
+
+
+# Final table of the stream, stated over the whole input at once.
+REVIEW_VOLUME_STREAM_SQL = """
+WITH e AS (
+  SELECT product_id, review_id,
+    arg_max_null(CASE WHEN contains(review_rating, 'out of 5')
+                      THEN TRY_CAST(trim(split_part(review_rating, 'out of', 1)) AS DOUBLE) END,
+                 (crawled_at, -pos)) AS stars,
+    max(crawled_at) AS last_crawled_at
+  FROM product_reviews WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT product_id, count(*) AS reviews, avg(stars) AS sentiment_score,
+  count(*) FILTER (WHERE stars >= 4) AS positive_count, count(*) FILTER (WHERE stars <= 2) AS negative_count,
+  max(last_crawled_at) AS last_crawled_at
+FROM e GROUP BY product_id"""

@@ -5,8 +5,9 @@ import pytest
 from conftest import assert_same
 from shelfscope.operators import (catalog, collection, competitors, market, models, reviews, scorecards, stats,
                                   trends)
-from shelfscope.plans import jobs, reports
+from shelfscope.plans import jobs, reports, upsert
 from shelfscope.sources import feeds
+from shelfscope.streaming import feed_arrival, review_volume
 
 CASES = [
     ("clean_listing_catalog", jobs.catalog_of, catalog.CLEAN_LISTING_CATALOG_SQL),
@@ -56,6 +57,10 @@ CASES = [
     ("top_elastic_categories", jobs.top_elastic_categories, models.TOP_ELASTIC_CATEGORIES_SQL),
     ("rank_movement", jobs.rank_movement, trends.RANK_MOVEMENT_SQL),
     ("price_change_alerts", jobs.price_change_alerts, trends.PRICE_CHANGE_ALERTS_SQL),
+    ("feed_arrival_stream", feed_arrival.feed_arrival_stream, feed_arrival.FEED_ARRIVAL_STREAM_SQL),
+    ("review_volume_stream", review_volume.review_volume_stream, review_volume.REVIEW_VOLUME_STREAM_SQL),
+    ("catalog_latest_upsert", upsert.catalog_latest_upsert, upsert.CATALOG_LATEST_UPSERT_SQL),
+    ("daily_catalog_snapshots", reports.daily_catalog_snapshots, reports.DAILY_CATALOG_SNAPSHOTS_SQL),
 ]
 
 
