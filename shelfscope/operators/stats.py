@@ -157,15 +157,21 @@ FROM u""")
 # ---------------------------------------------------------------- histograms and densities
 
 def histogram_values(catalog: DataFrame) -> DataFrame:
-    """(measure, bins, v): price within p99 (50 bins), rating (20), reviews within p95 (50)."""
+    """(measure, bins, v): price within p99 (50 bins), rating (20), reviews within p95 (50).
+
+    One pass over the catalog: each row emits its (up to three) measure values.
+    """
     p99, r95 = quantiles_of(catalog, ("price", 0.99), ("review_count_value", 0.95))
-    price = catalog.filter(F.col("price") <= p99).select(F.lit("price").alias("measure"), F.lit(50).alias("bins"),
-                                                         F.col("price").alias("v"))
-    rating = catalog.filter(F.col("rating_value").isNotNull()).select(
-        F.lit("rating").alias("measure"), F.lit(20).alias("bins"), F.col("rating_value").alias("v"))
-    reviews = catalog.filter(F.col("review_count_value") <= r95).select(
-        F.lit("reviews").alias("measure"), F.lit(50).alias("bins"), F.col("review_count_value").cast("double").alias("v"))
-    return price.unionByName(rating).unionByName(reviews)
+    reviews = F.col("review_count_value").cast("double")
+    entries = F.array(
+        F.when(F.col("price") <= p99, F.struct(F.lit("price").alias("measure"), F.lit(50).alias("bins"),
+                                               F.col("price").alias("v"))),
+        F.when(F.col("rating_value").isNotNull(), F.struct(F.lit("rating").alias("measure"), F.lit(20).alias("bins"),
+                                                           F.col("rating_value").alias("v"))),
+        F.when(F.col("review_count_value") <= r95, F.struct(F.lit("reviews").alias("measure"),
+                                                            F.lit(50).alias("bins"), reviews.alias("v"))))
+    return (catalog.select(F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+            .select("e.measure", "e.bins", "e.v"))
 
 
 def _edge(lo, hi, bins, i) -> Column:
@@ -302,19 +308,15 @@ def box_stats(values: DataFrame) -> DataFrame:
 def box_inputs(catalog: DataFrame, segmented: DataFrame | None = None) -> DataFrame:
     """(level, group, price): category and source within p99, Prime flag within p95, segments."""
     p99, p95 = quantiles_of(catalog, ("price", 0.99), ("price", 0.95))
-    trimmed = catalog.filter(F.col("price") <= p99)
-    parts = [
-        trimmed.select(F.lit("category").alias("level"), F.col("category").alias("group"), "price"),
-        trimmed.select(F.lit("data_source").alias("level"), F.col("data_source").alias("group"), "price"),
-        catalog.filter(F.col("price") <= p95).select(
-            F.lit("is_prime").alias("level"), F.when(F.col("is_prime"), "true").otherwise("false").alias("group"),
-            "price"),
-    ]
+    prime = F.when(F.col("is_prime"), "true").otherwise("false")
+    entries = F.array(
+        F.when(F.col("price") <= p99, F.struct(F.lit("category").alias("level"), F.col("category").alias("group"))),
+        F.when(F.col("price") <= p99, F.struct(F.lit("data_source").alias("level"), F.col("data_source").alias("group"))),
+        F.when(F.col("price") <= p95, F.struct(F.lit("is_prime").alias("level"), prime.alias("group"))))
+    out = (catalog.select("price", F.explode(entries).alias("e")).filter(F.col("e").isNotNull())
+           .select("e.level", "e.group", "price"))
     if segmented is not None:
-        parts.append(segmented.select(F.lit("segment").alias("level"), F.col("label").alias("group"), "price"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(segmented.select(F.lit("segment").alias("level"), F.col("label").alias("group"), "price"))
     return out
 
 

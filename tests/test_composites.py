@@ -124,3 +124,28 @@ def test_categories_fall_back_to_directory(spark, small_dir, tmp_path):
                  if r["feed"] == "bestsellers"]
     assert [(r["page_id"], r["pos"], r["name"], r["url"]) for r in out] == \
         [(None, i, d["category_name"].strip(), d["url"]) for i, d in enumerate(directory)]
+
+
+def test_box_figures_match_numpy(spark, small_dir):
+    import numpy as np
+    catalog = jobs.catalog_of(spark, small_dir)
+    got = {(r["level"], r["group"]): r for r in stats.box_stats(stats.box_inputs(catalog)).collect()}
+    rows = [r for r in catalog.select("category", "data_source", "is_prime", "price").collect() if r["price"] is not None]
+    p99, p95 = np.percentile([r["price"] for r in rows], [99, 95])
+    groups = {}
+    for r in rows:
+        if r["price"] <= p99:
+            groups.setdefault(("category", r["category"]), []).append(r["price"])
+            groups.setdefault(("data_source", r["data_source"]), []).append(r["price"])
+        if r["price"] <= p95:
+            groups.setdefault(("is_prime", "true" if r["is_prime"] else "false"), []).append(r["price"])
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        v = np.array(values)
+        q1, med, q3 = np.percentile(v, [25, 50, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        inside = v[(v >= lo) & (v <= hi)]
+        row = got[key]
+        assert (row["n"], row["outliers"]) == (len(v), int(((v < lo) | (v > hi)).sum()))
+        assert row["q1"] == pytest.approx(q1) and row["median"] == pytest.approx(med) and row["q3"] == pytest.approx(q3)
+        assert row["whisker_low"] == pytest.approx(inside.min()) and row["whisker_high"] == pytest.approx(inside.max())
