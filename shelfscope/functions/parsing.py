@@ -17,7 +17,6 @@ RATING_PATTERN = r"(\d+\.\d+|\d+)"        # "4.5 out of 5 stars"
 COUNT_PATTERN = r"[\d,]+"                 # "1,234"
 STRICT_PRICE_PATTERN = r"[\d,]+\.\d+"     # "$25" has no match
 PRODUCT_ID_PATTERN = r"/dp/([A-Z0-9]{10})(?:/|$|\?)"
-LINK_ID_PATTERN = r"/dp/([A-Z0-9]{10})"
 SESSION_ID_NAME_PATTERN = r"(?U)^[0-9]+\s+[0-9]+\s+[0-9]+"
 
 SITE_ORIGIN = "https://www.shop.example"

@@ -41,10 +41,6 @@ CATALOG_COLUMNS = [
 ]
 
 
-def record_order() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER_FIELDS])
-
-
 def default_as_of(raw: DataFrame) -> Column:
     """The latest crawl time in the input, as a scalar subquery."""
     return raw.agg(F.max("crawled_at")).scalar()
