@@ -144,3 +144,13 @@ def utc_date(c) -> Column:
 
 def hours_between(later, earlier) -> Column:
     return (F.unix_micros(col_of(later)) - F.unix_micros(col_of(earlier))) / F.lit(3_600_000_000.0)
+
+
+def review_page_url(product_id, origin: str = SITE_ORIGIN) -> Column:
+    """Review-page address of a product."""
+    return F.concat(F.lit(origin + "/product-reviews/"), col_of(product_id))
+
+
+def category_product_key(category, product_id) -> Column:
+    """'{category}_{product_id}': the key reviews and competitor samples are stored under."""
+    return F.concat_ws("_", col_of(category), col_of(product_id))

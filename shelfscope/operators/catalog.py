@@ -120,6 +120,20 @@ def clean_catalog(raw: DataFrame, as_of=None) -> DataFrame:
     return clean_catalog_full(raw, as_of).select(*CATALOG_COLUMNS)
 
 
+def build_catalog(*cleaned: DataFrame) -> DataFrame:
+    """Union cleaned per-source catalogs by column name; a missing Prime flag becomes false.
+
+    Sources are not de-duplicated against each other: a product listed by two
+    sources keeps both rows.
+    """
+    out = cleaned[0]
+    for part in cleaned[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    if "is_prime" in out.columns:
+        out = out.withColumn("is_prime", F.coalesce(F.col("is_prime"), F.lit(False)))
+    return out
+
+
 def dedupe_most_complete(raw: DataFrame) -> DataFrame:
     """One record per listing key: the most complete one, ties to the earliest."""
     kept = keep_most_complete(valid_listings(raw), LISTING_KEY, [])

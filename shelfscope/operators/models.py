@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.functions.distributions import p_value_udf, t975_udf
-from shelfscope.operators.stats import quantiles_of, segmentation_rows
+from shelfscope.operators.stats import complete_cases, segmentation_rows, trim_outliers
 from shelfscope.session import checkpoint_root
 
 # Segment labels from the cheapest up; further segments are "Tier 6", "Tier 7", ...
@@ -288,9 +288,8 @@ RELATIONS = [("reviews_on_price", "review_count_value"), ("rating_on_price", "ra
 
 def regression_rows(catalog: DataFrame) -> DataFrame:
     """Complete rows within the p99 of price and of reviews (cut-offs from complete rows)."""
-    complete = catalog.dropna(subset=["price", "rating_value", "review_count_value"])
-    p99, r99 = quantiles_of(complete, ("price", 0.99), ("review_count_value", 0.99))
-    return complete.filter((F.col("price") <= p99) & (F.col("review_count_value") <= r99))
+    complete = complete_cases(catalog, ["price", "rating_value", "review_count_value"])
+    return trim_outliers(complete, {"price": 0.99, "review_count_value": 0.99})
 
 
 def _relations_long(rows: DataFrame, by: list[str]) -> DataFrame:

@@ -27,17 +27,30 @@ def _source_rank() -> Column:
     return expr
 
 
-def quantile_of(df: DataFrame, col: str, q: float) -> Column:
-    """Exact, linearly interpolated quantile of the non-null values, as a scalar subquery."""
-    return df.agg(F.percentile(col, q)).scalar()
-
-
 def quantiles_of(df: DataFrame, *specs: tuple) -> list[Column]:
     """Several (column, q) quantiles from one aggregation pass, one scalar subquery."""
     packed = df.agg(F.struct(*[F.percentile(c, q).alias(f"q{i}") for i, (c, q) in enumerate(specs)])).scalar()
     return [packed[f"q{i}"] for i in range(len(specs))]
 
 
+def trim_outliers(df: DataFrame, limits: dict) -> DataFrame:
+    """Keep rows at or below each column's upper quantile, e.g. {"price": 0.99}.
+
+    All cut-offs come from the same input in one pass; nulls fail the comparison.
+    """
+    cuts = quantiles_of(df, *limits.items())
+    cond = None
+    for col, cut in zip(limits, cuts):
+        c = F.col(col) <= cut
+        cond = c if cond is None else cond & c
+    return df.filter(cond)
+
+
+def complete_cases(df: DataFrame, cols: list) -> DataFrame:
+    """Rows with a value in every one of ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
 # ---------------------------------------------------------------- summary
 
 def catalog_summary(catalog_full: DataFrame) -> DataFrame:
@@ -410,9 +423,8 @@ GROUP BY f.is_prime""")
 
 def price_rating_points(catalog: DataFrame) -> DataFrame:
     """Rated rows within the p95 of price and of reviews, weighted by reviews / 100."""
-    p95, r95 = quantiles_of(catalog, ("price", 0.95), ("review_count_value", 0.95))
-    return (catalog.filter(F.col("rating_value").isNotNull() & (F.col("price") <= p95)
-                           & (F.col("review_count_value") <= r95))
+    return (trim_outliers(catalog, {"price": 0.95, "review_count_value": 0.95})
+            .filter(F.col("rating_value").isNotNull())
             .select("data_source", "category", "clean_product_id", "price", "rating_value",
                     (F.col("review_count_value") / 100).alias("weight")))
 
@@ -427,7 +439,7 @@ WHERE rating_value IS NOT NULL
 
 def segmentation_rows(catalog: DataFrame) -> DataFrame:
     """Rows with a price at or below the p99 of prices: the input of price segmentation."""
-    return catalog.filter(F.col("price") <= quantile_of(catalog, "price", 0.99))
+    return trim_outliers(catalog, {"price": 0.99})
 
 
 def price_zscores(catalog: DataFrame) -> DataFrame:

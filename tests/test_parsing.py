@@ -79,3 +79,24 @@ def test_labels(spark):
 def test_search_query(spark):
     df = spark.createDataFrame([("Acme Steel Mug Large", "Kitchen & Dining")], "n string, c string")
     assert df.select(parsing.search_query("n", "c")).first()[0] == "Acme+Steel+Mug+Kitchen+&+Dining"
+
+
+def test_trim_and_complete_cases(spark):
+    df = spark.createDataFrame([(1.0, 1), (2.0, 1), (3.0, None), (10.0, 1), (None, 1)], "x double, y long")
+    kept = sorted(r["x"] for r in stats.trim_outliers(df, {"x": 0.99}).collect())
+    assert kept == [1.0, 2.0, 3.0]          # the cut-off is 9.79 by linear interpolation
+    assert stats.complete_cases(df, ["x", "y"]).count() == 3
+
+
+def test_lookup_keys(spark):
+    df = spark.createDataFrame([("Toys", "B0AAAAAAAA")], "c string, p string")
+    row = df.select(parsing.review_page_url("p").alias("u"), parsing.category_product_key("c", "p").alias("k")).first()
+    assert (row["u"], row["k"]) == ("https://www.shop.example/product-reviews/B0AAAAAAAA", "Toys_B0AAAAAAAA")
+
+
+def test_build_catalog_union(spark):
+    from shelfscope.operators.catalog import build_catalog
+    a = spark.createDataFrame([("bestsellers", "B0A", True)], "data_source string, clean_product_id string, is_prime boolean")
+    b = spark.createDataFrame([("trends", "B0A", 1.5)], "data_source string, clean_product_id string, percent_change_value double")
+    out = sorted(map(tuple, build_catalog(a, b).select("data_source", "clean_product_id", "is_prime").collect()))
+    assert out == [("bestsellers", "B0A", True), ("trends", "B0A", False)]
