@@ -86,8 +86,12 @@ def test_review_stream_counts_each_review_once(spark, small_dir):
     review_volume.start_review_volume_stream(spark, src + "/*", table, ck).awaitTermination()
     rest.write.parquet(os.path.join(src, "b"))
     review_volume.start_review_volume_stream(spark, src + "/*", table, ck).awaitTermination()
-    got = spark.read.parquet(table)
-    expected = review_volume.product_totals(review_volume.review_entries(reviews))
+    rest.limit(15).withColumn("crawled_at", F.col("crawled_at") + F.expr("INTERVAL 30 DAYS")).write.parquet(
+        os.path.join(src, "c"))                                     # later re-crawls of some reviews
+    review_volume.start_review_volume_stream(spark, src + "/*", table, ck).awaitTermination()
+    got = review_volume.read_review_totals(spark, table)
+    everything = spark.read.parquet(*[os.path.join(src, x) for x in ("a", "b", "c")])
+    expected = review_volume.product_totals(review_volume.review_entries(everything))
     cols = ["product_id", "reviews", "sentiment_score", "positive_count", "negative_count", "last_crawled_at"]
     assert rows(got, cols) == rows(expected, cols)
     n_ids = reviews.filter(F.col("product_id").isNotNull()).select("review_id").distinct().count()
