@@ -247,3 +247,35 @@ dl AS (SELECT key, arg_max({'product_name': product_name, 'brand': brand, 'avail
 SELECT r.feed_category, r.rank, r.pid AS product_id, x.product_name, x.brand, x.availability, x.description,
   x.variations, x.crawled_at
 FROM ranked r JOIN dl ON dl.key = r.pid"""
+
+
+def competitor_price_gap(catalog: DataFrame, report: DataFrame) -> DataFrame:
+    """Per anchor product in the catalog: its mean listed price against its competitors' median price.
+
+    The competitor price is the median of the per-search price medians of the
+    product's searches; gap = own - competitor, gap_pct relative to the competitor price.
+    """
+    own = (catalog.groupBy("clean_product_id").agg(F.avg("price").alias("own_price"))
+           .withColumnRenamed("clean_product_id", "product_id"))
+    comp = (report.groupBy(F.col("anchor_product_id").alias("product_id"))
+            .agg(F.count("*").alias("searches"), F.median("price_median").alias("competitor_price")))
+    gap = F.col("own_price") - F.col("competitor_price")
+    return (own.join(comp, "product_id")
+            .select("product_id", "searches", "own_price", "competitor_price", gap.alias("gap"),
+                    F.when(F.col("competitor_price") > 0, gap / F.col("competitor_price") * 100).alias("gap_pct")))
+
+
+def _price_gap_sql() -> str:
+    from shelfscope.operators.catalog import CATALOG_SQL
+    return f"""
+WITH catalog AS ({CATALOG_SQL}),
+comp AS ({COMPETITOR_REPORT_SQL}),
+own AS (SELECT clean_product_id AS product_id, avg(price) AS own_price FROM catalog GROUP BY 1),
+c AS (SELECT anchor_product_id AS product_id, count(*) AS searches, median(price_median) AS competitor_price
+      FROM comp GROUP BY 1)
+SELECT o.product_id, searches, own_price, competitor_price, own_price - competitor_price AS gap,
+  CASE WHEN competitor_price > 0 THEN (own_price - competitor_price) / competitor_price * 100 END AS gap_pct
+FROM own o JOIN c ON c.product_id = o.product_id"""
+
+
+COMPETITOR_PRICE_GAP_SQL = _price_gap_sql()

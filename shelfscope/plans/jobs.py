@@ -393,3 +393,9 @@ def rank_movement(spark, data_dir):
 def price_change_alerts(spark, data_dir, threshold_pct: float = 10.0):
     from shelfscope.operators import trends
     return trends.price_change_alerts(feed_records(spark, data_dir), threshold_pct)
+
+
+def competitor_price_gap(spark, data_dir):
+    from shelfscope.operators import competitors
+    return competitors.competitor_price_gap(catalog_of(spark, data_dir),
+                                            competitors.competitor_report(_results(spark, data_dir)))
