@@ -29,6 +29,8 @@ from shelfscope.functions.distributions import p_value_udf, t975_udf
 from shelfscope.operators.stats import complete_cases, segmentation_rows, trim_outliers
 from shelfscope.session import checkpoint_root
 
+SEGMENT_ROW_COLUMNS = ["data_source", "category", "clean_product_id", "price", "rating_value", "review_count_value"]
+
 # Segment labels from the cheapest up; further segments are "Tier 6", "Tier 7", ...
 SEGMENT_LABELS = ["Budget", "Economy", "Mid-range", "Premium", "Luxury"]
 
@@ -225,7 +227,10 @@ class SegmentationResult:
 
 def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 20000) -> SegmentationResult:
     """Segment catalog prices (within p99) by 1-D k-means with k chosen by silhouette."""
-    rows = segmentation_rows(catalog)
+    checkpoint_root(catalog.sparkSession)
+    # The trimmed rows are written once to the shared checkpoint folder; points, fits and
+    # segment labels all read them instead of rebuilding the catalog.
+    rows = segmentation_rows(catalog).select(*SEGMENT_ROW_COLUMNS).checkpoint(eager=True)
     points = price_points(rows)
     model = fit_price_segments(points, ks, max_points)
     scores = silhouette_scores(points, model).collect()
