@@ -92,32 +92,74 @@ def keep_most_complete(valid: DataFrame, keys: list[str], payload: list[str]) ->
     return best.select(*keys, "k.*", "candidates").drop("neg_n")
 
 
+# Raw fields each catalog column is computed from; the keep rule carries only what is asked for,
+# so the Parquet scan reads only those columns.
+RAW_FIELDS_OF = {
+    "product_name": ["product_name"], "discounted_price": ["discounted_price"], "price": ["discounted_price"],
+    "actual_price": ["actual_price"], "original_price": ["actual_price"],
+    "discount_percent": ["discounted_price", "actual_price"], "rating": ["rating"], "rating_value": ["rating"],
+    "review_count": ["review_count"], "review_count_value": ["review_count"], "product_link": ["product_link"],
+    "seller": ["seller"], "is_prime": ["is_prime"], "percent_change_value": ["percent_change"],
+    "category_pos": ["category_pos"],
+}
+
+
+def payload_for(columns) -> list[str]:
+    """Raw fields the keep rule must carry to produce ``columns`` (all of them when None)."""
+    if columns is None:
+        return list(PAYLOAD_FIELDS)
+    needed = {f for c in columns for f in RAW_FIELDS_OF.get(c, [])}
+    return [f for f in PAYLOAD_FIELDS if f in needed]
+
+
 def typed_listing_columns(df: DataFrame) -> DataFrame:
-    """Parse prices, rating, review count and percent change of kept records."""
-    price = parse_number("discounted_price")
-    original = parse_number("actual_price")
-    return df.withColumns({
-        "price": price,
-        "original_price": original,
-        "discount_percent": discount_percent(price, original),
-        "rating_value": parse_rating("rating"),
-        "review_count_value": parse_count("review_count"),
-        "percent_change_value": F.when(F.col("data_source") == "trends", parse_number("percent_change")),
-        "is_prime": F.coalesce(F.col("is_prime"), F.lit(False)),
-    })
-
-
-def clean_catalog_full(raw: DataFrame, as_of=None, keys: list[str] | None = None) -> DataFrame:
-    """The catalog with its contract columns plus crawled_at, pos, n_fields and category_pos."""
+    """Parse prices, rating, review count and percent change of kept records (those whose text is present)."""
+    have = set(df.columns)
+    typed = {}
+    if "discounted_price" in have:
+        typed["price"] = parse_number("discounted_price")
+    if "actual_price" in have:
+        typed["original_price"] = parse_number("actual_price")
+    if {"discounted_price", "actual_price"} <= have:
+        typed["discount_percent"] = discount_percent(parse_number("discounted_price"), parse_number("actual_price"))
+    if "rating" in have:
+        typed["rating_value"] = parse_rating("rating")
+    if "review_count" in have:
+        typed["review_count_value"] = parse_count("review_count")
+    if "percent_change" in have:
+        typed["percent_change_value"] = F.when(F.col("data_source") == "trends", parse_number("percent_change"))
+    if "is_prime" in have:
+        typed["is_prime"] = F.coalesce(F.col("is_prime"), F.lit(False))
+    return df.withColumns(typed) if typed else df
+
+
+def clean_catalog_full(raw: DataFrame, as_of=None, keys: list[str] | None = None, columns=None) -> DataFrame:
+    """The catalog with its contract columns plus crawled_at, pos, n_fields and category_pos.
+
+    ``columns`` limits the raw text carried through the keep rule to what those
+    catalog columns need; keys, record_id, order fields and processed_at are always there.
+    """
     keys = keys or LISTING_KEY
-    kept = keep_sequential(valid_listings(raw), keys, PAYLOAD_FIELDS)
+    kept = keep_sequential(valid_listings(raw), keys, payload_for(columns))
     stamp = default_as_of(raw) if as_of is None else F.lit(as_of).cast("timestamp")
     return typed_listing_columns(kept).withColumn("processed_at", stamp)
 
 
-def clean_catalog(raw: DataFrame, as_of=None) -> DataFrame:
-    """The typed listing catalog, one row per (data_source, category, clean_product_id)."""
-    return clean_catalog_full(raw, as_of).select(*CATALOG_COLUMNS)
+def clean_catalog(raw: DataFrame, as_of=None, columns=None) -> DataFrame:
+    """The typed listing catalog, one row per (data_source, category, clean_product_id).
+
+    With ``columns``, only the keys, record_id, those columns and processed_at are built.
+    """
+    full = clean_catalog_full(raw, as_of, columns=columns)
+    wanted = CATALOG_COLUMNS if columns is None else [
+        c for c in CATALOG_COLUMNS if c in LISTING_KEY or c in ("record_id", "processed_at") or c in columns]
+    return full.select(*wanted)
+
+
+def dedupe_most_complete(raw: DataFrame) -> DataFrame:
+    """One record per listing key: the most complete one, ties to the earliest."""
+    kept = keep_most_complete(valid_listings(raw), LISTING_KEY, [])
+    return kept.select(*LISTING_KEY, "record_id", "n_fields", "candidates")
 
 
 def build_catalog(*cleaned: DataFrame) -> DataFrame:
@@ -134,19 +176,13 @@ def build_catalog(*cleaned: DataFrame) -> DataFrame:
     return out
 
 
-def dedupe_most_complete(raw: DataFrame) -> DataFrame:
-    """One record per listing key: the most complete one, ties to the earliest."""
-    kept = keep_most_complete(valid_listings(raw), LISTING_KEY, [])
-    return kept.select(*LISTING_KEY, "record_id", "n_fields", "candidates")
-
-
 def rejected_listings(raw: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Distinct records the catalog drops, with the first reason that applies.
 
     Records that pass the filters but lose to another record of their key are
     ``superseded``. Together with the catalog every record_id appears once.
     """
-    catalog = catalog if catalog is not None else clean_catalog_full(raw, as_of="1970-01-01")
+    catalog = catalog if catalog is not None else clean_catalog_full(raw, as_of="1970-01-01", columns=[])
     records = (with_listing_keys(raw)
                .select("record_id", "feed", "feed_category", "reject_reason")
                .dropDuplicates(["record_id"]))

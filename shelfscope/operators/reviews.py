@@ -13,13 +13,17 @@ REVIEW_COLUMNS = ["review_id", "product_id", "category", "pos", "crawled_at", "r
                   "review_images", "review_video"]
 
 
-def latest_review_copies(reviews: DataFrame) -> DataFrame:
+def latest_review_copies(reviews: DataFrame, columns=None) -> DataFrame:
     """One row per review_id: the copy with the latest crawl (then smallest pos).
 
     Adds ``copies`` (rows with that id, exact repeats included) and
     ``first_crawled_at``. A review has few copies, so the group is small.
+    ``columns`` limits the kept copy to what the caller needs, so the scan
+    reads nothing else.
     """
-    payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS])
+    keep = REVIEW_COLUMNS if columns is None else [
+        c for c in REVIEW_COLUMNS if c in set(columns) | {"review_id", "pos", "crawled_at"}]
+    payload = F.struct(*[F.col(c) for c in keep])
     order = F.struct(F.col("crawled_at"), (-F.col("pos")).alias("neg_pos"))
     return (reviews.groupBy("review_id")
             .agg(F.max_by(payload, order).alias("r"), F.count("*").alias("copies"),
@@ -28,7 +32,8 @@ def latest_review_copies(reviews: DataFrame) -> DataFrame:
 
 
 def review_latest_copies(reviews: DataFrame) -> DataFrame:
-    return latest_review_copies(reviews).select(
+    cols = ["product_id", "review_rating", "helpful_votes"]
+    return latest_review_copies(reviews, cols).select(
         "review_id", "product_id", "crawled_at", "pos", "review_rating", "helpful_votes", "copies", "first_crawled_at")
 
 
@@ -59,7 +64,8 @@ FROM reviews_latest"""
 
 def product_reviews_latest(reviews: DataFrame) -> DataFrame:
     """Reviews with a product id, one per review_id (latest copy), with parsed stars."""
-    latest = latest_review_copies(reviews.filter(F.col("product_id").isNotNull()))
+    latest = latest_review_copies(reviews.filter(F.col("product_id").isNotNull()),
+                                  ["product_id", "review_rating", "review_text"])
     return latest.withColumn("stars", parse_review_stars("review_rating"))
 
 

@@ -24,9 +24,17 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_records")
 
 
-def catalog_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The typed catalog built from the feed records under ``data_dir``."""
-    return cat.clean_catalog(feed_records(spark, data_dir), as_of)
+def catalog_of(spark: SparkSession, data_dir: str, as_of=None, columns=None) -> DataFrame:
+    """The typed catalog built from the feed records under ``data_dir``.
+
+    ``columns`` names the catalog columns a job needs beyond the keys, so the scan
+    and the keep rule carry nothing else.
+    """
+    return cat.clean_catalog(feed_records(spark, data_dir), as_of, columns)
+
+
+# Catalog columns used by the analyses.
+MEASURES = ["price", "rating_value", "review_count_value"]
 
 
 def load_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,23 +90,24 @@ def backfill_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_concentration(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
-    return market.market_concentration(catalog_of(spark, data_dir), min_rows)
+    return market.market_concentration(catalog_of(spark, data_dir, columns=["price", "review_count_value"]), min_rows)
 
 
 def top_concentrated_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return market.top_concentrated_categories(market.market_concentration(catalog_of(spark, data_dir)), n)
+    return market.top_concentrated_categories(market.market_concentration(
+        catalog_of(spark, data_dir, columns=["price", "review_count_value"])), n)
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.source_comparison(catalog_of(spark, data_dir))
+    return market.source_comparison(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.source_overlap(catalog_of(spark, data_dir))
+    return market.source_overlap(catalog_of(spark, data_dir, columns=[]))
 
 
 def source_overlap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.source_overlap(catalog_of(spark, data_dir), by=["category"])
+    return market.source_overlap(catalog_of(spark, data_dir, columns=[]), by=["category"])
 
 
 # ---------------------------------------------------------------- descriptive statistics
@@ -110,89 +119,93 @@ def catalog_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def category_source_counts(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.category_source_counts(catalog_of(spark, data_dir))
+    return stats.category_source_counts(catalog_of(spark, data_dir, columns=[]))
 
 
 def category_share(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.category_share(catalog_of(spark, data_dir))
+    return stats.category_share(catalog_of(spark, data_dir, columns=[]))
 
 
 def price_stats(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.measure_stats(catalog_of(spark, data_dir), "price")
+    return stats.measure_stats(catalog_of(spark, data_dir, columns=["price"]), "price")
 
 
 def rating_stats(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.measure_stats(catalog_of(spark, data_dir), "rating_value")
+    return stats.measure_stats(catalog_of(spark, data_dir, columns=["rating_value"]), "rating_value")
 
 
 def review_stats(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.measure_stats(catalog_of(spark, data_dir), "review_count_value", with_total=True)
+    return stats.measure_stats(catalog_of(spark, data_dir, columns=["review_count_value"]), "review_count_value",
+                              with_total=True)
 
 
 def category_mean_ranking(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.category_mean_ranking(catalog_of(spark, data_dir))
+    return stats.category_mean_ranking(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def measure_histograms(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.histogram(stats.histogram_values(catalog_of(spark, data_dir)))
+    return stats.histogram(stats.histogram_values(catalog_of(spark, data_dir, columns=MEASURES)))
 
 
 def measure_density_curves(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.density_curves(stats.histogram_values(catalog_of(spark, data_dir)))
+    return stats.density_curves(stats.histogram_values(catalog_of(spark, data_dir, columns=MEASURES)))
 
 
 def rating_review_crosstab(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.rating_review_crosstab(catalog_of(spark, data_dir))
+    return stats.rating_review_crosstab(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def prime_share(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.prime_share(catalog_of(spark, data_dir))
+    return stats.prime_share(catalog_of(spark, data_dir, columns=["is_prime"]))
 
 
 def prime_price_comparison(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.prime_price_comparison(catalog_of(spark, data_dir))
+    return stats.prime_price_comparison(catalog_of(spark, data_dir, columns=["is_prime", "price"]))
 
 
 def price_rating_points(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.price_rating_points(catalog_of(spark, data_dir))
+    return stats.price_rating_points(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def price_zscores(spark, data_dir):
     from shelfscope.operators import stats
-    return stats.price_zscores(catalog_of(spark, data_dir))
+    return stats.price_zscores(catalog_of(spark, data_dir, columns=["price"]))
+
+
+TOP = ["product_name"] + MEASURES
 
 
 def top_by_reviews(spark, data_dir, n: int = 20):
     from shelfscope.operators import stats
-    return stats.top_rows(catalog_of(spark, data_dir), "review_count_value", n)
+    return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "review_count_value", n)
 
 
 def top_by_rating(spark, data_dir, n: int = 20, min_reviews: int = 100):
     from shelfscope.operators import stats
-    return stats.top_rows(catalog_of(spark, data_dir), "rating_value", n, min_reviews)
+    return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "rating_value", n, min_reviews)
 
 
 def top_by_price(spark, data_dir, n: int = 20):
     from shelfscope.operators import stats
-    return stats.top_rows(catalog_of(spark, data_dir), "price", n)
+    return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "price", n)
 
 
 # ---------------------------------------------------------------- models
 
 def _segmentation(spark, data_dir):
     from shelfscope.operators import models
-    return models.segment_prices(catalog_of(spark, data_dir))
+    return models.segment_prices(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def price_segmentation(spark, data_dir):
@@ -217,7 +230,7 @@ def segment_mix(spark, data_dir):
 
 def price_box_stats(spark, data_dir):
     from shelfscope.operators import stats
-    catalog = catalog_of(spark, data_dir)
+    catalog = catalog_of(spark, data_dir, columns=MEASURES + ["is_prime"])
     from shelfscope.operators import models
     result = models.segment_prices(catalog)
     return stats.box_stats(stats.box_inputs(catalog, result.rows))
@@ -225,22 +238,23 @@ def price_box_stats(spark, data_dir):
 
 def price_elasticity(spark, data_dir):
     from shelfscope.operators import models
-    return models.price_elasticity(catalog_of(spark, data_dir))
+    return models.price_elasticity(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def price_elasticity_by_category(spark, data_dir, min_rows: int = 10):
     from shelfscope.operators import models
-    return models.price_elasticity_by_category(catalog_of(spark, data_dir), min_rows)
+    return models.price_elasticity_by_category(catalog_of(spark, data_dir, columns=MEASURES), min_rows)
 
 
 def regression_line(spark, data_dir):
     from shelfscope.operators import models
-    return models.regression_line(catalog_of(spark, data_dir))
+    return models.regression_line(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def top_elastic_categories(spark, data_dir, n: int = 10):
     from shelfscope.operators import models
-    return models.top_elastic_categories(models.price_elasticity_by_category(catalog_of(spark, data_dir)), n)
+    return models.top_elastic_categories(models.price_elasticity_by_category(
+        catalog_of(spark, data_dir, columns=MEASURES)), n)
 
 
 # ---------------------------------------------------------------- reviews and competitors
@@ -266,20 +280,20 @@ def review_common_words(spark, data_dir, n: int = 10):
 
 def product_review_report(spark, data_dir):
     from shelfscope.operators import reviews
-    return reviews.product_review_report(catalog_of(spark, data_dir),
+    return reviews.product_review_report(catalog_of(spark, data_dir, columns=["product_name"]),
                                          reviews.product_reviews_latest(_reviews(spark, data_dir)))
 
 
 def approx_review_word_counts(spark, data_dir):
     from shelfscope.operators import reviews
-    latest = reviews.latest_review_copies(_reviews(spark, data_dir))
+    latest = reviews.latest_review_copies(_reviews(spark, data_dir), ["product_id", "review_text"])
     return reviews.frequent_review_words(latest)
 
 
 def review_polarity_model(spark, data_dir):
     from shelfscope.operators import reviews
     from shelfscope.functions.parsing import parse_review_stars
-    latest = reviews.latest_review_copies(_reviews(spark, data_dir)).withColumn(
+    latest = reviews.latest_review_copies(_reviews(spark, data_dir), ["review_rating", "review_text"]).withColumn(
         "stars", parse_review_stars("review_rating"))
     scored, _ = reviews.review_polarity_model(latest)
     return scored
@@ -325,7 +339,7 @@ def listing_details_join(spark, data_dir, n: int = 5):
 
 def executive_kpis(spark, data_dir):
     from shelfscope.operators import models, scorecards
-    catalog = catalog_of(spark, data_dir)
+    catalog = catalog_of(spark, data_dir, columns=MEASURES)
     seg = models.segment_prices(catalog)
     r = models.price_elasticity(catalog).filter(F.col("relation") == "rating_on_price").select("r").scalar()
     return scorecards.executive_kpis(catalog, seg.k, r)
@@ -334,13 +348,13 @@ def executive_kpis(spark, data_dir):
 def product_scorecard(spark, data_dir):
     from shelfscope.operators import competitors, reviews, scorecards
     sentiment = reviews.review_sentiment(reviews.product_reviews_latest(_reviews(spark, data_dir)))
-    return scorecards.product_scorecard(catalog_of(spark, data_dir), sentiment,
+    return scorecards.product_scorecard(catalog_of(spark, data_dir, columns=MEASURES), sentiment,
                                         competitors.competitor_report(_results(spark, data_dir)))
 
 
 def category_scorecard(spark, data_dir):
     from shelfscope.operators import models, scorecards
-    catalog = catalog_of(spark, data_dir)
+    catalog = catalog_of(spark, data_dir, columns=MEASURES + ["is_prime"])
     seg = models.segment_prices(catalog)
     return scorecards.category_scorecard(catalog, market.market_concentration(catalog),
                                          models.segment_mix(seg.rows, seg.k) if seg.k else None)
@@ -348,17 +362,17 @@ def category_scorecard(spark, data_dir):
 
 def approx_price_quantiles(spark, data_dir):
     from shelfscope.operators import scorecards
-    return scorecards.approx_price_quantiles(catalog_of(spark, data_dir))
+    return scorecards.approx_price_quantiles(catalog_of(spark, data_dir, columns=["price"]))
 
 
 def approx_distinct_products(spark, data_dir):
     from shelfscope.operators import scorecards
-    return scorecards.approx_distinct_products(catalog_of(spark, data_dir))
+    return scorecards.approx_distinct_products(catalog_of(spark, data_dir, columns=[]))
 
 
 def report_labels(spark, data_dir):
     from shelfscope.operators import scorecards
-    return scorecards.report_labels(catalog_of(spark, data_dir))
+    return scorecards.report_labels(catalog_of(spark, data_dir, columns=["price", "review_count_value", "is_prime"]))
 
 
 def select_target_categories(spark, data_dir, targets=None):
@@ -397,5 +411,5 @@ def price_change_alerts(spark, data_dir, threshold_pct: float = 10.0):
 
 def competitor_price_gap(spark, data_dir):
     from shelfscope.operators import competitors
-    return competitors.competitor_price_gap(catalog_of(spark, data_dir),
+    return competitors.competitor_price_gap(catalog_of(spark, data_dir, columns=["price"]),
                                             competitors.competitor_report(_results(spark, data_dir)))

@@ -171,7 +171,8 @@ SNAPSHOT_COLUMNS = ["crawl_date", "data_source", "category", "clean_product_id",
 def daily_snapshots(raw: DataFrame) -> DataFrame:
     """The catalog rule applied to each UTC crawl day on its own."""
     dated = raw.withColumn("crawl_date", utc_date("crawled_at"))
-    full = cat.clean_catalog_full(dated, as_of="1970-01-01", keys=["crawl_date"] + cat.LISTING_KEY)
+    full = cat.clean_catalog_full(dated, as_of="1970-01-01", keys=["crawl_date"] + cat.LISTING_KEY,
+                                  columns=["price", "rating_value", "review_count_value", "is_prime"])
     return full.select(*SNAPSHOT_COLUMNS)
 
 
