@@ -2,7 +2,7 @@
 
 Price segmentation is one-dimensional k-means solved exactly. Rows are first
 reduced in Spark to distinct (price, rows) points. When there are at most
-``max_points`` of them, an O(k n log n) dynamic programme over the sorted
+``max_points`` of them (250,000 by default, a few MB), an O(k n log n) dynamic programme over the sorted
 points (divide-and-conquer over monotone split points) finds the partition
 with the least total squared deviation for every k at once. Above that
 bound the points are merged into ``max_points`` log-scale buckets, the
@@ -124,7 +124,7 @@ def price_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy("price").agg(F.count("*").alias("w")).checkpoint(eager=True)
 
 
-def fit_price_segments(points: DataFrame, ks=range(2, 11), max_points: int = 20000,
+def fit_price_segments(points: DataFrame, ks=range(2, 11), max_points: int = 250_000,
                        max_iter: int = 100) -> PriceSegmentation:
     """Fit exact 1-D k-means for each candidate k on a (price, w) table."""
     head = points.orderBy("price").limit(max_points + 1).toPandas()
@@ -225,7 +225,7 @@ class SegmentationResult:
     model: PriceSegmentation
 
 
-def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 20000) -> SegmentationResult:
+def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 250_000) -> SegmentationResult:
     """Segment catalog prices (within p99) by 1-D k-means with k chosen by silhouette."""
     checkpoint_root(catalog.sparkSession)
     # The trimmed rows are written once to the shared checkpoint folder; points, fits and

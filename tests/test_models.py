@@ -142,3 +142,23 @@ def test_pricing_median_is_upper_middle(spark):
         F.lit("P").alias("product_id"), F.lit(None).cast("string").alias("product_link"))
     r = competitors.competitor_report(df).first()
     assert r["price_median"] == 3.0 and r["prime_mean"] is None and r["n_competitors"] == 4
+
+
+def test_bucketed_path_lands_near_the_exact_optimum(spark, small_dir):
+    catalog = jobs.catalog_of(spark, small_dir, columns=["price"])
+    points = models.price_points(stats.segmentation_rows(catalog))
+    exact = models.fit_price_segments(points, ks=range(2, 6))
+    bucketed = models.fit_price_segments(points, ks=range(2, 6), max_points=40)
+    pts = points.toPandas()
+    x, w = pts["price"].to_numpy(float), pts["w"].to_numpy(float)
+
+    def sse(bounds):
+        labels = np.array([sum(1 for t in bounds if p > t) for p in x])
+        total = 0.0
+        for g in set(labels):
+            m = np.average(x[labels == g], weights=w[labels == g])
+            total += float(np.sum(w[labels == g] * (x[labels == g] - m) ** 2))
+        return total
+    for k in range(2, 6):
+        assert len(bucketed.bounds[k]) == k - 1
+        assert sse(bucketed.bounds[k]) <= exact.sse[k] * 1.02 + 1e-9
