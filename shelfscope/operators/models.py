@@ -36,6 +36,7 @@ SEGMENT_LABELS = ["Budget", "Economy", "Mid-range", "Premium", "Luxury"]
 
 
 def segment_label(i: Column) -> Column:
+    """Label of segment i (0 = cheapest)."""
     labels = F.array(*[F.lit(x) for x in SEGMENT_LABELS])
     return F.coalesce(F.try_element_at(labels, (i + 1).cast("int")),
                       F.concat(F.lit("Tier "), (i + 1).cast("string")))
@@ -254,6 +255,7 @@ def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 250_00
 
 
 def price_segmentation_rows(result: SegmentationResult) -> DataFrame:
+    """Segmented rows with their segment, label, centre and the chosen k."""
     return result.rows.select("data_source", "category", "clean_product_id", "price", "segment", "label",
                               "centre", F.col("k").cast("int"))
 
@@ -321,11 +323,13 @@ def regression_fits(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 
 def price_elasticity(catalog: DataFrame) -> DataFrame:
+    """Reviews-on-price and rating-on-price: n, r, r^2, slope, intercept and p."""
     fits = regression_fits(regression_rows(catalog))
     return fits.select("relation", "n", "r", "r2", "slope", "intercept", "p")
 
 
 def price_elasticity_by_category(catalog: DataFrame, min_rows: int = 10) -> DataFrame:
+    """The two regressions per category on the globally trimmed rows."""
     fits = regression_fits(regression_rows(catalog), by=["category"])
     return (fits.filter(F.col("n") >= min_rows)
             .select("category", "relation", "n", "r", "r2", "slope", "intercept", "p"))

@@ -32,6 +32,7 @@ def latest_review_copies(reviews: DataFrame, columns=None) -> DataFrame:
 
 
 def review_latest_copies(reviews: DataFrame) -> DataFrame:
+    """Latest copy of each review with its copy count and first crawl time."""
     cols = ["product_id", "review_rating", "helpful_votes"]
     return latest_review_copies(reviews, cols).select(
         "review_id", "product_id", "crawled_at", "pos", "review_rating", "helpful_votes", "copies", "first_crawled_at")

@@ -342,6 +342,7 @@ REVIEW_BANDS = [(0, 10, "<10"), (10, 100, "10-100"), (100, 1000, "100-1K"), (100
 
 
 def rating_band(c: Column) -> Column:
+    """Right-closed half-point rating band label, e.g. '(4.0, 4.5]'; null outside (1, 5]."""
     expr = F.lit(None).cast("string")
     for lo, hi in reversed(RATING_BANDS):
         expr = F.when((c > lo) & (c <= hi), F.lit(f"({lo:.1f}, {hi:.1f}]")).otherwise(expr)
@@ -349,6 +350,7 @@ def rating_band(c: Column) -> Column:
 
 
 def review_band(c: Column) -> Column:
+    """Review-count band label; null for 0, negatives and nulls."""
     expr = F.lit(None).cast("string")
     for lo, hi, label in reversed(REVIEW_BANDS):
         cond = (c > lo) if hi is None else ((c > lo) & (c <= hi))

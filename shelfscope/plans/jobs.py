@@ -21,6 +21,7 @@ from shelfscope.sources.tables import read_table
 
 
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ranked-list cards (feed_records) with their declared schema."""
     return read_table(spark, data_dir, "feed_records")
 
 
@@ -75,6 +76,7 @@ def clean_listing_catalog(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def listing_dedupe_most_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per listing key chosen by most fields, earliest on ties, with candidate counts."""
     return cat.dedupe_most_complete(feed_records(spark, data_dir))
 
 
@@ -86,99 +88,119 @@ def rejected_listings(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def backfill_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bestsellers records with a missing id or name filled from their own product link."""
     return cat.backfill_listing_keys(feed_records(spark, data_dir))
 
 
 def market_concentration(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
+    """Per category (min_rows or more): products, review HHI and price level, range and variation."""
     return market.market_concentration(catalog_of(spark, data_dir, columns=["price", "review_count_value"]), min_rows)
 
 
 def top_concentrated_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n categories with the highest review HHI and the n with the highest price variation."""
     return market.top_concentrated_categories(market.market_concentration(
         catalog_of(spark, data_dir, columns=["price", "review_count_value"])), n)
 
 
 def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: price, rating and review statistics and distinct products."""
     return market.source_comparison(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products shared by each pair of sources, with percentages of each side and sample ids."""
     return market.source_overlap(catalog_of(spark, data_dir, columns=[]))
 
 
 def source_overlap_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source overlap computed within each category."""
     return market.source_overlap(catalog_of(spark, data_dir, columns=[]), by=["category"])
 
 
 # ---------------------------------------------------------------- descriptive statistics
 
 def catalog_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One row: catalog rows, distinct products, rows per source and categories in first-seen order."""
     from shelfscope.operators import stats
     return stats.catalog_summary(cat.clean_catalog_full(feed_records(spark, data_dir), as_of))
 
 
 def category_source_counts(spark, data_dir):
+    """Catalog rows per category and source, zero-filled over the three sources."""
     from shelfscope.operators import stats
     return stats.category_source_counts(catalog_of(spark, data_dir, columns=[]))
 
 
 def category_share(spark, data_dir):
+    """Each category's share of catalog rows."""
     from shelfscope.operators import stats
     return stats.category_share(catalog_of(spark, data_dir, columns=[]))
 
 
 def price_stats(spark, data_dir):
+    """Price statistics overall, per category and per source, untrimmed."""
     from shelfscope.operators import stats
     return stats.measure_stats(catalog_of(spark, data_dir, columns=["price"]), "price")
 
 
 def rating_stats(spark, data_dir):
+    """Rating statistics overall, per category and per source."""
     from shelfscope.operators import stats
     return stats.measure_stats(catalog_of(spark, data_dir, columns=["rating_value"]), "rating_value")
 
 
 def review_stats(spark, data_dir):
+    """Review-count statistics and totals overall, per category and per source."""
     from shelfscope.operators import stats
     return stats.measure_stats(catalog_of(spark, data_dir, columns=["review_count_value"]), "review_count_value",
                               with_total=True)
 
 
 def category_mean_ranking(spark, data_dir):
+    """Categories ranked by mean rating and mean reviews; sources by mean rating."""
     from shelfscope.operators import stats
     return stats.category_mean_ranking(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def measure_histograms(spark, data_dir):
+    """Equal-width histograms of price (within p99), rating and reviews (within p95)."""
     from shelfscope.operators import stats
     return stats.histogram(stats.histogram_values(catalog_of(spark, data_dir, columns=MEASURES)))
 
 
 def measure_density_curves(spark, data_dir):
+    """Gaussian density curves of the histogram inputs, scaled to histogram counts."""
     from shelfscope.operators import stats
     return stats.density_curves(stats.histogram_values(catalog_of(spark, data_dir, columns=MEASURES)))
 
 
 def rating_review_crosstab(spark, data_dir):
+    """Catalog rows per rating band and review-count band, all pairs."""
     from shelfscope.operators import stats
     return stats.rating_review_crosstab(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def prime_share(spark, data_dir):
+    """Prime and non-Prime counts and the Prime fraction, overall and per category."""
     from shelfscope.operators import stats
     return stats.prime_share(catalog_of(spark, data_dir, columns=["is_prime"]))
 
 
 def prime_price_comparison(spark, data_dir):
+    """Mean and median price of Prime and of non-Prime rows."""
     from shelfscope.operators import stats
     return stats.prime_price_comparison(catalog_of(spark, data_dir, columns=["is_prime", "price"]))
 
 
 def price_rating_points(spark, data_dir):
+    """Rated rows within the p95 of price and reviews, as weighted scatter points."""
     from shelfscope.operators import stats
     return stats.price_rating_points(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def price_zscores(spark, data_dir):
+    """Z-scores of segmentation prices and the prices restored from them."""
     from shelfscope.operators import stats
     return stats.price_zscores(catalog_of(spark, data_dir, columns=["price"]))
 
@@ -187,16 +209,19 @@ TOP = ["product_name"] + MEASURES
 
 
 def top_by_reviews(spark, data_dir, n: int = 20):
+    """The n most-reviewed catalog rows."""
     from shelfscope.operators import stats
     return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "review_count_value", n)
 
 
 def top_by_rating(spark, data_dir, n: int = 20, min_reviews: int = 100):
+    """The n best-rated catalog rows with at least min_reviews reviews."""
     from shelfscope.operators import stats
     return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "rating_value", n, min_reviews)
 
 
 def top_by_price(spark, data_dir, n: int = 20):
+    """The n most expensive catalog rows."""
     from shelfscope.operators import stats
     return stats.top_rows(catalog_of(spark, data_dir, columns=TOP), "price", n)
 
@@ -209,26 +234,31 @@ def _segmentation(spark, data_dir):
 
 
 def price_segmentation(spark, data_dir):
+    """Catalog rows within p99 with their price segment (exact 1-D k-means, k by silhouette)."""
     from shelfscope.operators import models
     return models.price_segmentation_rows(_segmentation(spark, data_dir))
 
 
 def silhouette_sweep(spark, data_dir):
+    """Mean silhouette of the price segmentation for each candidate k, marking the chosen k."""
     return _segmentation(spark, data_dir).sweep
 
 
 def segment_profile(spark, data_dir):
+    """Per price segment: size and price, rating and review statistics."""
     from shelfscope.operators import models
     return models.segment_profile(_segmentation(spark, data_dir).rows)
 
 
 def segment_mix(spark, data_dir):
+    """Each price segment's share of rows within each category, zeros included."""
     from shelfscope.operators import models
     result = _segmentation(spark, data_dir)
     return models.segment_mix(result.rows, result.k)
 
 
 def price_box_stats(spark, data_dir):
+    """Box-plot figures of price by category, source, Prime flag and price segment."""
     from shelfscope.operators import stats
     catalog = catalog_of(spark, data_dir, columns=MEASURES + ["is_prime"])
     from shelfscope.operators import models
@@ -237,21 +267,25 @@ def price_box_stats(spark, data_dir):
 
 
 def price_elasticity(spark, data_dir):
+    """Reviews-on-price and rating-on-price regressions over the trimmed complete rows."""
     from shelfscope.operators import models
     return models.price_elasticity(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def price_elasticity_by_category(spark, data_dir, min_rows: int = 10):
+    """The two price regressions per category (min_rows or more) after the global trim."""
     from shelfscope.operators import models
     return models.price_elasticity_by_category(catalog_of(spark, data_dir, columns=MEASURES), min_rows)
 
 
 def regression_line(spark, data_dir):
+    """Fitted lines with 95% confidence bands on a price grid."""
     from shelfscope.operators import models
     return models.regression_line(catalog_of(spark, data_dir, columns=MEASURES))
 
 
 def top_elastic_categories(spark, data_dir, n: int = 10):
+    """The n categories whose review counts move most with price."""
     from shelfscope.operators import models
     return models.top_elastic_categories(models.price_elasticity_by_category(
         catalog_of(spark, data_dir, columns=MEASURES)), n)
@@ -264,33 +298,39 @@ def _reviews(spark, data_dir):
 
 
 def review_latest_copies(spark, data_dir):
+    """One row per review: its latest crawled copy, copy count and first crawl time."""
     from shelfscope.operators import reviews
     return reviews.review_latest_copies(_reviews(spark, data_dir))
 
 
 def review_sentiment(spark, data_dir):
+    """Per product: mean stars and positive, neutral and negative review counts."""
     from shelfscope.operators import reviews
     return reviews.review_sentiment(reviews.product_reviews_latest(_reviews(spark, data_dir)))
 
 
 def review_common_words(spark, data_dir, n: int = 10):
+    """Per product: the n most frequent review words longer than three characters."""
     from shelfscope.operators import reviews
     return reviews.review_common_words(reviews.product_reviews_latest(_reviews(spark, data_dir)), n)
 
 
 def product_review_report(spark, data_dir):
+    """Per catalog product with reviews: name, category, sentiment and top words."""
     from shelfscope.operators import reviews
     return reviews.product_review_report(catalog_of(spark, data_dir, columns=["product_name"]),
                                          reviews.product_reviews_latest(_reviews(spark, data_dir)))
 
 
 def approx_review_word_counts(spark, data_dir):
+    """Words making up at least 0.1% of all review tokens, with their counts."""
     from shelfscope.operators import reviews
     latest = reviews.latest_review_copies(_reviews(spark, data_dir), ["product_id", "review_text"])
     return reviews.frequent_review_words(latest)
 
 
 def review_polarity_model(spark, data_dir):
+    """Held-out reviews scored by a text model trained on star labels."""
     from shelfscope.operators import reviews
     from shelfscope.functions.parsing import parse_review_stars
     latest = reviews.latest_review_copies(_reviews(spark, data_dir), ["review_rating", "review_text"]).withColumn(
@@ -304,32 +344,38 @@ def _results(spark, data_dir):
 
 
 def organic_competitors(spark, data_dir, n: int = 10, exclude_self: bool = False):
+    """The first n named, non-sponsored results of each competitor search."""
     from shelfscope.operators import competitors
     return competitors.organic_competitors(_results(spark, data_dir), n, exclude_self).select(
         "search_id", "rank", "pos", "product_id", "product_name", "price", "is_prime")
 
 
 def competitor_report(spark, data_dir):
+    """Per search: organic competitors in order and their pricing, Prime against non-Prime."""
     from shelfscope.operators import competitors
     return competitors.competitor_report(_results(spark, data_dir))
 
 
 def listing_pricing_strategy(spark, data_dir):
+    """Per feed category: offer price spread, discount depth and Prime price gap."""
     from shelfscope.operators import competitors
     return competitors.listing_pricing_strategy(feed_records(spark, data_dir))
 
 
 def price_history_daily(spark, data_dir, as_of=None, days: int = 30):
+    """Last observed price per product and day over the last ``days`` days."""
     from shelfscope.operators import competitors
     return competitors.price_history_daily(feed_records(spark, data_dir), as_of, days)
 
 
 def lead_products(spark, data_dir, n: int = 3):
+    """Up to n category lead products that have reviews, in directory order."""
     from shelfscope.operators import competitors
     return competitors.lead_products(feed_records(spark, data_dir), _reviews(spark, data_dir), n)
 
 
 def listing_details_join(spark, data_dir, n: int = 5):
+    """Product-page details of the first n linked products of each bestsellers category."""
     from shelfscope.operators import competitors
     return competitors.listing_details_join(feed_records(spark, data_dir),
                                             read_table(spark, data_dir, "product_details"), n)
@@ -338,6 +384,7 @@ def listing_details_join(spark, data_dir, n: int = 5):
 # ---------------------------------------------------------------- scorecards, approximations, collection views
 
 def executive_kpis(spark, data_dir):
+    """One row of headline figures for the stakeholder report."""
     from shelfscope.operators import models, scorecards
     catalog = catalog_of(spark, data_dir, columns=MEASURES)
     seg = models.segment_prices(catalog)
@@ -346,6 +393,7 @@ def executive_kpis(spark, data_dir):
 
 
 def product_scorecard(spark, data_dir):
+    """One row per catalog product: listings, prices, rating, sentiment and competitor prices."""
     from shelfscope.operators import competitors, reviews, scorecards
     sentiment = reviews.review_sentiment(reviews.product_reviews_latest(_reviews(spark, data_dir)))
     return scorecards.product_scorecard(catalog_of(spark, data_dir, columns=MEASURES), sentiment,
@@ -353,6 +401,7 @@ def product_scorecard(spark, data_dir):
 
 
 def category_scorecard(spark, data_dir):
+    """One row per category: price and rating levels, Prime share, HHI and main segment."""
     from shelfscope.operators import models, scorecards
     catalog = catalog_of(spark, data_dir, columns=MEASURES + ["is_prime"])
     seg = models.segment_prices(catalog)
@@ -361,21 +410,25 @@ def category_scorecard(spark, data_dir):
 
 
 def approx_price_quantiles(spark, data_dir):
+    """Approximate price quantiles overall and per category with bounded rank error."""
     from shelfscope.operators import scorecards
     return scorecards.approx_price_quantiles(catalog_of(spark, data_dir, columns=["price"]))
 
 
 def approx_distinct_products(spark, data_dir):
+    """Approximate distinct products per source and category, with roll-ups."""
     from shelfscope.operators import scorecards
     return scorecards.approx_distinct_products(catalog_of(spark, data_dir, columns=[]))
 
 
 def report_labels(spark, data_dir):
+    """Report figures per category and overall formatted as display labels."""
     from shelfscope.operators import scorecards
     return scorecards.report_labels(catalog_of(spark, data_dir, columns=["price", "review_count_value", "is_prime"]))
 
 
 def select_target_categories(spark, data_dir, targets=None):
+    """Bestsellers directory entries matching target words, else the first three."""
     from shelfscope.operators import collection
     from shelfscope.sources.tables import read_table_in_file_order
     return collection.select_target_categories(read_table_in_file_order(spark, data_dir, "listing_categories"),
@@ -383,11 +436,13 @@ def select_target_categories(spark, data_dir, targets=None):
 
 
 def category_heads(spark, data_dir, n: int = 5):
+    """First n records of each feed and category from its latest crawl, with display defaults."""
     from shelfscope.operators import collection
     return collection.category_heads(feed_records(spark, data_dir), n)
 
 
 def dataset_product_counts(spark, data_dir):
+    """Categories or products held by each of the eight collected datasets."""
     from shelfscope.operators import collection, competitors
     raw = feed_records(spark, data_dir)
     return collection.dataset_product_counts(raw, read_table(spark, data_dir, "product_details"),
@@ -396,20 +451,24 @@ def dataset_product_counts(spark, data_dir):
 
 
 def listing_lateness_report(spark, data_dir):
+    """Per feed and crawl day: records, late and early arrivals and the worst delay."""
     return cat.lateness_report(feed_records(spark, data_dir))
 
 
 def rank_movement(spark, data_dir):
+    """List-position change of each product between consecutive crawls of a list."""
     from shelfscope.operators import trends
     return trends.rank_movement(feed_records(spark, data_dir))
 
 
 def price_change_alerts(spark, data_dir, threshold_pct: float = 10.0):
+    """Days on which a product's daily price moved at least threshold_pct percent."""
     from shelfscope.operators import trends
     return trends.price_change_alerts(feed_records(spark, data_dir), threshold_pct)
 
 
 def competitor_price_gap(spark, data_dir):
+    """Per anchor product: its own mean price against its competitors' median price."""
     from shelfscope.operators import competitors
     return competitors.competitor_price_gap(catalog_of(spark, data_dir, columns=["price"]),
                                             competitors.competitor_report(_results(spark, data_dir)))

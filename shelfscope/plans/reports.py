@@ -41,6 +41,7 @@ def _write_sets(spark, sets: dict, out_dir: str) -> DataFrame:
 
 
 def exploratory_sets(catalog: DataFrame) -> dict:
+    """The exploratory result sets of a catalog, by name (lazy DataFrames)."""
     values = stats.histogram_values(catalog)
     return {
         "price_statistics": stats.measure_stats(catalog, "price"),
@@ -159,6 +160,7 @@ def nested_feed_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts and shortened first-record fields per feed and category."""
     return feeds.profile_feed(_raw(spark, data_dir))
 
 

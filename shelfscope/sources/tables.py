@@ -10,6 +10,7 @@ from shelfscope.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
