@@ -56,3 +56,9 @@ def test_catalog_scan_reads_only_what_the_job_uses(spark, small_dir):
     for unused in ("seller", "about_product", "image_url", "actual_price", "rating:"):
         assert unused not in main
     assert "review_count" in main and "discounted_price" in main
+
+
+@pytest.mark.parametrize("name", ["source_overlap", "listing_details_join", "review_common_words",
+                                  "organic_competitors"])
+def test_top_k_windows_are_limited_before_the_shuffle(spark, small_dir, name):
+    assert "WindowGroupLimit" in plan_of(getattr(jobs, name)(spark, small_dir))
