@@ -1,12 +1,19 @@
 """Streaming arrival counts of feed records per feed, category and crawl day.
 
-Redelivered copies are dropped with ``dropDuplicatesWithinWatermark`` on
-record_id: copies share their ingest time, so a watermark on ingested_at
-bounds the dedupe state without losing originals, which arrive in ingest
-order. Late crawl days are plain group keys, so a late row updates its day
-and nothing is dropped. The aggregate is small (feeds x categories x days)
-and each micro-batch overwrites the results table, which with the
-checkpoint makes restarts exactly-once.
+Two checkpointed streams read the same arriving files:
+
+- record counts: redelivered copies are dropped with ``dropDuplicatesWithinWatermark``
+  on record_id (copies share their ingest time, so a watermark on ingested_at bounds
+  that state without losing originals, which arrive in ingest order); records, late
+  records and the last ingest time are then counted per (feed, category, crawl day);
+- product counts: each (feed, category, crawl day, product) is kept once in the state
+  store and counted per (feed, category, crawl day), so no state row holds a whole
+  group's products.
+
+Late crawl days are plain group keys, so a late row updates its day and nothing is
+dropped. Both aggregates are small (feeds x categories x days); each micro-batch
+overwrites its result table, which with the checkpoints makes restarts exactly-once.
+The current table joins the two results.
 """
 
 from __future__ import annotations
@@ -20,9 +27,11 @@ from shelfscope.functions.parsing import hours_between, non_empty, utc_date
 from shelfscope.schemas import FEED_RECORDS
 from shelfscope.session import run_dir
 
+GROUP = ["feed", "feed_category", "crawl_date"]
 
-def arrival_counts(records: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
-    """Streaming (or batch) counts per (feed, feed_category, crawl_date)."""
+
+def record_counts(records: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
+    """Records, late records and last ingest time per (feed, feed_category, crawl_date)."""
     if records.isStreaming:
         deduped = (records.withWatermark("ingested_at", dedupe_delay)
                    .dropDuplicatesWithinWatermark(["record_id"]))
@@ -31,36 +40,73 @@ def arrival_counts(records: DataFrame, dedupe_delay: str = "7 days") -> DataFram
     late = hours_between("ingested_at", "crawled_at") > 24
     return (deduped.groupBy("feed", "feed_category", utc_date("crawled_at").alias("crawl_date"))
             .agg(F.count("*").alias("records"), F.count_if(late).alias("late_records"),
-                 F.size(F.collect_set(non_empty("product_id"))).cast("long").alias("products"),
                  F.max("ingested_at").alias("last_ingested_at")))
 
 
+def product_counts(records: DataFrame) -> DataFrame:
+    """Distinct non-empty product ids per (feed, feed_category, crawl_date)."""
+    keyed = (records.select("feed", "feed_category", utc_date("crawled_at").alias("crawl_date"),
+                            non_empty("product_id").alias("product_id"))
+             .filter(F.col("product_id").isNotNull())
+             .dropDuplicates(GROUP + ["product_id"]))
+    return keyed.groupBy(*GROUP).agg(F.count("*").alias("products"))
+
+
+def arrival_counts(records: DataFrame) -> DataFrame:
+    """Batch form of the arrival table over a whole input."""
+    return combine(record_counts(records), product_counts(records))
+
+
+def combine(records: DataFrame, products: DataFrame) -> DataFrame:
+    return (records.join(products, GROUP, "left")
+            .select(*GROUP, "records", "late_records", F.coalesce("products", F.lit(0)).cast("long").alias("products"),
+                    "last_ingested_at"))
+
+
+def _overwrite(path: str):
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(path)
+    return write_batch
+
+
 def start_feed_arrival_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                               file_glob: str = "*.parquet", available_now: bool = True,
                               max_files_per_trigger: int | None = None):
-    """Start the stream over Parquet files of feed records arriving in ``source_dir``."""
-    reader = spark.readStream.schema(FEED_RECORDS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = arrival_counts(reader.parquet(source_dir))
+    """Start both streams over Parquet files of feed records arriving in ``source_dir``."""
+    def source():
+        reader = spark.readStream.schema(FEED_RECORDS).option("pathGlobFilter", file_glob)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(source_dir)
+
+    queries = []
+    for name, frame in (("records", record_counts(source())), ("products", product_counts(source()))):
+        writer = (frame.writeStream.outputMode("complete")
+                  .option("checkpointLocation", os.path.join(checkpoint, name))
+                  .foreachBatch(_overwrite(os.path.join(table_path, name))))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(writer.start())
+    return queries
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(table_path)
 
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def read_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current arrival table from the two result tables."""
+    records = spark.read.parquet(os.path.join(table_path, "records"))
+    try:
+        products = spark.read.parquet(os.path.join(table_path, "products"))
+    except Exception:
+        products = spark.createDataFrame([], "feed string, feed_category string, crawl_date date, products long")
+    return combine(records, products)
 
 
 def feed_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the arrival stream over the stored feed records until caught up; return the table."""
+    """Run the arrival streams over the stored feed records until caught up; return the table."""
     out_dir = out_dir or run_dir(spark, "feed_arrival_stream")
     table = os.path.join(out_dir, "arrivals")
-    query = start_feed_arrival_stream(spark, data_dir, table, os.path.join(out_dir, "checkpoint"),
-                                      file_glob="feed_records.parquet")
-    query.awaitTermination()
-    return spark.read.parquet(table)
+    for query in start_feed_arrival_stream(spark, data_dir, table, os.path.join(out_dir, "checkpoint"),
+                                           file_glob="feed_records.parquet"):
+        query.awaitTermination()
+    return read_arrivals(spark, table)
 
 
 # Final table of the stream, stated over the whole input at once (copies are exact rows).

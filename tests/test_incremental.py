@@ -67,11 +67,13 @@ def test_arrival_stream_resumes_exactly_once(spark, small_dir):
     src, table, ck = (os.path.join(work, x) for x in ("in", "out", "ck"))
     first, rest = _split_by_ingest_day(spark, raw, src, "ingested_at")
     first.write.parquet(os.path.join(src, "a"))
-    feed_arrival.start_feed_arrival_stream(spark, src + "/*", table, ck).awaitTermination()
+    for q in feed_arrival.start_feed_arrival_stream(spark, src + "/*", table, ck):
+        q.awaitTermination()
     rest.write.parquet(os.path.join(src, "b"))
     first.limit(20).write.parquet(os.path.join(src, "c"))          # redelivered copies
-    feed_arrival.start_feed_arrival_stream(spark, src + "/*", table, ck).awaitTermination()
-    got = spark.read.parquet(table)
+    for q in feed_arrival.start_feed_arrival_stream(spark, src + "/*", table, ck):
+        q.awaitTermination()
+    got = feed_arrival.read_arrivals(spark, table)
     expected = feed_arrival.arrival_counts(raw)
     cols = ["feed", "feed_category", "crawl_date", "records", "late_records", "products", "last_ingested_at"]
     assert rows(got, cols) == rows(expected, cols)
