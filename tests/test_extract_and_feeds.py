@@ -115,3 +115,41 @@ def test_profile_shortens_values(spark, small_dir):
     out = feeds.profile_feed(prof).collect()
     assert all(len(r["first_value"]) <= 103 for r in out)
     assert any(r["first_value"].endswith("...") for r in out if r["field"] == "about_product") or True
+
+
+def test_review_blocks_round_trip():
+    """Made-up review blocks rendered as HTML come back field by field."""
+    import html
+    reviews = [("R1", "5.0 out of 5 stars", "Great & sturdy <3", True), ("R2", "2.0 out of 5 stars", "meh", False),
+               ("R3", "4 Sterne", "   padded text   ", False)]
+    blocks = "".join(
+        f'<div class="review" id="{rid}"><i class="review-stars">{html.escape(stars)}</i>'
+        f'<span class="review-body">{html.escape(text)}</span>{"<span class=verified>ok</span>" if ver else ""}'
+        for rid, stars, text, ver in reviews)                     # blocks left unclosed on purpose
+    got = ex.extract_page(f"<html><body>{blocks}</body></html>", ex.REVIEW_SPEC)
+    assert [(g["review_id"], g["review_rating"], g["review_text"], g["verified_purchase"]) for g in got] == \
+        [(rid, stars, text.strip(), ver) for rid, stars, text, ver in reviews]
+
+
+def test_product_page_fields():
+    page = ('<html><body><input type="hidden" name="pid" value="B0AAAAAAAA"><h1 id="title"> Mug &amp; Lid </h1>'
+            '<a id="byline">Visit the Acme Store</a><div id="availability">In Stock</div>'
+            '<ul id="bullets"><li>one</li><li> two </li></ul><table><tr><td>Item Weight</td><td>1 kg</td></tr>'
+            '</table></body></html>')                               # made-up product page
+    rec = ex.extract_page(page, ex.PRODUCT_DETAIL_SPEC)
+    assert len(rec) == 1
+    r = rec[0]
+    assert (r["product_id"], r["product_name"], r["brand"], r["availability"]) == \
+        ("B0AAAAAAAA", "Mug & Lid", "Visit the Acme Store", "In Stock")
+    assert r["description"] == ["one", "two"] and r["weight"] == "Item Weight1 kg" and r["variations"] == []
+
+
+def test_detail_id_falls_back_to_url(spark):
+    import datetime as dt
+    page = '<html><body><h1 id="title">No id here</h1></body></html>'     # made-up page without an id field
+    pages = spark.createDataFrame([(1, "https://www.shop.example/x/dp/B0ZZZZZZZZ/ref=1", "product",
+                                    dt.datetime(2025, 1, 1), 200, page)], CRAWLED_PAGES)
+    rec = ex.extract_records(ex.ok_pages(pages, "product"), ex.PRODUCT_DETAIL_SPEC, keep=("page_id", "url")).first()
+    from shelfscope.functions.parsing import non_empty, product_id_from_url
+    df = spark.createDataFrame([(rec["product_id"], rec["url"])], "product_id string, url string")
+    assert df.select(F.coalesce(non_empty("product_id"), product_id_from_url(F.col("url")))).first()[0] == "B0ZZZZZZZZ"
