@@ -150,13 +150,15 @@ def summary_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def nested_feed_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each feed as a category-keyed document; return per-category entries read back."""
+    """Write each feed as a category-keyed document; return its per-category entries as read back.
+
+    The entries come from the written documents, so the result checks the export itself.
+    """
     out_dir = out_dir or run_dir(spark, "nested_feed_export")
     raw = _raw(spark, data_dir)
     docs = os.path.join(out_dir, "feeds")
     feeds.write_feed_documents(raw, docs)
-    entries = feeds.feed_categories(raw)
-    return entries.select("feed", "feed_category", "n_records", "record_ids", "first_crawled_at", "last_crawled_at")
+    return feeds.document_entries(feeds.read_feed_documents(spark, docs))
 
 
 def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:

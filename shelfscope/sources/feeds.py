@@ -16,6 +16,8 @@ from shelfscope.operators.catalog import ORDER_FIELDS
 from shelfscope.schemas import FEED_EXTRA_FIELDS, RAW_TEXT_FIELDS
 
 RECORD_FIELDS = RAW_TEXT_FIELDS + ["is_prime"] + FEED_EXTRA_FIELDS
+# Timestamps in documents keep microseconds and their offset, so they read back exactly.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def feed_categories(raw: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def feed_categories(raw: DataFrame) -> DataFrame:
 def write_feed_documents(raw: DataFrame, path: str) -> None:
     """Write one JSON document per feed: categories by (category_pos, name), records in feed order."""
     recs = raw.dropDuplicates(["record_id"])
-    rec_json = F.to_json(F.struct(*[F.col(c) for c in RECORD_FIELDS]))
+    rec_json = F.to_json(F.struct("record_id", "crawled_at", *[F.col(c) for c in RECORD_FIELDS]),
+                         {"timestampFormat": TIMESTAMP_FORMAT})
     per_cat = (recs.groupBy("feed", "feed_category")
                .agg(F.min("category_pos").alias("cp"),
                     F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ORDER_FIELDS], rec_json.alias("j"))))
@@ -56,6 +59,8 @@ def write_feed_documents(raw: DataFrame, path: str) -> None:
 def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read feed documents back into (feed, category, category_pos, pos, n_fields, record fields).
 
+    ``category`` is the document key; a record's own category text is ``card_category``.
+
     A file that is not a JSON object, or a category whose value is not a list,
     contributes no rows.
     """
@@ -66,7 +71,18 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     fields = F.from_json("rec", "map<string,string>")
     return recs.select("feed", "category", "category_pos", F.col("pos").cast("long"),
                        F.size(F.json_object_keys("rec")).alias("n_fields"),
-                       *[fields[f].alias(f) for f in RECORD_FIELDS])
+                       fields["record_id"].try_cast("long").alias("record_id"),
+                       F.to_timestamp(fields["crawled_at"], TIMESTAMP_FORMAT).alias("crawled_at"),
+                       *[fields[f].alias("card_category" if f == "category" else f) for f in RECORD_FIELDS])
+
+
+def document_entries(docs: DataFrame) -> DataFrame:
+    """Per (feed, category) of read-back documents: records, ids in document order, crawl span."""
+    return (docs.groupBy("feed", F.col("category").alias("feed_category"))
+            .agg(F.count("*").alias("n_records"),
+                 F.transform(F.array_sort(F.collect_list(F.struct("pos", "record_id"))),
+                             lambda x: x["record_id"]).alias("record_ids"),
+                 F.min("crawled_at").alias("first_crawled_at"), F.max("crawled_at").alias("last_crawled_at")))
 
 
 def profile_feed(raw: DataFrame, width: int = 100) -> DataFrame:
