@@ -99,7 +99,7 @@ def extract_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stored pages to the eight raw datasets, written under ``out_dir``.
+    """Stored pages to the eight raw datasets, written under ``out_dir`` as Parquet and JSON Lines.
 
     Returns one row per dataset: its rows and distinct keys (categories or products).
     """
@@ -125,6 +125,7 @@ def collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
+        stored.write.mode("overwrite").json(os.path.join(out_dir, "json", name))
         c = stored.agg(F.count("*").alias("rows"), F.count_distinct(key).alias("keys")).select(
             F.lit(name).alias("dataset"), "rows", "keys", F.lit(path).alias("location"))
         counts = c if counts is None else counts.unionByName(c)
