@@ -105,3 +105,25 @@ def test_catalog_does_not_depend_on_partitioning(spark, small_dir):
     a = cat.clean_catalog(raw).collect()
     b = cat.clean_catalog(raw.repartition(7, F.rand(3))).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_catalog_store_round_trip(spark, small_dir):
+    import os
+    import shutil
+    import tempfile
+
+    from shelfscope.sources.catalog_store import read_catalog, write_catalog
+    catalog = cat.clean_catalog(read_table(spark, small_dir, "feed_records"))
+    out = tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir"))
+    write_catalog(catalog, out)
+    assert "data_source=bestsellers" in os.listdir(os.path.join(out, "by_source_csv"))
+    back = read_catalog(spark, out).select(*cat.CATALOG_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, catalog.collect()))
+    # Without the Parquet copy the combined CSV is read with the catalog's schema.
+    csv_only = tempfile.mkdtemp(prefix="store-csv-", dir=spark.conf.get("spark.checkpoint.dir"))
+    shutil.copytree(os.path.join(out, "catalog_csv"), os.path.join(csv_only, "catalog_csv"))
+    stored_schema = spark.read.parquet(os.path.join(out, "catalog.parquet")).schema
+    csv_back = read_catalog(spark, csv_only, schema=stored_schema)
+    assert csv_back.count() == catalog.count()
+    assert sorted(r["clean_product_id"] for r in csv_back.collect()) == \
+        sorted(r["clean_product_id"] for r in catalog.collect())
