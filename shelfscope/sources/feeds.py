@@ -126,3 +126,13 @@ long AS (
 SELECT feed, feed_category, field, records,
   CASE WHEN length(v) > 100 THEN substr(v, 1, 100) || '...' ELSE v END AS first_value
 FROM long"""
+
+
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read feed records stored as JSON Lines (one record per line) with the feed schema.
+
+    The line format suits large feeds: files split across tasks, unlike one
+    category-keyed document per feed. Lines that are not valid records are dropped.
+    """
+    from shelfscope.schemas import FEED_RECORDS
+    return spark.read.schema(FEED_RECORDS).option("mode", "DROPMALFORMED").json(path)

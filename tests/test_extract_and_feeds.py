@@ -153,3 +153,14 @@ def test_detail_id_falls_back_to_url(spark):
     from shelfscope.functions.parsing import non_empty, product_id_from_url
     df = spark.createDataFrame([(rec["product_id"], rec["url"])], "product_id string, url string")
     assert df.select(F.coalesce(non_empty("product_id"), product_id_from_url(F.col("url")))).first()[0] == "B0ZZZZZZZZ"
+
+
+def test_feed_lines_round_trip_drops_bad_lines(spark, small_dir):
+    raw = read_table(spark, small_dir, "feed_records")
+    out = tempfile.mkdtemp(prefix="lines-", dir=spark.conf.get("spark.checkpoint.dir"))
+    raw.write.mode("overwrite").json(os.path.join(out, "good"))
+    with open(os.path.join(out, "good", "part-bad.json"), "w") as fh:
+        fh.write('{"record_id": "not a number", "feed": \n')        # made-up corrupt line
+    back = feeds.read_feed_lines(spark, os.path.join(out, "good"))
+    assert back.count() == raw.count()
+    assert sorted(r["record_id"] for r in back.collect()) == sorted(r["record_id"] for r in raw.collect())
