@@ -30,7 +30,7 @@ LISTING_KEY = ["data_source", "category", "clean_product_id"]
 # Raw text kept from the chosen record; typed columns are parsed from it afterwards.
 PAYLOAD_FIELDS = [
     "product_name", "discounted_price", "actual_price", "rating", "review_count",
-    "product_link", "seller", "is_prime", "percent_change", "category_pos",
+    "product_link", "seller", "is_prime", "percent_change", "category_pos", "badge",
 ]
 
 CATALOG_COLUMNS = [
@@ -100,7 +100,7 @@ RAW_FIELDS_OF = {
     "discount_percent": ["discounted_price", "actual_price"], "rating": ["rating"], "rating_value": ["rating"],
     "review_count": ["review_count"], "review_count_value": ["review_count"], "product_link": ["product_link"],
     "seller": ["seller"], "is_prime": ["is_prime"], "percent_change_value": ["percent_change"],
-    "category_pos": ["category_pos"],
+    "category_pos": ["category_pos"], "badge": ["badge"],
 }
 
 
@@ -254,7 +254,7 @@ SELECT data_source, category, clean_product_id, record_id, product_name, discoun
     THEN TRY_CAST(replace(regexp_extract(percent_change, '[\d,]+\.?\d*', 0), ',', '') AS DOUBLE) END
     AS percent_change_value,
   (SELECT max(crawled_at) FROM feed_records) AS processed_at,
-  crawled_at, pos
+  crawled_at, pos, badge
 FROM typed
 """
 

@@ -162,3 +162,30 @@ SOURCE_OVERLAP_BY_CATEGORY_SQL = with_catalog(_OVERLAP_SQL.format(
     by_sel="category,", by_a="a.category,", by_join="AND a.category = b.category",
     by_g="g.category,", by_s="AND s.category = g.category", by_sa="AND sa.category = g.category",
     by_sb="AND sb.category = g.category", sample=10))
+
+
+def listing_badge_share(catalog_full: DataFrame) -> DataFrame:
+    """Per category and badge: badged rows, their share of the category, and their price and rating.
+
+    The badge text is trimmed; rows without a badge count only in the category total.
+    """
+    from shelfscope.functions.parsing import non_empty, strip_ws
+    badge = non_empty(strip_ws("badge"))
+    totals = catalog_full.groupBy("category").agg(F.count("*").alias("category_rows"))
+    badged = (catalog_full.select("category", badge.alias("badge"), "price", "rating_value")
+              .filter(F.col("badge").isNotNull())
+              .groupBy("category", "badge")
+              .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"),
+                   F.avg("rating_value").alias("rating_mean")))
+    return (badged.join(totals, "category")
+            .select("category", "badge", "rows", (F.col("rows") / F.col("category_rows")).alias("share"),
+                    "price_mean", "rating_mean"))
+
+
+LISTING_BADGE_SHARE_SQL = with_catalog("""
+, t AS (SELECT category, count(*) AS category_rows FROM catalog GROUP BY category),
+b AS (SELECT category, NULLIF(trim(badge), '') AS badge, price, rating_value FROM catalog)
+SELECT b.category, badge, count(*) AS rows, count(*) / any_value(category_rows) AS share,
+  avg(price) AS price_mean, avg(rating_value) AS rating_mean
+FROM b JOIN t ON t.category = b.category
+WHERE badge IS NOT NULL GROUP BY b.category, badge""")

@@ -472,3 +472,9 @@ def competitor_price_gap(spark, data_dir):
     from shelfscope.operators import competitors
     return competitors.competitor_price_gap(catalog_of(spark, data_dir, columns=["price"]),
                                             competitors.competitor_report(_results(spark, data_dir)))
+
+
+def listing_badge_share(spark, data_dir):
+    """Per category and badge: badged rows, their share of the category, mean price and rating."""
+    full = cat.clean_catalog_full(feed_records(spark, data_dir), columns=["badge", "price", "rating_value"])
+    return market.listing_badge_share(full)

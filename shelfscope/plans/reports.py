@@ -199,7 +199,7 @@ def _snapshot_sql() -> str:
     sql = sql.replace("feed_category AS category,\n", "feed_category AS category,\n    (crawled_at AT TIME ZONE 'UTC')::DATE AS crawl_date,\n", 1)
     sql = sql.replace("SELECT data_source, category, clean_product_id,\n    list_reduce",
                       "SELECT crawl_date, data_source, category, clean_product_id,\n    list_reduce", 1)
-    sql = sql.replace("crawled_at, pos\nFROM typed", "crawled_at, pos, crawl_date\nFROM typed", 1)
+    sql = sql.replace("crawled_at, pos, badge\nFROM typed", "crawled_at, pos, badge, crawl_date\nFROM typed", 1)
     return f"""
 WITH snapshots AS ({sql})
 SELECT crawl_date, data_source, category, clean_product_id, record_id, price, rating_value, review_count_value,

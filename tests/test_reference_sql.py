@@ -58,6 +58,7 @@ CASES = [
     ("rank_movement", jobs.rank_movement, trends.RANK_MOVEMENT_SQL),
     ("price_change_alerts", jobs.price_change_alerts, trends.PRICE_CHANGE_ALERTS_SQL),
     ("competitor_price_gap", jobs.competitor_price_gap, competitors.COMPETITOR_PRICE_GAP_SQL),
+    ("listing_badge_share", jobs.listing_badge_share, market.LISTING_BADGE_SHARE_SQL),
     ("feed_arrival_stream", feed_arrival.feed_arrival_stream, feed_arrival.FEED_ARRIVAL_STREAM_SQL),
     ("review_volume_stream", review_volume.review_volume_stream, review_volume.REVIEW_VOLUME_STREAM_SQL),
     ("catalog_latest_upsert", upsert.catalog_latest_upsert, upsert.CATALOG_LATEST_UPSERT_SQL),
