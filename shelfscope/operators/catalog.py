@@ -134,7 +134,7 @@ def typed_listing_columns(df: DataFrame) -> DataFrame:
 
 
 def clean_catalog_full(raw: DataFrame, as_of=None, keys: list[str] | None = None, columns=None) -> DataFrame:
-    """The catalog with its contract columns plus crawled_at, pos, n_fields and category_pos.
+    """The catalog with its published columns plus crawled_at, pos, n_fields and category_pos.
 
     ``columns`` limits the raw text carried through the keep rule to what those
     catalog columns need; keys, record_id, order fields and processed_at are always there.
