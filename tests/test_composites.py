@@ -149,3 +149,17 @@ def test_box_figures_match_numpy(spark, small_dir):
         assert (row["n"], row["outliers"]) == (len(v), int(((v < lo) | (v > hi)).sum()))
         assert row["q1"] == pytest.approx(q1) and row["median"] == pytest.approx(med) and row["q3"] == pytest.approx(q3)
         assert row["whisker_low"] == pytest.approx(inside.min()) and row["whisker_high"] == pytest.approx(inside.max())
+
+
+def test_invariants_on_odd_rows(spark):
+    import os
+
+    from conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    shares = [r["share"] for r in jobs.category_share(spark, odd).collect()]
+    assert abs(sum(shares) - 1) < 1e-9 and all(0 < s <= 1 for s in shares)
+    hhi = [r["hhi"] for r in jobs.market_concentration(spark, odd).collect() if r["hhi"] is not None]
+    assert hhi and all(0 < h <= 10000 for h in hhi)
+    assert all(0 <= r["prime_fraction"] <= 1 for r in jobs.prime_share(spark, odd).collect())
+    counts = jobs.category_source_counts(spark, odd).collect()
+    assert sum(r["rows"] for r in counts) == jobs.catalog_of(spark, odd, columns=[]).count()
