@@ -31,12 +31,18 @@ def _stored_catalog(spark, data_dir, out_dir) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_sets(spark, sets: dict, out_dir: str) -> DataFrame:
-    index = []
-    for name, df in sets.items():
+def _write_sets(spark, sets: dict, out_dir: str, parallel: int = 4) -> DataFrame:
+    """Write each result set as JSON; up to ``parallel`` Spark jobs run at once."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").json(path)
-        index.append((name, spark.read.json(path).count(), path))
+        return name, spark.read.json(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        index = list(pool.map(write, sets.items()))
     return spark.createDataFrame(index, "result_set string, rows long, location string")
 
 
