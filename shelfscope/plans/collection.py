@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,13 +121,15 @@ def collection_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                              "product_id"),
         "search_results": (extract_search_results(spark, data_dir), "search_query"),
     }
-    counts = None
-    for name, (df, key) in datasets.items():
+    def write(item):
+        name, (df, key) = item
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
         stored.write.mode("overwrite").json(os.path.join(out_dir, "json", name))
-        c = stored.agg(F.count("*").alias("rows"), F.count_distinct(key).alias("keys")).select(
-            F.lit(name).alias("dataset"), "rows", "keys", F.lit(path).alias("location"))
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        row = stored.agg(F.count("*").alias("rows"), F.count_distinct(key).alias("keys")).first()
+        return name, row["rows"], row["keys"], path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        index = list(pool.map(write, datasets.items()))
+    return spark.createDataFrame(index, "dataset string, rows long, keys long, location string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,14 @@ def write_catalog(catalog: DataFrame, out_dir: str) -> str:
     parquet_path = os.path.join(out_dir, "catalog.parquet")
     catalog.write.mode("overwrite").partitionBy("data_source").parquet(parquet_path)
     stored = catalog.sparkSession.read.parquet(parquet_path)
-    csv_ready = stored.select([c for c in stored.columns])
-    (csv_ready.write.mode("overwrite").partitionBy("data_source")
-     .option("header", True).option("escape", '"').csv(os.path.join(out_dir, "by_source_csv")))
-    (csv_ready.write.mode("overwrite")
-     .option("header", True).option("escape", '"').csv(os.path.join(out_dir, "catalog_csv")))
+    by_source = (stored.write.mode("overwrite").partitionBy("data_source")
+                 .option("header", True).option("escape", '"'))
+    combined = stored.write.mode("overwrite").option("header", True).option("escape", '"')
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(by_source.csv, os.path.join(out_dir, "by_source_csv")),
+                pool.submit(combined.csv, os.path.join(out_dir, "catalog_csv"))]
+        for f in done:
+            f.result()
     return parquet_path
 
 
