@@ -112,10 +112,16 @@ FROM catalog GROUP BY ALL""")
 
 # ---------------------------------------------------------------- grouped statistics
 
-def measure_stats(catalog: DataFrame, col: str, with_total: bool = False) -> DataFrame:
-    """n, mean, median, min, max and sample std of ``col``: overall, by category, by source."""
+def measure_stats(catalog: DataFrame, col: str, with_total: bool = False, approx: bool = False) -> DataFrame:
+    """n, mean, median, min, max and sample std of ``col``: overall, by category, by source.
+
+    The median is exact by default, which keeps each group's distinct values in memory;
+    ``approx=True`` uses a bounded sketch (rank error at most 1/10,000 of n) for measures
+    with very many distinct values.
+    """
+    median = F.percentile_approx(col, 0.5, 10000) if approx else F.median(col)
     aggs = [F.grouping_id().alias("gid"), F.count(col).alias("n"), F.avg(col).alias("mean"),
-            F.median(col).cast("double").alias("median"), F.min(col).cast("double").alias("min"),
+            median.cast("double").alias("median"), F.min(col).cast("double").alias("min"),
             F.max(col).cast("double").alias("max"), F.stddev_samp(col).alias("std")]
     if with_total:
         aggs.append(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))

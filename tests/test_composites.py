@@ -163,3 +163,15 @@ def test_invariants_on_odd_rows(spark):
     assert all(0 <= r["prime_fraction"] <= 1 for r in jobs.prime_share(spark, odd).collect())
     counts = jobs.category_source_counts(spark, odd).collect()
     assert sum(r["rows"] for r in counts) == jobs.catalog_of(spark, odd, columns=[]).count()
+
+
+def test_approximate_median_option(spark, sf_dir):
+    catalog = jobs.catalog_of(spark, sf_dir, columns=["price"])
+    exact = {(r["level"], r["group"]): r for r in stats.measure_stats(catalog, "price").collect()}
+    approx = {(r["level"], r["group"]): r for r in stats.measure_stats(catalog, "price", approx=True).collect()}
+    prices = sorted(r["price"] for r in catalog.collect() if r["price"] is not None)
+    assert set(exact) == set(approx)
+    assert approx[("overall", "all")]["n"] == exact[("overall", "all")]["n"]
+    v = approx[("overall", "all")]["median"]
+    rank = prices.index(v) + 1
+    assert abs(rank - 0.5 * len(prices)) <= 0.0001 * len(prices) + 1 or v == pytest.approx(exact[("overall", "all")]["median"])
