@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import line_dedup, quality, simhash
+from shelfscope.llm import line_dedup, packing, private_data, quality, simhash
 from shelfscope.sources.tables import table_path
 
 
@@ -33,3 +33,15 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     """Each document's text without the lines that its site repeats on many pages."""
     return line_dedup.drop_boilerplate(read(spark, data_dir, "documents")).select(
         "doc_id", "source", "text", "lines_dropped")
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do documents hold personal data? Counts and spans per document."""
+    docs = read(spark, data_dir, "documents")
+    return docs.withColumn("found", private_data.find_private_data(F.col("text"))).select("doc_id", "found.*")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens: one row per piece, with a checksum of its ids."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
-from shelfscope.llm.text_blocks import text_blocks
+from shelfscope.llm.text_blocks import quoted, text_blocks
 from shelfscope.session import checkpoint_root
 
 BITS = 64
@@ -104,16 +104,38 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable over links between
     fingerprints at most ``max_distance`` bits apart. Equal fingerprints are
     one node of the link graph, so a group of copies of any size is one row
-    there. Rows with a null id are returned and can't name a component; one
-    that holds only null ids has a null ``component_id``.
+    there. A null id names a component only if the component has no other.
+    """
+    hashed, groups = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    return hashed.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                         max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` finds: the one with the smallest id.
+
+    Of rows that have both that id and its fingerprint, any one stays.
+    """
+    _, groups = _grouped(docs, id_col, text_col, shingle_words, max_distance)
+    first = groups.filter(F.col("fingerprint") == F.col("first")).select("first", "component_id")
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), quoted(id_col).alias("id"),
+                       fingerprint(quoted(text_col), shingle_words).alias("fingerprint"))
+    kept = rows.join(first, (F.col("fingerprint") == F.col("first")) & F.col("id").eqNullSafe(F.col("component_id")))
+    return kept.dropDuplicates(["fingerprint", "id"]).select("row.*")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
+             max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, fingerprint)`` of all rows, and ``(fingerprint, component_id, first)`` of each fingerprint.
+
+    ``first`` is the fingerprint of the row that names the component.
     """
     checkpoint_root(docs.sparkSession)
-    hashed = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
+    hashed = docs.select(quoted(id_col).alias("id"), fingerprint(quoted(text_col), shingle_words).alias("fingerprint"))
     hashed = hashed.checkpoint()
-    groups = connected_components(close_fingerprints(hashed, max_distance))
-    least = hashed.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    named = least.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = named.filter(F.col("component").isNotNull()).groupBy("component").agg(F.min("least").alias("smallest"))
-    named = named.join(linked, "component", "left").select(
-        "fingerprint", F.coalesce("smallest", "least").alias("component_id"))
-    return hashed.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    links = connected_components(close_fingerprints(hashed, max_distance)).withColumnRenamed("node", "fingerprint")
+    own = hashed.groupBy("fingerprint").agg(F.min("id").alias("least")).join(links, "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    first = own.groupBy("component").agg(F.min(F.struct(F.isnull("least"), "least", "fingerprint")).alias("first"))
+    return hashed, own.join(first, "component").select(
+        "fingerprint", F.col("first.least").alias("component_id"), F.col("first.fingerprint").alias("first"))
