@@ -74,11 +74,11 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, column: s
     Pairs that meet at a common value are checked on their full bits, so no
     wrong link is returned, and none is missed. Nulls are left out.
     """
-    own = fingerprints.select(F.col(column).alias("a")).filter(F.col("a").isNotNull()).distinct()
-    met = own.select("a", F.explode(_ball(F.col("a"), max_distance)).alias("value"))
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return met.join(met.withColumnRenamed("a", "b"), "value").filter(
-        (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    own = fingerprints.select(F.col(column).alias("own")).filter(F.col("own").isNotNull()).distinct()
+    met = own.select("own", F.explode(_ball(F.col("own"), max_distance)).alias("value"))
+    a, b = F.col("x.own"), F.col("y.own")       # both sides of the join read one shuffle
+    return met.alias("x").join(met.alias("y"), F.col("x.value") == F.col("y.value")).filter(
+        (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).select(a.alias("a"), b.alias("b")).distinct()
 
 
 def _ball(own: Column, distance: int) -> Column:
