@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import line_dedup, packing, private_data, quality, simhash
+from shelfscope.llm import chat, line_dedup, packing, private_data, quality, simhash
 from shelfscope.sources.tables import table_path
 
 
@@ -45,3 +45,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens: one row per piece, with a checksum of its ids."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Formatted conversations, and what they hold when read back: turns and trained text as digests."""
+    turns = F.transform(chat.read_turns(F.col("formatted")),
+                        lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    shaped = chat.format_conversations(conversations).select(
+        "conv_id", "formatted", turns.alias("turns"), chat.trained_text(F.col("segments")).alias("trained"))
+    return shaped.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
