@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
