@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import line_dedup, packing, private_data, quality, simhash
-from shelfscope.llm.text_blocks import quoted
+from shelfscope.llm.text_blocks import expect_long_texts, quoted
 from shelfscope.session import run_dir
 from shelfscope.sources.tables import table_path
 
 
 def keep_natural_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
+    expect_long_texts(spark)
     verdict = quality.quality_rules(F.col("text"), F.col("lang")).getField("kept")
     return docs.filter(verdict)
 
@@ -29,16 +30,19 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    expect_long_texts(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
+    expect_long_texts(spark)
     return _resized(docs.withColumn("text", private_data.mask_private_data(F.col("text"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences of 1,024 tokens."""
+    expect_long_texts(spark)
     return packing.pack_documents(docs)
 
 

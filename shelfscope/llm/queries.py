@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import chat, line_dedup, packing, private_data, quality, simhash
+from shelfscope.llm import chat, line_dedup, packing, private_data, quality, simhash, toxicity
+from shelfscope.llm.text_blocks import expect_long_texts
 from shelfscope.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    expect_long_texts(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -58,3 +60,12 @@ def conversation_texts(conversations: DataFrame) -> DataFrame:
         F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic is each document? Learned from two thirds of the labelled ones, the rest being held out."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = toxicity.learn_toxicity(docs, read(spark, data_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.CALLED_TOXIC).cast("int"))

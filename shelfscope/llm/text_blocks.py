@@ -8,12 +8,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 
 
+def expect_long_texts(spark: SparkSession, batch_mb: int = 4):
+    """Let the session hand texts to Python in Arrow batches of at most ``batch_mb`` MB.
+
+    By default a batch takes 10,000 rows or 64 MB, of which a task holds several
+    copies. A smaller setting of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name).rstrip("b")) > batch_mb << 20:
+        spark.conf.set(name, f"{batch_mb << 20}b")
+
+
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """UTF-8 texts of an Arrow column in order, as lists of about ``max_bytes``; null is empty.
 
