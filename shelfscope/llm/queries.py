@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import chat, line_dedup, packing, private_data, quality, simhash, toxicity
+from shelfscope.llm import chat, hash_forest, line_dedup, packing, pieces, private_data, quality, simhash, toxicity
 from shelfscope.llm.text_blocks import expect_long_texts
 from shelfscope.sources.tables import table_path
 
@@ -69,3 +69,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read(spark, data_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.CALLED_TOXIC).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return hash_forest.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece tokens, and whether decoding gives its text back."""
+    docs = read(spark, data_dir, "documents").withColumn("ids", pieces.encode_pieces(F.col("text")))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                       (pieces.decode_pieces(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("restored"))
