@@ -1,13 +1,12 @@
 """Statistical models over the catalog: price segments and price regressions.
 
-Price segmentation is one-dimensional k-means solved exactly. Rows are first
-reduced in Spark to distinct (price, rows) points. When there are at most
-``max_points`` of them (250,000 by default, a few MB), an O(k n log n) dynamic programme over the sorted
-points (divide-and-conquer over monotone split points) finds the partition
-with the least total squared deviation for every k at once. Above that
-bound the points are merged into ``max_points`` log-scale buckets, the
-programme runs on the buckets, and Lloyd steps over the full distinct-price
-table in Spark refine the centres (all k in one aggregation per step).
+Price segmentation is one-dimensional k-means. Spark sums the prices up in a
+few thousand ranges, and a dynamic programme (divide and conquer over monotone
+split points) finds the best partition of these ranges for every k at once.
+Ranges next to a segment boundary that hold more than one price are then summed
+up again in finer steps, until every boundary lies between two single prices.
+The summary on the driver has a fixed size however many prices there are; when
+each range holds one price from the start, the first partition is exact.
 
 Silhouette scores are exact without any pairwise join: in one dimension the
 clusters are disjoint intervals, so a price's mean distance to its own
@@ -21,6 +20,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -109,7 +109,6 @@ class PriceSegmentation:
     """
     ks: list[int]
     bounds: dict[int, list[float]] = field(default_factory=dict)
-    sse: dict[int, float] = field(default_factory=dict)
 
     def segment_of(self, k: int, price: Column) -> Column:
         th = self.bounds[k]
@@ -125,66 +124,52 @@ def price_points(rows: DataFrame) -> DataFrame:
     return rows.groupBy("price").agg(F.count("*").alias("w")).checkpoint(eager=True)
 
 
-def fit_price_segments(points: DataFrame, ks=range(2, 11), max_points: int = 250_000,
-                       max_iter: int = 100) -> PriceSegmentation:
-    """Fit exact 1-D k-means for each candidate k on a (price, w) table."""
-    head = points.orderBy("price").limit(max_points + 1).toPandas()
-    if len(head) <= max_points:
-        d, n = len(head), int(head["w"].sum())
-    else:
-        stats = points.agg(F.count("*").alias("d"), F.sum("w").alias("n")).first()
-        d, n = int(stats["d"]), int(stats["n"])
-    cands = [k for k in ks if k <= d and k < n]
+def fit_price_segments(points: DataFrame, ks=range(2, 11), depth: int = 14) -> PriceSegmentation:
+    """Fit 1-D k-means for each candidate k on a (price, w) table, from a summary of 2^``depth`` price ranges."""
+    whole = points.agg(F.min("price").alias("lo"), F.max("price").alias("hi"), F.count("*").alias("d"),
+                       F.sum("w").alias("n")).first()
+    cands = [k for k in ks if k <= whole["d"] and k < whole["n"]] if whole["d"] else []
     model = PriceSegmentation(ks=cands)
     if not cands:
         return model
-    kmax = max(cands)
-    if d <= max_points:
-        x, w = head["price"].to_numpy(float), head["w"].to_numpy(float)
-        cost, split = optimal_partitions(x, w, kmax)
-        for k in cands:
-            starts = interval_starts(split, k, len(x))
-            model.bounds[k] = [float(x[s - 1]) for s in starts[1:]]
-            model.sse[k] = float(cost[k, len(x) - 1])
-        return model
-    # Too many distinct prices for the driver: bucket on a log scale, solve, refine in Spark.
-    bounds = points.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    shift = 1.0 - min(lo, 0.0)
-    span = math.log(hi + shift) - math.log(lo + shift) or 1.0
-    bucket = F.least(F.floor((F.log(F.col("price") + shift) - math.log(lo + shift)) / span * max_points),
-                     F.lit(max_points - 1))
-    bk = (points.groupBy(bucket.alias("b"))
-          .agg(F.sum(F.col("price") * F.col("w")).alias("sx"), F.sum("w").alias("w"))
-          .orderBy("b").toPandas())
-    x, w = (bk["sx"] / bk["w"]).to_numpy(float), bk["w"].to_numpy(float)
-    cost, split = optimal_partitions(x, w, kmax)
-    centres = {}
-    for k in cands:
-        starts = interval_starts(split, k, len(x)) + [len(x)]
-        centres[k] = [float(np.average(x[a:b], weights=w[a:b])) for a, b in zip(starts[:-1], starts[1:])]
-    for _ in range(max_iter):
-        mids = {k: [(a + b) / 2 for a, b in zip(c[:-1], c[1:])] for k, c in centres.items()}
-        tmp = PriceSegmentation(ks=cands, bounds=mids)
-        per_k = [points.select(F.lit(k).alias("k"), tmp.segment_of(k, F.col("price")).alias("s"), "price", "w")
-                 for k in cands]
-        allk = per_k[0]
-        for p in per_k[1:]:
-            allk = allk.unionByName(p)
-        sums = (allk.groupBy("k", "s").agg((F.sum(F.col("price") * F.col("w")) / F.sum("w")).alias("c"))
-                .collect())
-        new = {k: list(centres[k]) for k in cands}
-        for r in sums:
-            new[r["k"]][r["s"]] = float(r["c"])
-        if all(np.allclose(new[k], centres[k], rtol=0, atol=1e-12) for k in cands):
+    # Place of a price between 0 and 1 on a log scale; halving a range is one more binary digit of the place.
+    place = F.log1p(F.col("price") - whole["lo"]) / math.log1p(whole["hi"] - whole["lo"])
+    ranges = _summed_ranges(points, place, {0: [0, 1]}, depth)
+    while True:
+        x, w = (ranges["s"] / ranges["w"]).to_numpy(float), ranges["w"].to_numpy(float)
+        _, split = optimal_partitions(x, w, min(max(cands), len(x)))
+        starts = {k: interval_starts(split, k, len(x))[1:] for k in cands if k <= len(x)}
+        beside = {i for cuts in starts.values() for cut in cuts for i in (cut - 1, cut)}
+        coarse = ranges["lo"] < ranges["hi"]
+        if len(starts) == len(cands):
+            coarse &= ranges.index.isin(beside)
+        if not coarse.any():
             break
-        centres = new
+        parts = {int(d): own["place"].tolist() for d, own in ranges[coarse].groupby("depth")}
+        ranges = pd.concat([ranges[~coarse], _summed_ranges(points, place, parts, 7)]).sort_values(
+            "lo", ignore_index=True)
     for k in cands:
-        c = centres[k]
-        model.bounds[k] = [(a + b) / 2 for a, b in zip(c[:-1], c[1:])]
+        model.bounds[k] = [float(ranges["hi"][cut - 1]) for cut in starts[k]]
     return model
 
 
+def _summed_ranges(points: DataFrame, place: Column, parts: dict[int, list[int]], finer: int) -> pd.DataFrame:
+    """Sums of prices in 2^``finer`` steps of each given range; ``parts`` lists ranges by their depth.
+
+    From 45 binary digits on, prices are told apart by themselves.
+    """
+    def at(depth: int) -> Column:
+        return F.floor(place * float(2 ** depth))
+
+    step = F.coalesce(*[F.when(at(d).isin(own), F.struct(F.lit(d + finer).alias("depth"), at(d + finer).alias("place")))
+                        for d, own in parts.items()])
+    alone = F.when(step["depth"] > 45, F.col("price"))
+    return (points.select(step.alias("step"), alone.alias("alone"), "price", "w").filter(F.col("step").isNotNull())
+            .groupBy("step", "alone").agg(F.min("price").alias("lo"), F.max("price").alias("hi"), F.sum("w").alias("w"),
+                                          F.sum(F.col("price") * F.col("w")).alias("s"))
+            .select("step.*", "lo", "hi", "w", "s").orderBy("lo").toPandas())
+
+
 def silhouette_scores(points: DataFrame, model: PriceSegmentation) -> DataFrame:
     """Exact mean silhouette per candidate k from the (price, w) table."""
     spark = points.sparkSession
@@ -205,7 +190,7 @@ def silhouette_scores(points: DataFrame, model: PriceSegmentation) -> DataFrame:
     means = (per_k.groupBy("k", "g").agg((F.sum(x * w) / F.sum(w)).alias("m"))
              .groupBy("k").agg(F.collect_list(F.struct("g", "m")).alias("means")))
     tot_n, tot_s, cum_n, cum_s = F.col("tot_n"), F.col("tot_s"), F.col("cum_n"), F.col("cum_s")
-    a = (x * cum_n - cum_s + (tot_s - cum_s) - x * (tot_n - cum_n)) / (tot_n - 1)
+    a = F.try_divide(x * cum_n - cum_s + (tot_s - cum_s) - x * (tot_n - cum_n), tot_n - 1)
     b = F.array_min(F.transform(F.filter("means", lambda e: e["g"] != F.col("g")),
                                 lambda e: F.abs(x - e["m"])))
     sil = (F.when(tot_n <= 1, F.lit(0.0))
@@ -226,14 +211,14 @@ class SegmentationResult:
     model: PriceSegmentation
 
 
-def segment_prices(catalog: DataFrame, ks=range(2, 11), max_points: int = 250_000) -> SegmentationResult:
+def segment_prices(catalog: DataFrame, ks=range(2, 11)) -> SegmentationResult:
     """Segment catalog prices (within p99) by 1-D k-means with k chosen by silhouette."""
     checkpoint_root(catalog.sparkSession)
     # The trimmed rows are written once to the shared checkpoint folder; points, fits and
     # segment labels all read them instead of rebuilding the catalog.
     rows = segmentation_rows(catalog).select(*SEGMENT_ROW_COLUMNS).checkpoint(eager=True)
     points = price_points(rows)
-    model = fit_price_segments(points, ks, max_points)
+    model = fit_price_segments(points, ks)
     scores = silhouette_scores(points, model).collect()
     sweep = rows.sparkSession.createDataFrame(
         [(r["k"], r["score"], r["chosen"]) for r in scores], "k int, score double, chosen boolean")

@@ -144,21 +144,30 @@ def test_pricing_median_is_upper_middle(spark):
     assert r["price_median"] == 3.0 and r["prime_mean"] is None and r["n_competitors"] == 4
 
 
-def test_bucketed_path_lands_near_the_exact_optimum(spark, small_dir):
-    catalog = jobs.catalog_of(spark, small_dir, columns=["price"])
-    points = models.price_points(stats.segmentation_rows(catalog))
-    exact = models.fit_price_segments(points, ks=range(2, 6))
-    bucketed = models.fit_price_segments(points, ks=range(2, 6), max_points=40)
-    pts = points.toPandas()
-    x, w = pts["price"].to_numpy(float), pts["w"].to_numpy(float)
-
-    def sse(bounds):
-        labels = np.array([sum(1 for t in bounds if p > t) for p in x])
-        total = 0.0
-        for g in set(labels):
-            m = np.average(x[labels == g], weights=w[labels == g])
-            total += float(np.sum(w[labels == g] * (x[labels == g] - m) ** 2))
-        return total
-    for k in range(2, 6):
-        assert len(bucketed.bounds[k]) == k - 1
-        assert sse(bucketed.bounds[k]) <= exact.sse[k] * 1.02 + 1e-9
+@pytest.mark.parametrize("depth", [2, 4, 14])
+def test_segments_are_optimal_from_any_summary_size(spark, depth):
+    rnd = np.random.default_rng(depth)
+    for spread in (0.4, 1.5):
+        x = np.unique(np.round(rnd.lognormal(3, spread, 400), 2))
+        w = rnd.integers(1, 6, len(x))
+        points = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, w)], "price double, w long")
+        model = models.fit_price_segments(points, depth=depth)
+        cost, _ = models.optimal_partitions(x, w.astype(float), 10)
+        assert model.ks == list(range(2, 11))
+        for k, bounds in model.bounds.items():
+            labels = np.searchsorted(bounds, x)
+            sse = sum(np.sum(w[labels == g] * (x[labels == g] - np.average(x[labels == g], weights=w[labels == g])) ** 2)
+                      for g in range(k))
+            assert sse <= cost[k, -1] * (1 + 1e-6)
+
+
+def test_segments_of_a_single_row(spark):
+    prices = [1.0, 1.1, 1.2, 50.0, 51.0, 900.0]
+    points = spark.createDataFrame([(p, 1) for p in prices], "price double, w long")
+    model = models.fit_price_segments(points)
+    scores = {r["k"]: r["score"] for r in models.silhouette_scores(points, model).collect()}
+    assert set(scores) == {2, 3, 4, 5}
+    for k, score in scores.items():
+        assert score == pytest.approx(brute_force_silhouette(prices, np.searchsorted(model.bounds[k], prices)))
+    one = models.fit_price_segments(spark.createDataFrame([(5.0, 3)], "price double, w long"))
+    assert one.ks == [] and models.silhouette_scores(points, one).count() == 0
