@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfscope.functions.parsing import product_id_from_path, strip_ws
+from shelfscope.functions.parsing import (absolute_url, category_product_key, non_empty, product_id_from_path,
+                                          product_id_from_url, review_page_url, search_query, strip_ws)
 
 # Category words the collection job looks for by default (case-sensitive substrings).
 DEFAULT_TARGETS = ["Gadgets", "Reading", "Apparel", "Kitchen", "Play"]
@@ -34,9 +35,8 @@ def select_target_categories(directory: DataFrame, targets=None, fallback: int =
 
 def category_heads(raw: DataFrame, n: int = 5) -> DataFrame:
     """First n records of each feed and category from its latest crawl, with display defaults."""
-    recs = raw.dropDuplicates(["record_id"])
-    latest = recs.groupBy("feed", "feed_category").agg(F.max("crawled_at").alias("crawled_at"))
-    heads = recs.join(latest, ["feed", "feed_category", "crawled_at"], "left_semi")
+    latest = raw.groupBy("feed", "feed_category").agg(F.max("crawled_at").alias("crawled_at"))
+    heads = raw.join(latest, ["feed", "feed_category", "crawled_at"], "left_semi").dropDuplicates(["record_id"])
     w = Window.partitionBy("feed", "feed_category").orderBy("pos", "record_id")
     na = F.lit("N/A")
     return (heads.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
@@ -117,3 +117,32 @@ LEFT JOIN counts c ON c.dataset = d.dataset"""
 
 
 DATASET_PRODUCT_COUNTS_SQL = _dataset_counts_sql()
+
+
+def crawl_targets(catalog: DataFrame, details: DataFrame, reviews: DataFrame, searches: DataFrame) -> DataFrame:
+    """What to crawl next for bestsellers: product pages, review pages and competitor searches not yet collected.
+
+    One row per product and target with its address or search text and the key
+    under which the result is stored. A product's listing with a link counts
+    first, then the first category in text order.
+    """
+    own = catalog.filter((F.col("data_source") == "bestsellers") & F.col("clean_product_id").rlike("^[A-Z0-9]{10}$"))
+    listing = F.struct("category", "product_link", "product_name")
+    no_link = non_empty("product_link").isNull()
+    own = own.groupBy(F.col("clean_product_id").alias("product_id")).agg(
+        F.min_by(listing, F.struct(no_link, "category")).alias("l")).select("product_id", "l.*")
+    locators = {"details": absolute_url("product_link"), "reviews": review_page_url("product_id"),
+                "search": search_query("product_name", "category")}
+    targets = own.select("product_id", "category", F.explode(F.array(*[
+        F.struct(F.lit(target).alias("target"), locator.alias("locator")) for target, locator in locators.items()
+    ])).alias("t")).select("product_id", "t.*", "category").filter(F.col("locator").isNotNull())
+    collected = [
+        ("details", details.select(F.coalesce("product_id", product_id_from_url(F.col("product_url"))))),
+        ("reviews", reviews.select("product_id")), ("search", searches.select("anchor_product_id"))]
+    done = None
+    for target, ids in collected:
+        ids = ids.toDF("product_id").distinct().withColumn("target", F.lit(target))
+        done = ids if done is None else done.union(ids)
+    return targets.join(done, ["product_id", "target"], "left_anti").select(
+        "product_id", "target", "locator", "category",
+        category_product_key("category", "product_id").alias("storage_key"))

@@ -368,6 +368,14 @@ def price_history_daily(spark, data_dir, as_of=None, days: int = 30):
     return competitors.price_history_daily(feed_records(spark, data_dir), as_of, days)
 
 
+def crawl_targets(spark, data_dir):
+    """Pages and searches of bestsellers that the collected tables lack."""
+    from shelfscope.operators import collection
+    catalog = catalog_of(spark, data_dir, columns=["product_link", "product_name"])
+    return collection.crawl_targets(catalog, *[read_table(spark, data_dir, name) for name in (
+        "product_details", "product_reviews", "search_results")])
+
+
 def lead_products(spark, data_dir, n: int = 3):
     """Up to n category lead products that have reviews, in directory order."""
     from shelfscope.operators import competitors

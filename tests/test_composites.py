@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.distributions import t_quantile_two_sided
+from shelfscope.operators import collection as collection_ops
 from shelfscope.operators import market, models, scorecards, stats
 from shelfscope.plans import collection, jobs
 from shelfscope.schemas import CRAWLED_PAGES
@@ -175,3 +176,22 @@ def test_approximate_median_option(spark, sf_dir):
     v = approx[("overall", "all")]["median"]
     rank = prices.index(v) + 1
     assert abs(rank - 0.5 * len(prices)) <= 0.0001 * len(prices) + 1 or v == pytest.approx(exact[("overall", "all")]["median"])
+
+
+def test_crawl_targets_lists_only_what_is_missing(spark):
+    catalog = spark.createDataFrame([
+        ("bestsellers", "Yard", "B0AAAAAAAA", None, "Big red mug set"),
+        ("bestsellers", "Toys", "B0AAAAAAAA", "/m/dp/B0AAAAAAAA/", "Big red mug set"),
+        ("bestsellers", "Toys", "B0BBBBBBBB", "", "Lid"), ("trends", "Toys", "B0CCCCCCCC", "/c", "Cup"),
+        ("bestsellers", "Toys", "odd id", "/o", "Odd")],
+        "data_source string, category string, clean_product_id string, product_link string, product_name string")
+    details = spark.createDataFrame([(None, "https://www.shop.example/l/dp/B0BBBBBBBB/x")],
+                                    "product_id string, product_url string")
+    reviews = spark.createDataFrame([("B0BBBBBBBB",), (None,)], "product_id string")
+    searches = spark.createDataFrame([("b0aaaaaaaa",)], "anchor_product_id string")
+    got = {tuple(r) for r in collection_ops.crawl_targets(catalog, details, reviews, searches).collect()}
+    assert got == {
+        ("B0AAAAAAAA", "details", "https://www.shop.example/m/dp/B0AAAAAAAA/", "Toys", "Toys_B0AAAAAAAA"),
+        ("B0AAAAAAAA", "reviews", "https://www.shop.example/product-reviews/B0AAAAAAAA", "Toys", "Toys_B0AAAAAAAA"),
+        ("B0AAAAAAAA", "search", "Big+red+mug+Toys", "Toys", "Toys_B0AAAAAAAA"),
+        ("B0BBBBBBBB", "search", "Lid+Toys", "Toys", "Toys_B0BBBBBBBB")}

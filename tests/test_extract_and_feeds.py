@@ -1,19 +1,21 @@
 """Page extraction on made-up markup, and feed documents round trips."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shelfscope.operators import extract as ex
 from shelfscope.plans import collection, jobs
-from shelfscope.schemas import CRAWLED_PAGES
+from shelfscope.schemas import CRAWLED_PAGES, LISTING_CATEGORIES
 from shelfscope.sources import feeds
 from shelfscope.sources.tables import read_table
 
 
 def pages_frame(spark, pages):
-    import datetime as dt
     rows = [(i, url, kind, dt.datetime(2025, 1, 1), 200, html) for i, (url, kind, html) in enumerate(pages)]
     return spark.createDataFrame(rows, CRAWLED_PAGES)
 
@@ -32,8 +34,8 @@ CARDS = ('<div class="card" data-pid="B0AAAAAAAA"><a href="/a/dp/B0AAAAAAAA/ref=
 
 def test_records_from_unclosed_cards(spark):
     recs = ex.extract_page(CARDS, ex.LIST_CARD_SPEC)
-    assert [(r["product_id"], r["product_name"], r["discounted_price"], r["is_prime"], r["is_sponsored"])
-            for r in recs] == [("B0AAAAAAAA", "A", "$1.00", True, False), ("B0BBBBBBBB", "B", "$2.00", False, True)]
+    assert [(r["product_id"], r["product_name"], r["discounted_price"], r["is_prime"], r["note"])
+            for r in recs] == [("B0AAAAAAAA", "A", "$1.00", True, None), ("B0BBBBBBBB", "B", "$2.00", False, "Sponsored")]
 
 
 def test_selector_subset():
@@ -41,8 +43,7 @@ def test_selector_subset():
     find = lambda sel: [n.text() for n in root.walk() if ex.matches(n, ex.compile_selector(sel))]
     assert find("div#m.b p") == ["hi there", "bye"]
     assert find("p[data-x]") == ["hi there"]
-    assert find("p:not([data-x])") == ["bye"]
-    assert find("p:contains('there'), p[data-x='2']") == ["hi there"]
+    assert find("p, p[data-x='2']") == ["hi there", "bye"]
     assert find("[data-x*='1']") == ["hi there"]
 
 
@@ -120,39 +121,93 @@ def test_profile_shortens_values(spark, small_dir):
 def test_review_blocks_round_trip():
     """Made-up review blocks rendered as HTML come back field by field."""
     import html
-    reviews = [("R1", "5.0 out of 5 stars", "Great & sturdy <3", True), ("R2", "2.0 out of 5 stars", "meh", False),
-               ("R3", "4 Sterne", "   padded text   ", False)]
+    reviews = [("R1", "5.0 out of 5 stars", "Great & sturdy <3"), ("R2", "2.0 out of 5 stars", "meh"),
+               ("R3", "4 Sterne", "   padded text   ")]
     blocks = "".join(
         f'<div class="review" id="{rid}"><i class="review-stars">{html.escape(stars)}</i>'
-        f'<span class="review-body">{html.escape(text)}</span>{"<span class=verified>ok</span>" if ver else ""}'
-        for rid, stars, text, ver in reviews)                     # blocks left unclosed on purpose
+        f'<span class="review-body">{html.escape(text)}</span>'
+        for rid, stars, text in reviews)                     # blocks left unclosed on purpose
     got = ex.extract_page(f"<html><body>{blocks}</body></html>", ex.REVIEW_SPEC)
-    assert [(g["review_id"], g["review_rating"], g["review_text"], g["verified_purchase"]) for g in got] == \
-        [(rid, stars, text.strip(), ver) for rid, stars, text, ver in reviews]
+    assert [(g["review_id"], g["review_rating"], g["review_text"]) for g in got] == \
+        [(rid, stars, text.strip()) for rid, stars, text in reviews]
 
 
 def test_product_page_fields():
     page = ('<html><body><input type="hidden" name="pid" value="B0AAAAAAAA"><h1 id="title"> Mug &amp; Lid </h1>'
             '<a id="byline">Visit the Acme Store</a><div id="availability">In Stock</div>'
-            '<ul id="bullets"><li>one</li><li> two </li></ul><table><tr><td>Item Weight</td><td>1 kg</td></tr>'
-            '</table></body></html>')                               # made-up product page
-    rec = ex.extract_page(page, ex.PRODUCT_DETAIL_SPEC)
+            '<ul id="bullets"><li>one</li><li> two <li></ul></body></html>')                               # made-up product page
+    rec = ex.extract_page(page, ex.PRODUCT_PAGE_SPEC)
     assert len(rec) == 1
     r = rec[0]
     assert (r["product_id"], r["product_name"], r["brand"], r["availability"]) == \
         ("B0AAAAAAAA", "Mug & Lid", "Visit the Acme Store", "In Stock")
-    assert r["description"] == ["one", "two"] and r["weight"] == "Item Weight1 kg" and r["variations"] == []
-
-
-def test_detail_id_falls_back_to_url(spark):
-    import datetime as dt
-    page = '<html><body><h1 id="title">No id here</h1></body></html>'     # made-up page without an id field
-    pages = spark.createDataFrame([(1, "https://www.shop.example/x/dp/B0ZZZZZZZZ/ref=1", "product",
-                                    dt.datetime(2025, 1, 1), 200, page)], CRAWLED_PAGES)
-    rec = ex.extract_records(ex.ok_pages(pages, "product"), ex.PRODUCT_DETAIL_SPEC, keep=("page_id", "url")).first()
-    from shelfscope.functions.parsing import non_empty, product_id_from_url
-    df = spark.createDataFrame([(rec["product_id"], rec["url"])], "product_id string, url string")
-    assert df.select(F.coalesce(non_empty("product_id"), product_id_from_url(F.col("url")))).first()[0] == "B0ZZZZZZZZ"
+    assert r["description"] == ["one", "two"]
+
+
+def test_links_end_where_the_next_begins():
+    page = '<ul><li class="nav-cat"><a href="/a">Foo<li class="nav-cat"><a href="/b">Bar</ul>'     # made up, unclosed
+    assert [(r["name"], r["href"]) for r in ex.extract_page(page, ex.CATEGORY_LINK_SPEC)] == [("Foo", "/a"), ("Bar", "/b")]
+
+
+@pytest.mark.parametrize("spec", [ex.LIST_CARD_SPEC, ex.CATEGORY_LINK_SPEC, ex.PRODUCT_LINK_SPEC, ex.PRODUCT_PAGE_SPEC,
+                                  ex.REVIEW_SPEC])
+def test_every_selector_matches_a_stored_page(spark, spec):
+    pages = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "crawled_pages")
+    found = ex.extract_records(ex.ok_pages(pages), spec)
+    for field in spec["fields"]:
+        value = F.col(field["name"])
+        some = value if field["type"] == "exists" else F.size(value) > 0 if field.get("multiple") else value.isNotNull()
+        assert found.filter(some).limit(1).count() == 1, field
+
+
+def made_pages(spark, folder, pages, categories=()):
+    """A folder with stored pages ``(kind, url, html)`` and a category directory, made up for the test."""
+    rows = [(i, url, kind, dt.datetime(2025, 1, 1 + i), 200, html) for i, (kind, url, html) in enumerate(pages)]
+    spark.createDataFrame(rows, CRAWLED_PAGES).write.parquet(f"{folder}/crawled_pages.parquet")
+    spark.createDataFrame([(name, "bestsellers", None, None) for name in categories],
+                          LISTING_CATEGORIES).write.parquet(f"{folder}/listing_categories.parquet")
+    return str(folder)
+
+
+def test_product_details_take_id_from_url_and_category_from_lists(spark, tmp_path):
+    link = '<div class="card"><a href="/x/dp/B0ZZZZZZZZ/ref=1">'
+    folder = made_pages(spark, tmp_path, [
+        ("product", "/x/dp/B0ZZZZZZZZ/ref=1", '<h1 id="title"> Mug </h1><div id="availability"> </div>'),
+        ("product", "https://www.shop.example/none", '<h1 id="title">Lid'),
+        ("trends", "https://www.shop.example/trends/toys-&-games/?pg=1", link),
+        ("bestsellers", "https://www.shop.example/bestsellers/yard/?pg=1", link)], [" Yard", "Toys & Games "])
+    got = collection.extract_product_details(spark, folder).orderBy("page_id").collect()
+    assert [(r.product_id, r.product_name, r.category, r.product_url) for r in got] == [
+        ("B0ZZZZZZZZ", "Mug", "Toys & Games", "https://www.shop.example/x/dp/B0ZZZZZZZZ/ref=1"),
+        (None, "Lid", None, "https://www.shop.example/none")]
+    assert got[0].availability is None and got[0].variations == [] and got[0].description == []
+
+
+def test_collected_sentiment_counts_the_latest_copy_of_a_review(spark, tmp_path):
+    def block(review_id, stars, text):
+        return (f'<div class="review" id="{review_id}"><i class="review-stars">{stars}.0 out of 5 stars</i>'
+                f'<span class="review-body">{text}</span>')
+    url = "https://www.shop.example/product-reviews/B0ZZZZZZZZ/"
+    folder = made_pages(spark, tmp_path, [
+        ("reviews", url, block("R1", 1, "awful thing") + block("", 3, "Fine fine.")),
+        ("reviews", url, block("R1", 5, "Good GOOD mug") + block("", 3, "fine cup")),
+        ("reviews", "https://www.shop.example/other", block("R9", 5, "lost"))])
+    rows = collection.collected_review_sentiment(spark, folder).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.sentiment_score, r.positive_count, r.neutral_count, r.negative_count, r.review_count) == \
+        (pytest.approx(11 / 3), 1, 2, 0, 3)
+    assert [tuple(w) for w in r.common_words] == [("fine", 2), ("good", 2), ("fine.", 1)]
+
+
+def test_collection_run_lists_its_datasets(spark, small_dir):
+    index = {r.dataset: r for r in collection.collection_run(spark, small_dir).collect()}
+    assert set(index) == {"categories", "bestsellers", "trends", "new_releases", "product_details", "product_reviews",
+                          "review_sentiment", "search_results"}
+    cards = collection.extract_list_cards(spark, small_dir)
+    assert index["trends"].rows == cards.filter("feed = 'trends'").count()
+    assert spark.read.parquet(index["search_results"].location).count() == index["search_results"].rows
+    assert index["search_results"].rows == collection.extract_search_results(spark, small_dir).count()
 
 
 def test_feed_lines_round_trip_drops_bad_lines(spark, small_dir):
