@@ -1,16 +1,16 @@
 """Keep a current-state listing table by merging ingest batches.
 
 Batches are feed records grouped by the UTC date of ``ingested_at``. Each run
-merges every pending batch into a new version of the state table, then
-records the applied batch ids in a commit file; a version without a commit
-is ignored and rewritten on the next run. Replaying an applied batch is a
-no-op and resuming after a stop never counts a record twice. Copies of a
-record share their ingest time, so a record belongs to exactly one batch and
-observation counts add up across batches.
+merges the records that no earlier run has merged into a new version of the
+state table, writes their ids beside it, and then records the version in a
+commit file. A version without a commit is ignored and rewritten on the next
+run. So replaying a batch is a no-op, rows that reach a day after it was first
+merged are added once, and resuming after a stop never counts a record twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import utc_date
 from shelfscope.operators import catalog as cat
-from shelfscope.session import run_dir
+from shelfscope.session import path_exists, run_dir
 from shelfscope.sources.tables import read_table
 
+EPOCH, ONE_DAY = dt.date(1970, 1, 1), dt.timedelta(days=1)
 STATE_KEY = cat.LISTING_KEY
 STATE_COLUMNS = STATE_KEY + ["record_id", "price", "rating_value", "review_count_value", "is_prime",
                              "first_seen_at", "last_seen_at", "observations"]
@@ -65,11 +66,11 @@ class ListingStateTable:
         self.commit_dir = os.path.join(path, "_commits")
 
     def commits(self) -> list:
-        try:
-            rows = (self.spark.read.option("recursiveFileLookup", "true").schema("version long, batch string")
-                    .json(self.commit_dir).collect())
-        except Exception:
+        """``(version, batch)`` of every merge; an unreadable log raises an error."""
+        if not path_exists(self.spark, self.commit_dir):
             return []
+        rows = (self.spark.read.option("recursiveFileLookup", "true").option("mode", "FAILFAST")
+                .schema("version long, batch string").json(self.commit_dir).collect())
         return [(int(r["version"]), str(r["batch"])) for r in rows]
 
     def current(self) -> tuple[int, DataFrame | None]:
@@ -82,22 +83,34 @@ class ListingStateTable:
     def applied(self) -> set:
         return {b for _, b in self.commits()}
 
+    def _unmerged(self, raw: DataFrame) -> DataFrame:
+        """Rows of ``raw`` whose record no committed version holds."""
+        versions = sorted({v for v, _ in self.commits()})
+        if not versions:
+            return raw
+        merged = self.spark.read.schema("record_id long").parquet(
+            *[os.path.join(self.path, "_records", f"v{v}") for v in versions])
+        return raw.join(merged, "record_id", "left_anti")
+
     def apply(self, raw: DataFrame, max_batches: int | None = None) -> list:
-        """Merge pending batches of ``raw`` (all, or the oldest ``max_batches``); returns them."""
-        applied = self.applied()
-        batches = sorted(str(r["b"]) for r in raw.select(utc_date("ingested_at").cast("string").alias("b"))
-                         .distinct().collect())
-        pending = [b for b in batches if b not in applied][: max_batches or None]
+        """Merge pending records of ``raw`` (of all days, or of the oldest ``max_batches``); returns the days."""
+        day = utc_date("ingested_at")
+        days = self._unmerged(raw.select("record_id", "ingested_at")).select(day.alias("d")).distinct().collect()
+        pending = sorted(r["d"] for r in days if r["d"] is not None)[: max_batches or None]
         if not pending:
             return []
         version, state = self.current()
-        part = raw.filter(utc_date("ingested_at").cast("string").isin(*pending))
-        merged = merge_state(state, batch_observations(part))
-        new_version = version + 1
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v{new_version}"))
-        commit = self.spark.createDataFrame([(new_version, b) for b in pending], "version long, batch string")
-        commit.coalesce(1).write.mode("overwrite").json(os.path.join(self.commit_dir, f"v{new_version}"))
-        return pending
+        # The range reaches the Parquet scan, the exact days don't.
+        start, end = (F.timestamp_seconds(F.lit((d - EPOCH).days * 86400)) for d in (pending[0], pending[-1] + ONE_DAY))
+        part = raw.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end) & day.isin(pending))
+        part = self._unmerged(part)
+        name = f"v{version + 1}"
+        merge_state(state, batch_observations(part)).write.mode("overwrite").parquet(os.path.join(self.path, name))
+        part.select("record_id").distinct().write.mode("overwrite").parquet(os.path.join(self.path, "_records", name))
+        batches = [d.isoformat() for d in pending]
+        commit = self.spark.createDataFrame([(version + 1, b) for b in batches], "version long, batch string")
+        commit.coalesce(1).write.mode("overwrite").json(os.path.join(self.commit_dir, name))
+        return batches
 
     def table(self) -> DataFrame:
         _, state = self.current()

@@ -2,10 +2,9 @@
 
 Two checkpointed streams read the same arriving files:
 
-- record counts: redelivered copies are dropped with ``dropDuplicatesWithinWatermark``
-  on record_id (copies share their ingest time, so a watermark on ingested_at bounds
-  that state without losing originals, which arrive in ingest order); records, late
-  records and the last ingest time are then counted per (feed, category, crawl day);
+- record counts: the state store keeps every record_id, so a redelivered copy is dropped
+  whenever it comes and a record counts however late it is; records, late records and
+  the last ingest time are then counted per (feed, category, crawl day);
 - product counts: each (feed, category, crawl day, product) is kept once in the state
   store and counted per (feed, category, crawl day), so no state row holds a whole
   group's products.
@@ -25,18 +24,15 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import hours_between, non_empty, utc_date
 from shelfscope.schemas import FEED_RECORDS
-from shelfscope.session import run_dir
+from shelfscope.session import path_exists, run_dir
+from shelfscope.sources.tables import table_path
 
 GROUP = ["feed", "feed_category", "crawl_date"]
 
 
-def record_counts(records: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
+def record_counts(records: DataFrame) -> DataFrame:
     """Records, late records and last ingest time per (feed, feed_category, crawl_date)."""
-    if records.isStreaming:
-        deduped = (records.withWatermark("ingested_at", dedupe_delay)
-                   .dropDuplicatesWithinWatermark(["record_id"]))
-    else:
-        deduped = records.dropDuplicates(["record_id"])
+    deduped = records.dropDuplicates(["record_id"])
     late = hours_between("ingested_at", "crawled_at") > 24
     return (deduped.groupBy("feed", "feed_category", utc_date("crawled_at").alias("crawl_date"))
             .agg(F.count("*").alias("records"), F.count_if(late).alias("late_records"),
@@ -69,12 +65,12 @@ def _overwrite(path: str):
     return write_batch
 
 
-def start_feed_arrival_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                              file_glob: str = "*.parquet", available_now: bool = True,
+def start_feed_arrival_stream(spark: SparkSession, source_dir: str, arrivals: str, checkpoint: str,
+                              available_now: bool = True,
                               max_files_per_trigger: int | None = None):
     """Start both streams over Parquet files of feed records arriving in ``source_dir``."""
     def source():
-        reader = spark.readStream.schema(FEED_RECORDS).option("pathGlobFilter", file_glob)
+        reader = spark.readStream.schema(FEED_RECORDS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(source_dir)
@@ -83,19 +79,20 @@ def start_feed_arrival_stream(spark: SparkSession, source_dir: str, table_path:
     for name, frame in (("records", record_counts(source())), ("products", product_counts(source()))):
         writer = (frame.writeStream.outputMode("complete")
                   .option("checkpointLocation", os.path.join(checkpoint, name))
-                  .foreachBatch(_overwrite(os.path.join(table_path, name))))
+                  .foreachBatch(_overwrite(os.path.join(arrivals, name))))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         queries.append(writer.start())
     return queries
 
 
-def read_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, arrivals: str) -> DataFrame:
     """Current arrival table from the two result tables."""
-    records = spark.read.parquet(os.path.join(table_path, "records"))
-    try:
-        products = spark.read.parquet(os.path.join(table_path, "products"))
-    except Exception:
-        products = spark.createDataFrame([], "feed string, feed_category string, crawl_date date, products long")
+    group = "feed string, feed_category string, crawl_date date"
+    records, products = (
+        spark.read.schema(f"{group}, {counts}").parquet(path) if path_exists(spark, path := os.path.join(arrivals, name))
+        else spark.createDataFrame([], f"{group}, {counts}")
+        for name, counts in (("records", "records long, late_records long, last_ingested_at timestamp"),
+                             ("products", "products long")))
     return combine(records, products)
 
 
@@ -103,8 +100,8 @@ def feed_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the arrival streams over the stored feed records until caught up; return the table."""
     out_dir = out_dir or run_dir(spark, "feed_arrival_stream")
     table = os.path.join(out_dir, "arrivals")
-    for query in start_feed_arrival_stream(spark, data_dir, table, os.path.join(out_dir, "checkpoint"),
-                                           file_glob="feed_records.parquet"):
+    for query in start_feed_arrival_stream(spark, table_path(data_dir, "feed_records"), table,
+                                           os.path.join(out_dir, "checkpoint")):
         query.awaitTermination()
     return read_arrivals(spark, table)
 

@@ -1,83 +1,35 @@
 """Streaming per-product review totals, counting each review once across crawls.
 
-State is kept per (product_id, review_id): the crawl time, position and stars
-of the review's latest copy. When a micro-batch brings copies of a review, the
-stateful step emits the change of that review's contribution (first sighting:
-+1 review and its stars; a later copy: the new stars minus the old ones;
-an older copy: nothing but its crawl time). A streaming aggregation sums those
-changes per product in update mode, so each micro-batch writes only the
-products that changed, into a log partitioned by batch id; rewriting a batch
-after a restart replaces its own partition. The current totals are the latest
-log row of each product. State per key is one row, and no micro-batch re-reads
-earlier reviews.
+A streaming aggregation keeps the latest copy of each review of a product. Each
+micro-batch emits the reviews that changed. They are appended to a log, split
+into buckets by product, and the totals of the products concerned are computed
+anew from their buckets and written beside it. Both tables are partitioned by
+batch id, so a batch that runs again after a restart replaces its own output.
+The current totals are the latest row of each product. A review whose copies
+name two products counts for both.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfscope.functions.parsing import parse_review_stars
 from shelfscope.schemas import PRODUCT_REVIEWS
-from shelfscope.session import run_dir
+from shelfscope.session import path_exists, run_dir
+from shelfscope.sources.tables import table_path
 
-DELTA_SCHEMA = ("product_id string, d_reviews long, d_star_sum double, d_star_n long, d_pos long, d_neg long, "
-                "crawled_at timestamp")
-STATE_SCHEMA = "us long, neg_pos long, stars double"
+BUCKETS = 64
+ENTRY_SCHEMA = "product_id string, review_id string, stars double, last_crawled_at timestamp, batch_id long, bucket int"
+TOTAL_SCHEMA = ("product_id string, reviews long, sentiment_score double, positive_count long, negative_count long, "
+                "last_crawled_at timestamp")
 TOTAL_COLUMNS = ["product_id", "reviews", "sentiment_score", "positive_count", "negative_count", "last_crawled_at"]
 
 
-def _contribution(stars):
-    if stars is None or pd.isna(stars):
-        return 0.0, 0, 0, 0
-    return float(stars), 1, int(stars >= 4), int(stars <= 2)
-
-
-def _review_deltas(key, batches, state):
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames)
-    us, pos, stars = rows["us"].to_numpy(), rows["pos"].to_numpy(), rows["stars"].to_numpy()
-    best = max(range(len(us)), key=lambda i: (us[i], -pos[i]))
-    new_key = (int(us[best]), -int(pos[best]))
-    new = _contribution(stars[best])
-    delta = (0, 0.0, 0, 0, 0)
-    if not state.exists:
-        delta = (1,) + new
-        state.update((new_key[0], new_key[1], None if new[1] == 0 else new[0]))
-    else:
-        old_us, old_neg_pos, old_stars = state.get
-        if new_key > (old_us, old_neg_pos):
-            old = _contribution(old_stars)
-            delta = (0,) + tuple(a - b for a, b in zip(new, old))
-            state.update((new_key[0], new_key[1], None if new[1] == 0 else new[0]))
-    yield pd.DataFrame({"product_id": [key[0]], "d_reviews": [delta[0]], "d_star_sum": [float(delta[1])],
-                        "d_star_n": [delta[2]], "d_pos": [delta[3]], "d_neg": [delta[4]],
-                        "crawled_at": [rows["crawled_at"].max()]})
-
-
-def review_volume_totals(reviews: DataFrame) -> DataFrame:
-    """Streaming per-product totals from a stream of review rows (update mode)."""
-    prepared = (reviews.filter(F.col("product_id").isNotNull())
-                .select("product_id", "review_id", "pos", "crawled_at",
-                        F.unix_micros("crawled_at").alias("us"), parse_review_stars("review_rating").alias("stars")))
-    deltas = (prepared.groupBy("product_id", "review_id")
-              .applyInPandasWithState(_review_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    totals = deltas.groupBy("product_id").agg(
-        F.sum("d_reviews").alias("reviews"), F.sum("d_star_sum").alias("star_sum"),
-        F.sum("d_star_n").alias("star_n"), F.sum("d_pos").alias("positive_count"),
-        F.sum("d_neg").alias("negative_count"), F.max("crawled_at").alias("last_crawled_at"))
-    return totals.select("product_id", "reviews",
-                         F.when(F.col("star_n") > 0, F.col("star_sum") / F.col("star_n")).alias("sentiment_score"),
-                         "positive_count", "negative_count", "last_crawled_at")
-
-
 def review_entries(reviews: DataFrame) -> DataFrame:
-    """Batch form of the state: latest copy per (product_id, review_id), its stars and latest crawl."""
+    """Latest copy per (product_id, review_id), batch or streaming: its stars and the latest crawl."""
     latest = F.struct(F.col("crawled_at"), (-F.col("pos")).alias("np"))
     return (reviews.filter(F.col("product_id").isNotNull())
             .withColumn("stars", parse_review_stars("review_rating"))
@@ -86,7 +38,7 @@ def review_entries(reviews: DataFrame) -> DataFrame:
 
 
 def product_totals(entries: DataFrame) -> DataFrame:
-    """Batch form of the totals, from review_entries."""
+    """Totals per product, from review_entries."""
     s = F.col("stars")
     return (entries.groupBy("product_id")
             .agg(F.count("*").alias("reviews"), F.avg(s).alias("sentiment_score"),
@@ -94,26 +46,42 @@ def product_totals(entries: DataFrame) -> DataFrame:
                  F.max("last_crawled_at").alias("last_crawled_at")))
 
 
-def read_review_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current totals: the latest logged row of each product."""
-    log = spark.read.parquet(table_path)
+def read_review_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """Current totals: the latest written row of each product."""
+    path = os.path.join(totals_dir, "totals")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TOTAL_SCHEMA)
+    log = spark.read.schema(TOTAL_SCHEMA + ", batch_id long").parquet(path)
     return (log.groupBy("product_id")
             .agg(F.max_by(F.struct(*TOTAL_COLUMNS[1:]), "batch_id").alias("t"))
             .select("product_id", "t.*"))
 
 
-def start_review_volume_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                               file_glob: str = "*.parquet", available_now: bool = True,
-                               max_files_per_trigger: int | None = None):
-    reader = spark.readStream.schema(PRODUCT_REVIEWS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = review_volume_totals(reader.parquet(source_dir))
+def _write_changes(totals_dir: str):
+    entries = os.path.join(totals_dir, "reviews")
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS)).cast("int")).write.mode(
+            "overwrite").partitionBy("bucket").parquet(os.path.join(entries, f"batch_id={batch_id}"))
+        log = spark.read.schema(ENTRY_SCHEMA).parquet(entries).filter(F.col("batch_id") <= batch_id)
+        touched = log.filter(F.col("batch_id") == batch_id).select("bucket", "product_id").distinct()
+        latest = log.join(touched, ["bucket", "product_id"], "left_semi").groupBy("product_id", "review_id").agg(
+            F.max_by(F.struct("stars", "last_crawled_at"), "batch_id").alias("r")).select("product_id", "r.*")
+        product_totals(latest).write.mode("overwrite").parquet(
+            os.path.join(totals_dir, "totals", f"batch_id={batch_id}"))
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return write_batch
+
+
+def start_review_volume_stream(spark: SparkSession, source_dir: str, totals_dir: str, checkpoint: str,
+                               available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the stream over Parquet files of reviews in ``source_dir``."""
+    reader = spark.readStream.schema(PRODUCT_REVIEWS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (review_entries(reader.parquet(source_dir)).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(_write_changes(totals_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -121,11 +89,10 @@ def start_review_volume_stream(spark: SparkSession, source_dir: str, table_path:
 def review_volume_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the review stream over the stored review pages until caught up; return the totals."""
     out_dir = out_dir or run_dir(spark, "review_volume_stream")
-    table = os.path.join(out_dir, "review_totals")
-    query = start_review_volume_stream(spark, data_dir, table, os.path.join(out_dir, "checkpoint"),
-                                       file_glob="product_reviews.parquet")
-    query.awaitTermination()
-    return read_review_totals(spark, table)
+    totals = os.path.join(out_dir, "review_totals")
+    start_review_volume_stream(spark, table_path(data_dir, "product_reviews"), totals,
+                               os.path.join(out_dir, "checkpoint")).awaitTermination()
+    return read_review_totals(spark, totals)
 
 
 # Final table of the stream, stated over the whole input at once.

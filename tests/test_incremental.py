@@ -98,3 +98,27 @@ def test_review_stream_counts_each_review_once(spark, small_dir):
     assert rows(got, cols) == rows(expected, cols)
     n_ids = reviews.filter(F.col("product_id").isNotNull()).select("review_id").distinct().count()
     assert got.agg(F.sum("reviews")).first()[0] == n_ids
+
+
+def test_upsert_adds_late_rows_of_a_merged_day_once(spark, small_dir):
+    raw = read_table(spark, small_dir, "feed_records")
+    table = upsert.ListingStateTable(spark, os.path.join(scratch(spark, "late-"), "t"))
+    early = F.col("record_id") % 2 == 0
+    assert table.apply(raw.filter(early)) and table.apply(raw.filter(~early)) and not table.apply(raw)
+    whole = upsert.state_view(upsert.merge_state(None, upsert.batch_observations(raw)))
+    assert rows(table.table(), upsert.STATE_COLUMNS) == rows(whole, upsert.STATE_COLUMNS)
+
+
+def test_streams_read_folders_in_any_file_order(spark, small_dir, tmp_path):
+    """Tables stored as folders, the last ingested rows in the first file: nothing is lost."""
+    raw = read_table(spark, small_dir, "feed_records")
+    reviews = read_table(spark, small_dir, "product_reviews")
+    for table, time in ((raw, "ingested_at"), (reviews, "crawled_at")):
+        name = "feed_records" if table is raw else "product_reviews"
+        for part in reversed(_split_by_ingest_day(spark, table, None, time)):
+            part.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    got = feed_arrival.feed_arrival_stream(spark, str(tmp_path))
+    assert rows(got, got.columns) == rows(feed_arrival.arrival_counts(raw), got.columns)
+    got = review_volume.review_volume_stream(spark, str(tmp_path))
+    expected = review_volume.product_totals(review_volume.review_entries(reviews))
+    assert rows(got, got.columns) == rows(expected, got.columns)
