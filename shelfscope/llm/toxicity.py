@@ -87,7 +87,8 @@ def train(texts: list[bytes], toxic: list[bool]) -> ToxicityModel | None:
     common = frozenset(word for word, n in times.items() if n > 1)
     texts_with = Counter(word for text in bad for word in set(text.split()) if word not in times)
     telling = [b" " + word + b" " for text in bad for word in text.split() if texts_with[word] > 2]
-    header, content = _dictionary([w for text in good for w in _windows(text, common)], ORDINARY_BYTES, 64)
+    rare, every = ([w for text in good for w in _windows(text, left_out)] for left_out in (common, frozenset()))
+    header, content = _dictionary(rare if sum(map(len, rare)) > ORDINARY_BYTES else every, ORDINARY_BYTES, 64)
     _, more = _dictionary(telling, TOXIC_BYTES, 32)
     if not header or not more:
         return None
@@ -108,19 +109,21 @@ def _totals(evidence: np.ndarray, saved: np.ndarray, counts: np.ndarray) -> np.n
 
 
 def _dictionary(samples: list[bytes], size: int, segment: int) -> tuple[bytes, bytes]:
-    """Header and content of a dictionary trained on the samples; empty if they are too few."""
+    """Header and content of a dictionary trained on the samples; no header if they are too few to train on.
+
+    If all different samples fit into the content there is nothing to choose:
+    it holds them all, the frequent ones last and so nearest.
+    """
     import zstandard as zstd
 
     times = Counter(samples)
-    if sum(map(len, times)) <= size:        # nothing to choose: all samples fit, the frequent ones last and so nearest
-        return b"", b"".join(sample for sample, _ in reversed(times.most_common()))
-    size = min(size, sum(map(len, samples)) // 2)
+    everything = b"".join(sample for sample, _ in reversed(times.most_common()))
     try:
-        data = zstd.train_dictionary(size, samples, k=segment, d=6).as_bytes()
+        data = zstd.train_dictionary(min(size, sum(map(len, samples)) // 2), samples, k=segment, d=6).as_bytes()
     except (zstd.ZstdError, ValueError):
-        return b"", b"".join(samples)[:size]
+        return b"", everything[-size:]
     start = data.index(HEADER_END) + len(HEADER_END)
-    return data[:start], data[start:]
+    return data[:start], everything if len(everything) <= size else data[start:]
 
 
 def _threshold(bad: np.ndarray, good: np.ndarray) -> float:
