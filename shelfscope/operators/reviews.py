@@ -168,7 +168,8 @@ def review_polarity_model(latest: DataFrame, test_digits: str = "012345", num_fe
 
     Held-out reviews are those whose id ends in one of ``test_digits``. Text
     is lower-cased and split on white space, so case and padding do not change
-    the score. Returns (scores DataFrame, fitted PipelineModel).
+    the score. Returns (scores DataFrame, fitted PipelineModel); without
+    training reviews of both kinds there is no model and no score.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -184,6 +185,8 @@ def review_polarity_model(latest: DataFrame, test_digits: str = "012345", num_fe
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
+    if train.select("label").distinct().count() < 2:
+        return test.limit(0).select("review_id", F.col("label").cast("int"), F.lit(0.5).alias("p_positive")), None
     model = pipeline.fit(train)
     scored = model.transform(test).select(
         "review_id", F.col("label").cast("int").alias("label"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.functions.labels import currency_label, percent_label, short_count_label
+from shelfscope.operators.stats import with_overall
 
 
 def executive_kpis(catalog: DataFrame, segment_count: int | None, price_rating_r) -> DataFrame:
@@ -67,30 +68,26 @@ def approx_price_quantiles(catalog: DataFrame, accuracy: int = 10000) -> DataFra
     g = (catalog.groupingSets([[], ["category"]], "category")
          .agg(F.grouping_id().alias("gid"), F.count("price").alias("n"),
               F.percentile_approx("price", QUANTILES, accuracy).alias("q")))
+    g = with_overall(g, 1, ["n"])
     names = ["p25", "p50", "p75", "p95", "p99"]
     return g.select(F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.col("category")).alias("group"), "n",
                     *[F.col("q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def approx_distinct_products(catalog: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct products per (source, category) with 'all' roll-ups, by HyperLogLog.
+def approx_distinct_products(catalog: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct products per (source, category) with 'all' roll-ups, by theta sketches.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly, so
-    small groups are exact and large ones stay within the sketch's error.
+    A sketch is exact up to 2^``lg_entries`` products and then off by about one
+    part in the root of that number. The roll-ups merge the groups' sketches.
     """
     ds, cat = F.col("data_source"), F.col("category")
-    expanded = catalog.select("clean_product_id", F.explode(F.array(
-        F.struct(ds.alias("d"), cat.alias("c")), F.struct(F.lit("all").alias("d"), cat.alias("c")),
-        F.struct(ds.alias("d"), F.lit("all").alias("c")), F.struct(F.lit("all").alias("d"), F.lit("all").alias("c")),
-    )).alias("g")).select(F.col("g.d").alias("data_source"), F.col("g.c").alias("category"), "clean_product_id")
-    approx = (expanded.groupBy("data_source", "category")
-              .agg(F.count("*").alias("rows"), F.approx_count_distinct("clean_product_id", rsd).alias("est")))
-    small = approx.filter(F.col("est") < exact_below).select("data_source", "category")
-    exact = (expanded.join(small, ["data_source", "category"], "left_semi")
-             .groupBy("data_source", "category").agg(F.count_distinct("clean_product_id").alias("exact")))
-    return (approx.join(exact, ["data_source", "category"], "left")
-            .select("data_source", "category", "rows",
-                    F.coalesce("exact", "est").cast("long").alias("distinct_estimate")))
+    groups = catalog.groupBy(ds, cat).agg(F.count("*").alias("n"),
+                                          F.theta_sketch_agg("clean_product_id", lg_entries).alias("sketch"))
+    every = F.lit("all")
+    rolled = groups.select("n", "sketch", F.explode(F.array(*[
+        F.struct(d.alias("data_source"), c.alias("category")) for d in (ds, every) for c in (cat, every)])).alias("g"))
+    return rolled.groupBy("g").agg(F.sum("n").alias("rows"), F.theta_union_agg("sketch", lg_entries).alias("sketch")).select(
+        "g.data_source", "g.category", "rows", F.theta_sketch_estimate("sketch").cast("long").alias("distinct_estimate"))
 
 
 # ---------------------------------------------------------------- labels

@@ -112,6 +112,15 @@ FROM catalog GROUP BY ALL""")
 
 # ---------------------------------------------------------------- grouped statistics
 
+def with_overall(groups: DataFrame, overall: int, counts: list[str]) -> DataFrame:
+    """Grouping-set rows with the overall one (grouping id ``overall``) present even without input rows.
+
+    In an added row ``counts`` are 0 and everything else is null.
+    """
+    row = groups.sparkSession.range(1).select(F.lit(overall).cast("long").alias("gid"))
+    return groups.join(row, "gid", "full").fillna(0, counts)
+
+
 def measure_stats(catalog: DataFrame, col: str, with_total: bool = False, approx: bool = False) -> DataFrame:
     """n, mean, median, min, max and sample std of ``col``: overall, by category, by source.
 
@@ -126,6 +135,7 @@ def measure_stats(catalog: DataFrame, col: str, with_total: bool = False, approx
     if with_total:
         aggs.append(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
     g = catalog.groupingSets([[], ["category"], ["data_source"]], "category", "data_source").agg(*aggs)
+    g = with_overall(g, 3, ["n", "total"] if with_total else ["n"])
     level = (F.when(F.col("gid") == 3, F.lit("overall"))
              .when(F.col("gid") == 1, F.lit("category")).otherwise(F.lit("data_source")))
     group = (F.when(F.col("gid") == 3, F.lit("all"))
@@ -395,6 +405,7 @@ def prime_share(catalog: DataFrame) -> DataFrame:
     g = (catalog.groupingSets([[], ["category"]], "category")
          .agg(F.grouping_id().alias("gid"), F.count_if(F.col("is_prime")).alias("prime_count"),
               F.count_if(~F.col("is_prime")).alias("non_prime_count"), F.count("*").alias("rows")))
+    g = with_overall(g, 1, ["prime_count", "non_prime_count"])
     return g.select(F.when(F.col("gid") == 1, "overall").otherwise("category").alias("level"),
                     F.when(F.col("gid") == 1, F.lit("all")).otherwise(F.col("category")).alias("group"),
                     "prime_count", "non_prime_count", (F.col("prime_count") / F.col("rows")).alias("prime_fraction"))

@@ -55,7 +55,7 @@ def load_feed_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     # Range-partition so each task writes few (feed, day) folders; record_id lets a hot day span tasks.
     (valid.repartitionByRange("feed", "crawl_date", "record_id")
      .write.mode("overwrite").partitionBy("feed", "crawl_date").parquet(records_path))
-    stored = spark.read.parquet(records_path)
+    stored = spark.read.schema(valid.schema).parquet(records_path)
     n = stored.count()
     return stored.select("record_id", "feed", "feed_category", "category_pos", "pos", "crawled_at",
                          "ingested_at", "n_fields", "has_product_id", "product_id", "product_name",
@@ -70,7 +70,7 @@ def clean_listing_catalog(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "clean_listing_catalog")
     full = cat.clean_catalog_full(feed_records(spark, data_dir), as_of)
     stored_path = write_catalog(full, out_dir)
-    stored = spark.read.parquet(stored_path)
+    stored = spark.read.schema(full.schema).parquet(stored_path)
     catalog_summary(stored).write.mode("overwrite").json(os.path.join(out_dir, "catalog_summary"))
     return stored.select(*cat.CATALOG_COLUMNS)
 

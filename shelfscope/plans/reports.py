@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import utc_date
@@ -28,8 +28,9 @@ def _raw(spark, data_dir):
 
 def _stored_catalog(spark, data_dir, out_dir) -> DataFrame:
     path = os.path.join(out_dir, "catalog")
-    cat.clean_catalog_full(_raw(spark, data_dir)).write.mode("overwrite").partitionBy("data_source").parquet(path)
-    return spark.read.parquet(path)
+    catalog = cat.clean_catalog_full(_raw(spark, data_dir))
+    catalog.write.mode("overwrite").partitionBy("data_source").parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
 
 
 def _write_sets(spark, sets: dict, out_dir: str, parallel: int = 4) -> DataFrame:
@@ -37,8 +38,9 @@ def _write_sets(spark, sets: dict, out_dir: str, parallel: int = 4) -> DataFrame
     def write(item):
         name, df = item
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").json(path)
-        return name, spark.read.json(path).count(), path
+        counted = Observation()
+        df.observe(counted, F.count("*").alias("rows")).write.mode("overwrite").json(path)
+        return name, counted.get["rows"], path
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         index = list(pool.map(write, sets.items()))
@@ -130,11 +132,7 @@ def summary_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     _write_sets(spark, wanted, out_dir)
     parts = []
     for section, name in SUMMARY_SECTIONS.items():
-        path = os.path.join(out_dir, name)
-        try:
-            stored = spark.read.json(path)
-        except Exception:
-            continue
+        stored = spark.read.schema(wanted[name].schema).json(os.path.join(out_dir, name))
         parts.append(_long_form(stored, section))
     long = parts[0]
     for p in parts[1:]:
@@ -193,10 +191,11 @@ def daily_catalog_snapshots(spark: SparkSession, data_dir: str, out_dir: str | N
     if days is not None:
         raw = raw.filter(utc_date("crawled_at").isin(*days))
     path = os.path.join(out_dir, "snapshots")
-    (daily_snapshots(raw).repartitionByRange("crawl_date", "data_source", "category", "clean_product_id")
+    snapshots = daily_snapshots(raw)
+    (snapshots.repartitionByRange("crawl_date", "data_source", "category", "clean_product_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_date").parquet(path))
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(snapshots.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
 def _snapshot_sql() -> str:

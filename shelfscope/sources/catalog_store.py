@@ -7,13 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.session import path_exists
+
 
 def write_catalog(catalog: DataFrame, out_dir: str) -> str:
     """Write the catalog as Parquet partitioned by data_source, one CSV folder per
     source and one combined CSV folder. Returns the Parquet path."""
     parquet_path = os.path.join(out_dir, "catalog.parquet")
     catalog.write.mode("overwrite").partitionBy("data_source").parquet(parquet_path)
-    stored = catalog.sparkSession.read.parquet(parquet_path)
+    stored = catalog.sparkSession.read.schema(catalog.schema).parquet(parquet_path)
     by_source = (stored.write.mode("overwrite").partitionBy("data_source")
                  .option("header", True).option("escape", '"'))
     combined = stored.write.mode("overwrite").option("header", True).option("escape", '"')
@@ -28,13 +30,10 @@ def write_catalog(catalog: DataFrame, out_dir: str) -> str:
 def read_catalog(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a catalog written by write_catalog: Parquet, else the combined CSV."""
     parquet_path = os.path.join(path, "catalog.parquet")
-    try:
-        return spark.read.parquet(parquet_path)
-    except Exception:
-        if schema is None:
-            raise
-        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                .option("escape", '"').csv(os.path.join(path, "catalog_csv")))
+    if schema is None or path_exists(spark, parquet_path):
+        return (spark.read.schema(schema) if schema else spark.read).parquet(parquet_path)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("escape", '"').csv(os.path.join(path, "catalog_csv")))
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
@@ -43,8 +42,5 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    out = reader.load(path)
+    out = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
     return out.select(*df.columns)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfscope.operators.catalog import ORDER_FIELDS
-from shelfscope.schemas import FEED_EXTRA_FIELDS, RAW_TEXT_FIELDS
+from shelfscope.schemas import FEED_EXTRA_FIELDS, FEED_RECORDS, RAW_TEXT_FIELDS
 
 RECORD_FIELDS = RAW_TEXT_FIELDS + ["is_prime"] + FEED_EXTRA_FIELDS
 # Timestamps in documents keep microseconds and their offset, so they read back exactly.
@@ -65,6 +66,8 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     contributes no rows.
     """
     docs = spark.read.option("wholetext", True).text(path)
+    if "feed" not in docs.columns:      # nothing was written
+        docs = docs.withColumn("feed", F.lit(None).cast("string"))
     cats = docs.select("feed", F.posexplode(F.from_json("value", "map<string,string>")).alias("category_pos", "category", "records"))
     recs = cats.select("feed", "category", "category_pos",
                        F.posexplode(F.from_json("records", "array<string>")).alias("pos", "rec"))
@@ -128,11 +131,17 @@ SELECT feed, feed_category, field, records,
 FROM long"""
 
 
-def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_lines(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
     """Read feed records stored as JSON Lines (one record per line) with the feed schema.
 
     The line format suits large feeds: files split across tasks, unlike one
-    category-keyed document per feed. Lines that are not valid records are dropped.
+    category-keyed document per feed. Lines that are not valid records are
+    written to ``quarantine`` with their text and a reason.
     """
-    from shelfscope.schemas import FEED_RECORDS
-    return spark.read.schema(FEED_RECORDS).option("mode", "DROPMALFORMED").json(path)
+    schema = T.StructType([*FEED_RECORDS.fields, T.StructField("line", T.StringType())])
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select("value", F.from_json("value", schema, {"columnNameOfCorruptRecord": "line"}).alias("r"))
+    bad = F.col("r.line").isNotNull() | F.col("r").isNull()
+    parsed.filter(bad).select(F.col("value").alias("line"), F.lit("not a feed record").alias("reason")).write.mode(
+        "overwrite").parquet(quarantine)
+    return parsed.filter(~bad).select("r.*").drop("line")

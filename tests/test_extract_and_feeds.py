@@ -210,12 +210,13 @@ def test_collection_run_lists_its_datasets(spark, small_dir):
     assert index["search_results"].rows == collection.extract_search_results(spark, small_dir).count()
 
 
-def test_feed_lines_round_trip_drops_bad_lines(spark, small_dir):
+def test_feed_lines_round_trip_sets_bad_lines_aside(spark, small_dir):
     raw = read_table(spark, small_dir, "feed_records")
     out = tempfile.mkdtemp(prefix="lines-", dir=spark.conf.get("spark.checkpoint.dir"))
     raw.write.mode("overwrite").json(os.path.join(out, "good"))
     with open(os.path.join(out, "good", "part-bad.json"), "w") as fh:
         fh.write('{"record_id": "not a number", "feed": \n')        # made-up corrupt line
-    back = feeds.read_feed_lines(spark, os.path.join(out, "good"))
+    back = feeds.read_feed_lines(spark, os.path.join(out, "good"), os.path.join(out, "bad"))
+    assert spark.read.parquet(os.path.join(out, "bad")).count() == 1
     assert back.count() == raw.count()
     assert sorted(r["record_id"] for r in back.collect()) == sorted(r["record_id"] for r in raw.collect())
