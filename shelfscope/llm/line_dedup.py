@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.text_blocks import quoted
+from shelfscope.session import checkpoint_root
+
+#: Up to so many boilerplate lines, of 8 bytes each, are sent to every task.
+BROADCAST_LINES = 1_000_000
+SITE_PARTS = 64
 
 
 def boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.1,
@@ -44,11 +49,18 @@ def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str =
     Rows and other columns stay as they are; a column ``lines_dropped`` of the
     input is replaced. A text of boilerplate alone becomes empty; null stays null.
     """
-    found = boilerplate_lines(pages, host_col, text_col, max_share, min_pages)
+    checkpoint_root(pages.sparkSession)
+    found = boilerplate_lines(pages, host_col, text_col, max_share, min_pages).withColumnRenamed("host", "site")
+    found = found.checkpoint()
+    small = (found.agg(F.sum(F.size("lines"))).first()[0] or 0) <= BROADCAST_LINES
+    # A large site is spread over tasks: its lines are copied to each of its parts.
+    found = F.broadcast(found.withColumn("part", F.lit(0))) if small else found.withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(SITE_PARTS - 1))))
     columns = [c for c in pages.columns if c != "lines_dropped"]
     page = pages.select(F.struct(*map(quoted, columns)).alias("page"), quoted(host_col).alias("host"),
-                        F.split(quoted(text_col), "\n").alias("all"))
-    page = page.join(found.withColumnRenamed("host", "site"), F.col("host").eqNullSafe(F.col("site")), "left")
+                        F.split(quoted(text_col), "\n").alias("all"),
+                        (F.lit(0) if small else F.pmod(F.hash(quoted(text_col)), F.lit(SITE_PARTS))).alias("own_part"))
+    page = page.join(found, F.col("host").eqNullSafe(F.col("site")) & (F.col("own_part") == F.col("part")), "left")
     own = F.filter("all", lambda line: (_trimmed(line) == "")
                    | ~F.array_contains("lines", F.xxhash64(_trimmed(line))))
     page = page.select("page", "all", F.when(F.col("lines").isNull(), F.col("all")).otherwise(own).alias("own"))

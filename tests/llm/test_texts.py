@@ -151,7 +151,9 @@ def test_pieces_of_odd_texts(spark):
     assert len(rows) == len(ODD_TEXTS) and all(r.back == (r.text or "") for r in rows)
 
 
-def test_boilerplate_goes_by_site(spark):
+@pytest.mark.parametrize("broadcast_lines", [0, line_dedup.BROADCAST_LINES])
+def test_boilerplate_goes_by_site(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
     rows = [(f"Menu \nstory {i}\n\nMenu\nfoot{i % 2}", "a" if i < 8 else None) for i in range(16)]
     rows += [("Menu\nalone", "small"), (None, "a"), ("", "a"), ("Menu", "a")]
     pages = spark.createDataFrame([(i, t, s, 1) for i, (t, s) in enumerate(rows)], "doc_id int, text string, source string, lines int")
