@@ -14,6 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` for a stream, which takes a single file only by a pattern such as this."""
+    return os.path.join(data_dir, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its explicit schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))

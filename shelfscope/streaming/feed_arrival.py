@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.parsing import hours_between, non_empty, utc_date
 from shelfscope.schemas import FEED_RECORDS
 from shelfscope.session import path_exists, run_dir
-from shelfscope.sources.tables import table_path
+from shelfscope.sources.tables import stream_path
 
 GROUP = ["feed", "feed_category", "crawl_date"]
 
@@ -100,7 +100,7 @@ def feed_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the arrival streams over the stored feed records until caught up; return the table."""
     out_dir = out_dir or run_dir(spark, "feed_arrival_stream")
     table = os.path.join(out_dir, "arrivals")
-    for query in start_feed_arrival_stream(spark, table_path(data_dir, "feed_records"), table,
+    for query in start_feed_arrival_stream(spark, stream_path(data_dir, "feed_records"), table,
                                            os.path.join(out_dir, "checkpoint")):
         query.awaitTermination()
     return read_arrivals(spark, table)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.parsing import parse_review_stars
 from shelfscope.schemas import PRODUCT_REVIEWS
 from shelfscope.session import path_exists, run_dir
-from shelfscope.sources.tables import table_path
+from shelfscope.sources.tables import stream_path
 
 BUCKETS = 64
 ENTRY_SCHEMA = "product_id string, review_id string, stars double, last_crawled_at timestamp, batch_id long, bucket int"
@@ -90,7 +90,7 @@ def review_volume_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the review stream over the stored review pages until caught up; return the totals."""
     out_dir = out_dir or run_dir(spark, "review_volume_stream")
     totals = os.path.join(out_dir, "review_totals")
-    start_review_volume_stream(spark, table_path(data_dir, "product_reviews"), totals,
+    start_review_volume_stream(spark, stream_path(data_dir, "product_reviews"), totals,
                                os.path.join(out_dir, "checkpoint")).awaitTermination()
     return read_review_totals(spark, totals)
 

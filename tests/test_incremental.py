@@ -109,6 +109,12 @@ def test_upsert_adds_late_rows_of_a_merged_day_once(spark, small_dir):
     assert rows(table.table(), upsert.STATE_COLUMNS) == rows(whole, upsert.STATE_COLUMNS)
 
 
+def test_streams_read_tables_of_one_file(spark, small_dir):
+    got = feed_arrival.feed_arrival_stream(spark, small_dir)
+    assert rows(got, got.columns) == rows(feed_arrival.arrival_counts(read_table(spark, small_dir, "feed_records")), got.columns)
+    assert review_volume.review_volume_stream(spark, small_dir).count() > 0
+
+
 def test_streams_read_folders_in_any_file_order(spark, small_dir, tmp_path):
     """Tables stored as folders, the last ingested rows in the first file: nothing is lost."""
     raw = read_table(spark, small_dir, "feed_records")
