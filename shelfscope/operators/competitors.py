@@ -125,17 +125,17 @@ FROM agg WHERE n > 0"""
 
 
 def price_history_daily(raw: DataFrame, as_of=None, days: int = 30) -> DataFrame:
-    """Daily price per product over the last ``days`` days: the last price seen each day."""
-    recs = with_listing_keys(raw).filter(F.col("reject_reason").isNull())
+    """Daily price per product over the last ``days`` days: the last price seen each day, newest first."""
     stamp = raw.agg(F.max("crawled_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
-    end = utc_date(stamp)
-    priced = (recs.withColumn("p", parse_price_strict("discounted_price")).filter(F.col("p").isNotNull())
-              .withColumn("date", utc_date("crawled_at"))
-              .filter((F.col("date") <= end) & (F.col("date") >= F.date_sub(end, days - 1))))
+    last_day = F.unix_date(utc_date(stamp))
+    start, end = (F.timestamp_seconds((last_day + shift) * 86400) for shift in (1 - days, 1))
+    recent = with_listing_keys(raw.filter((F.col("crawled_at") >= start) & (F.col("crawled_at") < end)))
+    priced = (recent.filter(F.col("reject_reason").isNull()).withColumn("p", parse_price_strict("discounted_price"))
+              .filter(F.col("p").isNotNull()))
     order = F.struct(*[F.col(c) for c in ORDER_FIELDS])
-    return (priced.groupBy("clean_product_id", "date").agg(F.max_by("p", order).alias("p"))
+    return (priced.groupBy("clean_product_id", utc_date("crawled_at").alias("date")).agg(F.max_by("p", order).alias("p"))
             .select("clean_product_id", "date", round_half_even(F.col("p")).alias("price"))
-            .orderBy("clean_product_id", F.col("date").desc()))
+            .repartition("clean_product_id").sortWithinPartitions("clean_product_id", F.col("date").desc()))
 
 
 # Valid, keyed raw records (the catalog filters without the keep rule).
@@ -202,13 +202,15 @@ SELECT * FROM (
 WHERE rank <= 3"""
 
 
-def latest_details(details: DataFrame) -> DataFrame:
-    """Product pages keyed by product id (or the id in the URL), latest crawl per product."""
-    keyed = details.withColumn("key", F.coalesce(F.col("product_id"), product_id_from_url(F.col("product_url"))))
-    cols = [c for c in details.columns]
-    return (keyed.filter(F.col("key").isNotNull()).groupBy("key")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("crawled_at", "detail_id")).alias("d"))
-            .select("key", "d.*"))
+DETAIL_FIELDS = ["product_name", "brand", "availability", "description", "variations", "crawled_at"]
+
+
+def latest_details(details: DataFrame, products: DataFrame) -> DataFrame:
+    """Latest crawl of the product pages of ``products`` (column ``pid``), by product id or the id in the URL."""
+    keyed = details.select(F.coalesce("product_id", product_id_from_url(F.col("product_url"))).alias("pid"), "detail_id",
+                           *DETAIL_FIELDS)
+    return (keyed.join(products, "pid", "left_semi").groupBy("pid")
+            .agg(F.max_by(F.struct(*DETAIL_FIELDS), F.struct("crawled_at", "detail_id")).alias("d")).select("pid", "d.*"))
 
 
 def listing_details_join(raw: DataFrame, details: DataFrame, n: int = 5) -> DataFrame:
@@ -218,10 +220,8 @@ def listing_details_join(raw: DataFrame, details: DataFrame, n: int = 5) -> Data
     firsts = recs.groupBy("feed_category", "pid").agg(F.min(F.struct(*[F.col(c) for c in ORDER_FIELDS])).alias("o"))
     w = Window.partitionBy("feed_category").orderBy("o")
     ranked = firsts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-    d = latest_details(details)
-    return (ranked.join(d, ranked["pid"] == d["key"])
-            .select("feed_category", "rank", F.col("pid").alias("product_id"), d["product_name"], d["brand"],
-                    d["availability"], d["description"], d["variations"], d["crawled_at"]))
+    return ranked.join(latest_details(details, ranked), "pid").select(
+        "feed_category", "rank", F.col("pid").alias("product_id"), *DETAIL_FIELDS)
 
 
 LISTING_DETAILS_JOIN_SQL = """

@@ -81,13 +81,15 @@ WHERE rank <= 10"""
 
 def source_comparison(catalog: DataFrame) -> DataFrame:
     """Per data source: price, rating and review statistics and distinct products."""
+    products = catalog.select("data_source", "clean_product_id").distinct().groupBy("data_source").agg(
+        F.count("*").alias("unique_products"))
     return (catalog.groupBy("data_source")
             .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"),
                  F.median("price").alias("price_median"), F.stddev_samp("price").alias("price_std"),
                  F.avg("rating_value").alias("rating_mean"), F.count("rating_value").alias("rating_count"),
                  F.avg("review_count_value").alias("review_mean"),
-                 F.coalesce(F.sum("review_count_value"), F.lit(0)).alias("review_sum"),
-                 F.count_distinct("clean_product_id").alias("unique_products")))
+                 F.coalesce(F.sum("review_count_value"), F.lit(0)).alias("review_sum"))
+            .join(products, "data_source"))
 
 
 SOURCE_COMPARISON_SQL = with_catalog("""

@@ -34,12 +34,15 @@ def _latest_order():
 
 def batch_observations(raw: DataFrame) -> DataFrame:
     """Per listing key of a batch: its latest observation, crawl span and distinct records."""
-    valid = cat.typed_listing_columns(cat.valid_listings(raw))
-    per_record = valid.dropDuplicates(["record_id"])
-    obs = F.struct("crawled_at", "pos", "record_id", "price", "rating_value", "review_count_value", "is_prime")
-    return (per_record.groupBy(*STATE_KEY)
-            .agg(F.max_by(obs, _latest_order()).alias("latest"), F.min("crawled_at").alias("first_seen_at"),
-                 F.max("crawled_at").alias("last_seen_at"), F.count("*").alias("observations")))
+    per_record = cat.valid_listings(raw).dropDuplicates(["record_id"])
+    seen = F.struct("crawled_at", "pos", "record_id", "discounted_price", "rating", "review_count", "is_prime")
+    latest = (per_record.groupBy(*STATE_KEY)
+              .agg(F.max_by(seen, _latest_order()).alias("seen"), F.min("crawled_at").alias("first_seen_at"),
+                   F.max("crawled_at").alias("last_seen_at"), F.count("*").alias("observations")))
+    parsed = cat.typed_listing_columns(latest.select("*", "seen.*"))        # texts of the latest records alone
+    return parsed.select(*STATE_KEY, F.struct("crawled_at", "pos", "record_id", "price", "rating_value",
+                                              "review_count_value", "is_prime").alias("latest"),
+                         "first_seen_at", "last_seen_at", "observations")
 
 
 def merge_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
