@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.text_blocks import quoted
-
 #: Headers that a "not modified" answer updates, by the HTTP caching rules.
 PERMITTED = ["cache-control", "content-location", "date", "etag", "expires", "vary"]
 #: Captures of a URL are matched within slices of this length first.
