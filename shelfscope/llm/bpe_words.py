@@ -7,7 +7,7 @@ import base64
 import numpy as np
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 
 class WordEncoder:

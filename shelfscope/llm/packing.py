@@ -1,7 +1,7 @@
 """Packing of documents into fixed-length training sequences with related neighbours.
 
 Documents that share rare words are put into the same sequence. Each task packs
-the documents it reads in shards of about two million tokens: it builds an inverted
+the documents it reads in shards of about a million tokens: it builds an inverted
 index of the shard with BM25 weights, takes a document as seed, and fills the
 seed's sequence with its best unused neighbours. The last neighbour is cut
 where the sequence is full, and its rest is the next seed, so only the last
@@ -23,7 +23,7 @@ from shelfscope.llm.text_blocks import quoted, ranges, read_vocabulary, text_blo
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 #: A seed searches by its rarest terms; common ones cost much and tell little.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75

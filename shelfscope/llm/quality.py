@@ -25,7 +25,7 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 VOCABULARY = "piece_bpe_32k.model"
 #: Words remembered per task before the memory of them is started anew.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
