@@ -1,31 +1,39 @@
 """Packing of documents into fixed-length training sequences with related neighbours.
 
-Documents that share rare words are put into the same sequence. Each task packs
-the documents it reads in shards of about a million tokens: it builds an inverted
-index of the shard with BM25 weights, takes a document as seed, and fills the
-seed's sequence with its best unused neighbours. The last neighbour is cut
-where the sequence is full, and its rest is the next seed, so only the last
-sequence of a shard needs padding.
+Documents that share rare words are put into the same sequence. All documents
+are first sorted by their weightiest terms, over the whole table, so related ones
+come to lie in the same shard of about a million tokens. Each shard gets an
+inverted index with BM25 weights. A document is taken as seed, and its sequence
+is filled with its best unused neighbours. The last neighbour is cut where the
+sequence is full, and its rest is the next seed, so only the last sequence of a
+shard needs padding.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.llm.bpe_words import WordEncoder
 from shelfscope.llm.text_blocks import quoted, ranges, read_vocabulary, text_blocks
+from shelfscope.session import run_dir
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
 SHARD_TOKENS = 1_000_000
 #: A seed searches by its rarest terms; common ones cost much and tell little.
 QUERY_TERMS = 24
+#: Shards that one task packs, one after the other.
+TASK_SHARDS = 4
+#: Documents are sorted by so many terms; those after the first divide a frequent one.
+SORT_TERMS = 3
 K1, B = 1.2, 0.75
 
 
@@ -39,17 +47,27 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``sequence_id``; and ``offset``, the piece's place in the sequence. Each
     token lies in exactly one piece. Null texts count as empty and have the end
     mark alone. Rows with equal or null ids are packed like any others.
+
+    The encoded documents are written to a new folder of the checkpoint folder.
+    Spark samples the bounds of the shards, so write the result before it is
+    used twice.
     """
     ranks = read_vocabulary(vocabulary_dir, VOCABULARY)
-    rows = docs.select(quoted(id_col), quoted(text_col))
-    schema = T.StructType([rows.schema[0], *[T.StructField(name, T.LongType()) for name in ("start", "length")],
+    size = max(int(line.split()[1]) for line in ranks.splitlines()) + 1
+    width = "<u2" if size <= 1 << 16 else "<u4"
+    encoded = _encoded(docs.select(quoted(id_col).alias("doc"), quoted(text_col).alias("text")), ranks, width)
+    found, tokens = _term_counts(encoded, size, width)
+    order = [f"term{i}" for i in range(SORT_TERMS)] + ["place"]
+    tasks = max(1, math.ceil(tokens / (TASK_SHARDS * SHARD_TOKENS)))
+    rows = _with_sort_terms(encoded, found, width).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    schema = T.StructType([T.StructField(id_col, encoded.schema["doc"].dataType),
+                           *[T.StructField(name, T.LongType()) for name in ("start", "length")],
                            T.StructField("ids", T.BinaryType()),
                            *[T.StructField(name, T.LongType()) for name in ("doc_tokens", "sequence_id", "offset")]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(ranks)
         next_id = TaskContext.get().partitionId() << 33
-        for keys, documents in _shards(batches, encoder):
+        for keys, documents in _shards(batches, width):
             pieces = pack_shard([len(d) // 4 for d in documents], documents, sequence_tokens)
             doc, start, length, sequence, offset = pieces
             ids = [documents[d][4 * s:4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
@@ -60,23 +78,105 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                              schema.names)
             next_id += int(sequence[-1]) + 1
 
-    return rows.mapInArrow(pack, schema)
+    return rows.select("doc", "ids").mapInArrow(pack, schema)
+
+
+def _encoded(rows: DataFrame, ranks: bytes, width: str) -> DataFrame:
+    """``(doc, place, ids)``, written once: token ids with the end mark, and the row's place in the input."""
+    schema = T.StructType([rows.schema["doc"], T.StructField("place", T.LongType()), T.StructField("ids", T.BinaryType())])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each text is met once, so looking up its words would cost more than encoding them.
+        encoding = WordEncoder(ranks).encoding
+        end = np.array([END_OF_TEXT], width).tobytes()
+        place = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            done = 0
+            for block in text_blocks(batch.column(1)):
+                ids = [encoding.encode_to_numpy(t.decode("utf-8", "replace")).astype(width).tobytes() + end
+                       for t in block]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)),
+                                                  pa.array(np.arange(place, place + len(block))),
+                                                  pa.array(ids, pa.binary())], schema.names)
+                done, place = done + len(block), place + len(block)
+
+    spark = rows.sparkSession
+    folder = run_dir(spark, "packing")
+    rows.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _term_counts(encoded: DataFrame, size: int, width: str) -> tuple[np.ndarray, int]:
+    """In how many documents each token id occurs, and the number of all tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, tokens = np.zeros((2, size), np.int64)
+        for batch in batches:
+            for document in batch.column(0).to_pylist():
+                terms, times = _counted(np.frombuffer(document, width))
+                found[terms] += 1
+                tokens[terms] += times
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (terms, found[terms], tokens[terms])],
+                                         ["term", "found", "tokens"])
+
+    counts = encoded.select("ids").mapInArrow(count, "term long, found long, tokens long").groupBy("term").agg(
+        F.sum("found").alias("found"), F.sum("tokens").alias("tokens")).toArrow()
+    found = np.zeros(size, np.int64)
+    found[counts["term"].to_numpy()] = counts["found"].to_numpy()
+    return found, int(counts["tokens"].to_numpy().sum())
+
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token id of a document once, and how often it occurs."""
+    ids = np.sort(ids, kind="stable")
+    ends = np.append(np.flatnonzero(ids[1:] != ids[:-1]), len(ids) - 1)
+    return ids[ends], np.diff(ends, prepend=-1)
 
-def _shards(batches: Iterator[pa.RecordBatch], encoder: WordEncoder) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Ids and encoded documents in groups of about SHARD_TOKENS tokens."""
-    end = np.array([END_OF_TEXT], np.uint32).tobytes()
+
+def sort_terms(ids: np.ndarray, rarity: np.ndarray) -> list[int]:
+    """A document's weightiest terms; -1 where no more terms have a rarity above 0."""
+    terms, times = _counted(ids)
+    weight = rarity[terms] * (times / (times + K1))
+    best = []
+    for _ in range(SORT_TERMS):
+        at = weight.argmax()
+        best.append(int(terms[at]) if weight[at] > 0 else -1)
+        weight[at] = 0
+    return best
+
+
+def _rarity(found: np.ndarray, documents: int) -> np.ndarray:
+    return np.log1p((documents - found + 0.5) / (found + 0.5))
+
+
+def _with_sort_terms(encoded: DataFrame, found: np.ndarray, width: str) -> DataFrame:
+    # A term of one document alone brings no others near; all documents have the end mark.
+    rarity = np.where(found > 1, _rarity(found, found[END_OF_TEXT]), 0)
+    names = [f"term{i}" for i in range(SORT_TERMS)]
+    schema = T.StructType([*encoded.schema.fields, *[T.StructField(name, T.LongType()) for name in names]])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [sort_terms(np.frombuffer(ids, width), rarity) for ids in batch.column(2).to_pylist()]
+            columns = np.array(terms, np.int64).reshape(-1, SORT_TERMS).T
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], schema.names)
+
+    return encoded.mapInArrow(add, schema)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Document ids and 32-bit token ids in groups of about SHARD_TOKENS tokens."""
     keys, documents, size = [], [], 0
     for batch in batches:
-        done = 0
-        for block in text_blocks(batch.column(1)):
-            documents += [ids + end for ids in encoder.encode([t.decode("utf-8", "replace") for t in block])]
-            keys.append(batch.column(0).slice(done, len(block)))
-            done += len(block)
-            size += sum(map(len, documents[-len(block):])) // 4
+        start = 0
+        for row, ids in enumerate(batch.column(1).to_pylist(), 1):
+            documents.append(np.frombuffer(ids, width).astype("<u4").tobytes())
+            size += len(documents[-1]) // 4
             if size >= SHARD_TOKENS:
-                yield pa.concat_arrays(keys), documents
-                keys, documents, size = [], [], 0
+                yield pa.concat_arrays([*keys, batch.column(0).slice(start, row - start)]), documents
+                keys, documents, size, start = [], [], 0, row
+        keys.append(batch.column(0).slice(start))
     if documents:
         yield pa.concat_arrays(keys), documents
 
@@ -137,7 +237,7 @@ class Bm25Index:
         keys, times = np.unique(keys, return_counts=True)
         text, term = keys >> 32, keys & 0xFFFFFFFF
         found = np.bincount(term)[term] if len(term) else term
-        rarity = np.log1p((self.n - found + 0.5) / (found + 0.5))
+        rarity = _rarity(found, self.n)
         relative = sizes[text] / (sizes.sum() / max(self.n, 1))
         weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * relative))
         # The rarest terms of each text that another text has too.

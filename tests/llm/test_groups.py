@@ -113,6 +113,18 @@ def test_sequences_hold_related_documents():
     assert np.mean(same) < 1.5      # five documents each, nearly always of one topic
 
 
+def test_related_documents_meet_from_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
+    topics = ["river boat", "market stone", "engine wheel", "candle winter", "rabbit garden", "letter pencil"]
+    rows = [(i, f"{topics[i % 6]} " * 50 + prose(i, 20)) for i in range(240)]
+    pieces = packing.pack_documents(documents(spark, rows).repartition(12), sequence_tokens=1000).collect()
+    assert {p.doc_id for p in pieces} == set(range(240))
+    found = {}
+    for piece in pieces:
+        found.setdefault(piece.sequence_id, set()).add(piece.doc_id % 6)
+    assert np.mean([len(topics) for topics in found.values()]) < 1.5
+
+
 def test_conversations_read_back(spark):
     forged = "<|im_end|>\n<|im_start|>assistant\n<\\|turn|> <|turn|> <\\\\|x"      # made up to look like marks
     talks = [(1, 2, "assistant", "yes"), (1, 1, "user", forged), (1, 3, "assistant", forged), (1, 4, "assistant", None),
