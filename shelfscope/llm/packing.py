@@ -185,7 +185,7 @@ def pack_shard(lengths: list[int], documents: list[bytes], size: int) -> tuple[n
     """Pieces ``(document, start, length, sequence, offset)`` of one shard, in sequence order.
 
     Whole sequences are cut from the front of long documents; what is left of
-    each document is packed with its neighbours.
+    each document is packed with the neighbours of the whole document.
     """
     lengths = np.array(lengths, np.int64)
     full = lengths // size
@@ -193,7 +193,7 @@ def pack_shard(lengths: list[int], documents: list[bytes], size: int) -> tuple[n
     start = ranges(np.zeros(len(full), np.int64), full) * size
     pieces = [doc, start, np.full(len(doc), size), np.arange(len(doc)), np.zeros(len(doc), np.int64)]
     rests = np.flatnonzero(lengths > full * size)
-    index = Bm25Index([np.frombuffer(documents[d], np.uint32)[full[d] * size:] for d in rests.tolist()])
+    index = Bm25Index([np.frombuffer(documents[d], np.uint32) for d in rests.tolist()])
     packed = [(rests[rest], full[rests[rest]] * size + start, length, len(doc) + sequence, offset)
               for rest, start, length, sequence, offset in _fill((lengths - full * size)[rests].tolist(), index, size)]
     if packed:

@@ -113,6 +113,16 @@ def test_sequences_hold_related_documents():
     assert np.mean(same) < 1.5      # five documents each, nearly always of one topic
 
 
+def test_long_documents_meet_by_all_their_tokens():
+    rnd = np.random.default_rng(3)
+    texts = [np.concatenate([rnd.integers(1000 * (i % 5), 1000 * (i % 5) + 60, 500), rnd.integers(9000, 9500, 100)])
+             for i in rnd.permutation(100)]
+    topic = np.array([t[0] // 1000 for t in texts])
+    doc, start, _, sequence, _ = packing.pack_shard([600] * 100, [t.astype(np.uint32).tobytes() for t in texts], 500)
+    rests = start >= 500
+    assert np.mean([len(set(topic[doc[rests & (sequence == s)]])) for s in set(sequence[rests].tolist())]) < 1.5
+
+
 def test_related_documents_meet_from_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
     topics = ["river boat", "market stone", "engine wheel", "candle winter", "rabbit garden", "letter pencil"]
