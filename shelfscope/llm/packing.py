@@ -28,8 +28,8 @@ from shelfscope.session import run_dir
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
 SHARD_TOKENS = 1_000_000
-#: A seed searches by its rarest terms; common ones cost much and tell little.
-QUERY_TERMS = 24
+#: Neighbours are put in order in groups of so many, as most sequences need only a few.
+SORTED_NEIGHBOURS = 64
 #: Shards that one task packs, one after the other.
 TASK_SHARDS = 4
 #: Documents are sorted by so many terms; those after the first divide a frequent one.
@@ -226,7 +226,10 @@ def _fill(lengths: list[int], index: Bm25Index, size: int) -> Iterator[tuple[int
 
 
 class Bm25Index:
-    """Inverted index over token ids; a posting holds its BM25 weight."""
+    """Inverted index over token ids; a posting holds its BM25 weight.
+
+    Terms of more than an eighth of the texts have a row with a weight for every text instead.
+    """
 
     def __init__(self, texts: list[np.ndarray]):
         self.n = len(texts)
@@ -236,24 +239,36 @@ class Bm25Index:
             keys |= np.concatenate(texts).astype(np.int64)
         keys, times = np.unique(keys, return_counts=True)
         text, term = keys >> 32, keys & 0xFFFFFFFF
-        found = np.bincount(term)[term] if len(term) else term
-        rarity = _rarity(found, self.n)
+        found = np.bincount(term)
+        rarity = _rarity(found, self.n)[term]
         relative = sizes[text] / (sizes.sum() / max(self.n, 1))
         weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * relative))
-        # The rarest terms of each text that another text has too.
-        shared = np.flatnonzero(found > 1)
-        shared = shared[np.lexsort((found[shared], text[shared]))]
-        bounds = np.searchsorted(text[shared], np.arange(self.n + 1))
-        self.query_terms, self.query_bounds = term[shared], bounds
-        order = np.argsort(term, kind="stable")
-        self.text, self.weight = text[order], weight[order]
-        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(term))]) if len(term) else np.zeros(1, np.int64)
+        often = found > max(self.n / 8, 1)
+        row = np.cumsum(often) - 1
+        in_rows = often[term]
+        self.rows = np.zeros((int(often.sum()), self.n), np.float32)
+        self.rows[row[term[in_rows]], text[in_rows]] = weight[in_rows]
+        self.text_rows, self.row_bounds = row[term[in_rows]], self._bounds(text[in_rows])
+        # A term of one text alone finds no other.
+        rare = np.flatnonzero(~in_rows & (found[term] > 1))
+        self.text_terms, self.term_bounds = term[rare], self._bounds(text[rare])
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.text, self.weight = text[rare], weight[rare]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(term[rare], minlength=len(found)))])
+
+    def _bounds(self, text: np.ndarray) -> np.ndarray:
+        return np.searchsorted(text, np.arange(self.n + 1))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """Unused texts that share a rare term with the seed, best first."""
-        first = self.query_bounds[seed]
-        terms = self.query_terms[first:min(self.query_bounds[seed + 1], first + QUERY_TERMS)]
+        """Unused texts that share any term with the seed, best first."""
+        terms = self.text_terms[self.term_bounds[seed]:self.term_bounds[seed + 1]]
         at = ranges(self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms])
-        scores = np.bincount(self.text[at], self.weight[at], self.n) * unused
-        found = np.flatnonzero(scores)
-        yield from found[np.argsort(-scores[found], kind="stable")].tolist()
+        rows = self.text_rows[self.row_bounds[seed]:self.row_bounds[seed + 1]]
+        scores = np.bincount(self.text[at], self.weight[at], self.n) + self.rows[rows].sum(axis=0)
+        found = np.flatnonzero(scores * unused)
+        while len(found):
+            values = scores[found]
+            least = -np.partition(-values, SORTED_NEIGHBOURS)[SORTED_NEIGHBOURS] if len(found) > SORTED_NEIGHBOURS else 0
+            best = found[values >= least]
+            yield from best[np.argsort(-scores[best], kind="stable")].tolist()
+            found = found[values < least]

@@ -123,6 +123,14 @@ def test_long_documents_meet_by_all_their_tokens():
     assert np.mean([len(set(topic[doc[rests & (sequence == s)]])) for s in set(sequence[rests].tolist())]) < 1.5
 
 
+def test_frequent_terms_find_neighbours_too():
+    # Documents 0 and 2, 1 and 3 and so on share rare terms; all even and all odd ones share frequent terms.
+    texts = [np.concatenate([np.arange(40) + 1000 + 40 * (i // 4 * 2 + i % 2), np.arange(60) + 100 * (i % 2)])
+             for i in range(40)]
+    doc, _, _, sequence, _ = packing.pack_shard([100] * 40, [t.astype(np.uint32).tobytes() for t in texts], 500)
+    assert all(len(set(doc[sequence == s] % 2)) == 1 for s in range(8))
+
+
 def test_related_documents_meet_from_all_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 4000)
     topics = ["river boat", "market stone", "engine wheel", "candle winter", "rabbit garden", "letter pencil"]
