@@ -11,9 +11,12 @@ from shelfscope.session import checkpoint_root
 #: Up to so many boilerplate lines, of 8 bytes each, are sent to every task.
 BROADCAST_LINES = 1_000_000
 SITE_PARTS = 64
+#: Repeated lines go far below a tenth of a site's pages. Under a hundredth, lines of documents that
+#: were copied whole begin, and cutting those would leave no copy of the document.
+MAX_SHARE = 0.01
 
 
-def boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.1,
+def boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = MAX_SHARE,
                       min_pages: int = 5) -> DataFrame:
     """``(host, lines)``: per host the hashes of the lines on more than ``max_share`` of its pages.
 
@@ -42,7 +45,7 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(_trimmed(line) != "", F.xxhash64(_trimmed(line))))
 
 
-def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = 0.1,
+def drop_boilerplate(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_share: float = MAX_SHARE,
                      min_pages: int = 5) -> DataFrame:
     """``pages`` with boilerplate lines cut from the text, and ``lines_dropped``.
 

@@ -165,6 +165,13 @@ def test_boilerplate_goes_by_site(spark, monkeypatch, broadcast_lines):
     assert line_dedup.drop_boilerplate(pages.limit(0)).count() == 0
 
 
+def test_lines_on_few_pages_of_a_large_site_are_cut(spark):
+    texts = ["Share this\n" * (i % 30 == 0) + "Two alike\n" * (i < 4) + f"story {i}" for i in range(300)]
+    pages = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    got = [r.text for r in line_dedup.drop_boilerplate(pages).orderBy("doc_id").collect()]
+    assert got == [t.replace("Share this\n", "") for t in texts]
+
+
 def test_toxicity_on_texts_left_out(spark):
     # Made-up insults stand among ordinary words.
     bad = ["blorgwit", "snarfhead", "grumpledolt"]
