@@ -33,8 +33,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 32
     ``queries`` has the columns of ``vectors``; a vector with the query's id is
     not a result. Equal distances are ranked by id. A search goes up until the
     matching ranges of all trees together, overlaps included, are
-    ``candidate_share`` times as long as the shard; vectors without close
-    neighbours need a large share for a high recall. Rows with a null id take no part, nor do vectors that are null,
+    ``candidate_share`` times as long as the shard, and one of them alone holds
+    ``k`` rows besides the query; vectors without close neighbours need a large
+    share for a high recall. So only a table with fewer others gives fewer than
+    ``k``. Rows with a null id take no part, nor do vectors that are null,
     empty, zero or hold nulls or numbers that aren't finite. Of rows with the
     same id the smallest vector counts. Only vectors of the query's length are
     compared.
@@ -94,7 +96,7 @@ def _search(rows: tuple[np.ndarray, np.ndarray], asked: tuple[np.ndarray, np.nda
     query_ids, queries = asked
     forest = Forest(vectors, trees)
     found: tuple[list, list, list] = ([], [], [])
-    for query_id, query, candidates in zip(query_ids, queries, forest.candidates(queries, share * len(ids) + k)):
+    for query_id, query, candidates in zip(query_ids, queries, forest.candidates(queries, share * len(ids) + k, k + 1)):
         candidates = candidates[ids[candidates] != query_id]
         distance = np.sqrt(((vectors[candidates] - query) ** 2).sum(axis=1))
         best = np.lexsort((ids[candidates], distance))[:k]
@@ -119,8 +121,11 @@ class Forest:
         return np.stack([np.packbits(vectors @ d > middle, axis=1).view(">u4").astype(np.uint64).ravel()
                          for d, middle in zip(self.directions, self.middles)])
 
-    def candidates(self, queries: np.ndarray, enough: float):
-        """Per query the rows that match it in some tree, at the longest prefix with ``enough`` matches in all."""
+    def candidates(self, queries: np.ndarray, enough: float, distinct: int):
+        """Per query the rows that match it in some tree.
+
+        The prefix is the longest with ``enough`` matches in all trees together and ``distinct`` in one of them.
+        """
         strings = self._strings(queries)
         low = np.zeros((len(strings), len(queries)), np.int64)
         high = low + self.n
@@ -131,7 +136,8 @@ class Forest:
             for tree, (own, asked) in enumerate(zip(self.strings, strings[:, at])):
                 low[tree, at] = np.searchsorted(own, asked & ~rest)
                 high[tree, at] = np.searchsorted(own, asked | rest, side="right")
-            searching[at] = (high - low)[:, at].sum(axis=0) < enough
+            matches = (high - low)[:, at]
+            searching[at] = (matches.sum(axis=0) < enough) | (matches.max(axis=0) < distinct)
             if not searching.any():
                 break
         low[:, searching], high[:, searching] = 0, self.n

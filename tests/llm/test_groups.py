@@ -197,3 +197,14 @@ def test_nearest_vectors(spark):
     assert hits / (10 * len(found)) >= 0.9
     assert [i for i, _ in found[600]] == list(range(601, 611))       # equal vectors: smallest ids first
     assert hash_forest.nearest(table.limit(0), queries).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 10, 14, 20, 100])
+def test_small_tables_give_all_neighbours_asked_for(n):
+    rnd = np.random.default_rng(n)
+    vectors = rnd.normal(size=(n, 16))
+    vectors[:8] = vectors[0] + rnd.normal(size=(min(n, 8), 16)) / 1000      # near copies
+    rows = np.arange(n), vectors
+    query, found, _ = hash_forest._search(rows, rows, 10, 32, 1.5)
+    assert np.bincount(query, minlength=n).tolist() == [min(10, n - 1)] * n
+    assert all(len(set(found[query == q])) == min(10, n - 1) for q in range(n))
