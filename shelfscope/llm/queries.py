@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import chat, hash_forest, line_dedup, packing, pieces, private_data, quality, simhash, toxicity
+from shelfscope.llm import (
+    chat, hash_forest, line_dedup, packing, phrases, pieces, private_data, quality, simhash, top_products, toxicity, whitening)
 from shelfscope.llm.text_blocks import expect_long_texts
 from shelfscope.sources.tables import table_path
 
@@ -82,3 +83,43 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").withColumn("ids", pieces.encode_pieces(F.col("text")))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                        (pieces.decode_pieces(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, on a grid of 1/64.
+
+    ``deviation`` is the squared distance from the mean times the squared
+    number of vectors, null where a long can't hold it.
+    """
+    vector = F.col("embedding")
+    grid = F.transform(vector, lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = read(spark, data_dir, "embeddings").select("vec_id", F.when(whitening.is_finite(vector), grid).alias("vector"))
+    model = whitening.fit_whitening(rows, components=32)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_COLUMNS)
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums])
+    gaps = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n).cast("long"), x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    error = whitening.identity_error(rows, model)
+    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("vector"), model)))
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       F.col("col").alias("whitened"), F.array(*map(F.lit, model.explained.tolist()))[F.col("pos")].alias("explained"),
+                       F.lit(error).alias("identity_error"))
+
+
+WHITENED_COLUMNS = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                    "identity_error double")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words belong together? The 2,000 best phrases of two or three words of each language."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def greatest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten greatest inner products of every hundredth vector with all others, on a grid of 1/1024."""
+    vector = F.col("embedding")
+    # Greater entries than 2^26 are cut to it, so that every product fits a long.
+    grid = F.transform(vector, lambda c: F.floor(F.greatest(F.least(1024 * c.cast("double"), F.lit(2.0 ** 26)), F.lit(-2.0 ** 26))))
+    rows = read(spark, data_dir, "embeddings").select("vec_id", F.when(whitening.is_finite(vector), grid).alias("vector"))
+    return top_products.top_products(rows, rows.filter(F.col("vec_id") % 100 == 0))
