@@ -25,7 +25,7 @@ from shelfscope.llm.text_blocks import quoted
 from shelfscope.session import checkpoint_root
 
 #: Texts are cut into suffixes in blocks of so many bytes, and sorted in groups of about so many suffixes.
-BLOCK_BYTES, GROUP_SUFFIXES = 8 << 20, 50_000
+BLOCK_BYTES, GROUP_SUFFIXES = 4 << 20, 50_000
 #: One text in so many shows which beginnings are common; at most so many are spread.
 SAMPLE, COMMON = 100, 10_000
 #: The ASCII characters that end a piece become dots, upper case becomes lower case.
