@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.functions.parsing import parse_review_stars
+from shelfscope.session import run_dir
 
 REVIEW_COLUMNS = ["review_id", "product_id", "category", "pos", "crawled_at", "review_title", "review_rating",
                   "review_date", "verified_purchase", "reviewer_name", "review_text", "helpful_votes",
@@ -170,8 +171,11 @@ def review_polarity_model(latest: DataFrame, test_digits: str = "012345", num_fe
     is lower-cased and split on white space, so case and padding do not change
     the score. Returns (scores DataFrame, fitted PipelineModel); without
     training reviews of both kinds there is no model and no score.
+
+    The model is stored in a new run folder and loaded from there: a model just
+    fitted holds its training summary and with it the session, which tasks can't take.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
     from pyspark.ml.functions import vector_to_array
@@ -187,7 +191,9 @@ def review_polarity_model(latest: DataFrame, test_digits: str = "012345", num_fe
     ])
     if train.select("label").distinct().count() < 2:
         return test.limit(0).select("review_id", F.col("label").cast("int"), F.lit(0.5).alias("p_positive")), None
-    model = pipeline.fit(train)
+    folder = run_dir(latest.sparkSession, "review_polarity_model")
+    pipeline.fit(train).save(folder)
+    model = PipelineModel.load(folder)
     scored = model.transform(test).select(
         "review_id", F.col("label").cast("int").alias("label"),
         vector_to_array("probability")[1].alias("p_positive"))

@@ -161,7 +161,7 @@ def nested_feed_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = _raw(spark, data_dir)
     docs = os.path.join(out_dir, "feeds")
     feeds.write_feed_documents(raw, docs)
-    return feeds.document_entries(feeds.read_feed_documents(spark, docs))
+    return feeds.feed_categories(feeds.read_feed_documents(spark, docs)).drop("category_pos")
 
 
 def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Category-keyed feed documents: write, read back and profile.
 
 A feed document is one JSON object ``{category: [record, ...], ...}`` with
-categories in directory order and records in feed order. Reading parses the
-text in two steps (object to map of raw JSON, each value to an array of raw
-records) so a malformed category does not null the whole file and category
-order is kept.
+categories in directory order and records in feed order. It is written as
+ordered files of one record a line: a feed's files, joined in the order of
+their names, are its document, and yet no task or value holds more than a part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +16,8 @@ from shelfscope.operators.catalog import ORDER_FIELDS
 from shelfscope.schemas import FEED_EXTRA_FIELDS, FEED_RECORDS, RAW_TEXT_FIELDS
 
 RECORD_FIELDS = RAW_TEXT_FIELDS + ["is_prime"] + FEED_EXTRA_FIELDS
+#: What a record of a document holds; its feed is the document's.
+STORED_FIELDS = T.StructType([field for field in FEED_RECORDS if field.name != "feed"])
 # Timestamps in documents keep microseconds and their offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -24,8 +25,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def feed_categories(raw: DataFrame) -> DataFrame:
     """Per (feed, feed_category): record count, ordered record ids and crawl span.
 
-    A category's ids are one array, as the nested document needs; per-category
-    lists grow with the feed, so very large feeds should be exported as JSON Lines.
+    A category's ids are one array of 8 bytes a record.
     """
     recs = raw.dropDuplicates(["record_id"])
     return (recs.groupBy("feed", "feed_category")
@@ -37,37 +37,53 @@ def feed_categories(raw: DataFrame) -> DataFrame:
 
 
 def write_feed_documents(raw: DataFrame, path: str) -> None:
-    """Write one JSON document per feed: categories by (category_pos, name), records in feed order."""
-    recs = raw.dropDuplicates(["record_id"])
-    rec_json = F.to_json(F.struct("record_id", "crawled_at", *[F.col(c) for c in RECORD_FIELDS]),
-                         {"timestampFormat": TIMESTAMP_FORMAT})
-    per_cat = (recs.groupBy("feed", "feed_category")
-               .agg(F.min("category_pos").alias("cp"),
-                    F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ORDER_FIELDS], rec_json.alias("j"))))
-                    .alias("rs")))
-    key = F.regexp_replace(F.to_json(F.array("feed_category")), r"^\[|\]$", "")
-    per_cat = per_cat.select("feed", "feed_category", "cp", key.alias("k"),
-                             F.concat(F.lit("["), F.array_join(F.transform("rs", lambda x: x["j"]), ","),
-                                      F.lit("]")).alias("v"))
-    entry = F.concat(F.col("k"), F.lit(":"), F.col("v"))
-    docs = (per_cat.groupBy("feed")
-            .agg(F.array_sort(F.collect_list(F.struct("cp", "feed_category", entry.alias("e")))).alias("es"))
-            .select("feed", F.concat(F.lit("{"), F.array_join(F.transform("es", lambda x: x["e"]), ","),
-                                     F.lit("}")).alias("value")))
-    docs.write.mode("overwrite").partitionBy("feed").text(path)
+    """Write one JSON document per feed: categories by (category_pos, name), records in feed order.
 
+    ``path/feed=<name>/`` holds the document in files that follow one another
+    by name. Copies of a record are written once. Records hold all their
+    columns, nulls left out.
+    """
+    order = F.struct(*ORDER_FIELDS)
+    spans = raw.groupBy("feed", "feed_category").agg(
+        F.min("category_pos").alias("place"), F.min(order).alias("first"), F.max(order).alias("last"))
+    by_place = Window.partitionBy("feed").orderBy("place", "feed_category")        # a row per category
+    spans = spans.withColumn("opens", F.lag(F.lit(1)).over(by_place).isNull()).withColumn(
+        "closes", F.lead(F.lit(1)).over(by_place).isNull())
+    name = F.regexp_replace(F.to_json(F.array("feed_category")), r"^\[|\]$", "")
+    record = F.to_json(F.struct(*STORED_FIELDS.fieldNames()), {"timestampFormat": TIMESTAMP_FORMAT})
+    before = F.when(order.eqNullSafe(F.col("first")), F.concat(F.when(F.col("opens"), "{").otherwise(""), name, F.lit(":["))).otherwise("")
+    after = F.when(~order.eqNullSafe(F.col("last")), ",").when(F.col("closes"), "]}").otherwise("],")
+    place = ["feed", "place", "feed_category", *ORDER_FIELDS]
+    lines = raw.dropDuplicates(["record_id"]).join(spans, ["feed", "feed_category"]).repartitionByRange(*place)
+    lines = lines.sortWithinPartitions(*place).select("feed", F.concat(before, record, after).alias("value"))
+    lines.write.mode("overwrite").partitionBy("feed").option("lineSep", "\n").text(path)
 
-def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed documents back into (feed, category, category_pos, pos, n_fields, record fields).
 
-    ``category`` is the document key; a record's own category text is ``card_category``.
+def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Feed records read back from ``write_feed_documents``, with the columns and types of the feed table.
 
-    A file that is not a JSON object, or a category whose value is not a list,
-    contributes no rows.
+    A file is split over tasks by line. Lines that hold no record contribute no rows.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if "feed" not in lines.columns:      # nothing was written
+        lines = lines.withColumn("feed", F.lit(None).cast("string"))
+    # What stands before a record's brace on its line is the name of its category.
+    record = F.regexp_replace("value", r'^\{?"([^"\\]|\\.)*+":\[', "")
+    parsed = lines.select("feed", F.from_json(record, STORED_FIELDS, {"timestampFormat": TIMESTAMP_FORMAT}).alias("record"))
+    return parsed.filter(F.col("record.record_id").isNotNull()).select(
+        *[F.col("feed" if name == "feed" else f"record.{name}").alias(name) for name in FEED_RECORDS.fieldNames()])
+
+
+def read_whole_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read feed documents of any layout into (feed, category, category_pos, pos, n_fields, record fields).
+
+    For documents from elsewhere: each file is one document and one value, so it
+    must be under 2 GB. ``category`` is the document key; a record's own category
+    text is ``card_category``. A file that is not a JSON object, or a category
+    whose value is not a list, contributes no rows: the text is parsed in two
+    steps (object to raw lists, list to raw records).
     """
     docs = spark.read.option("wholetext", True).text(path)
-    if "feed" not in docs.columns:      # nothing was written
-        docs = docs.withColumn("feed", F.lit(None).cast("string"))
     cats = docs.select("feed", F.posexplode(F.from_json("value", "map<string,string>")).alias("category_pos", "category", "records"))
     recs = cats.select("feed", "category", "category_pos",
                        F.posexplode(F.from_json("records", "array<string>")).alias("pos", "rec"))
@@ -79,15 +95,6 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
                        *[fields[f].alias("card_category" if f == "category" else f) for f in RECORD_FIELDS])
 
 
-def document_entries(docs: DataFrame) -> DataFrame:
-    """Per (feed, category) of read-back documents: records, ids in document order, crawl span."""
-    return (docs.groupBy("feed", F.col("category").alias("feed_category"))
-            .agg(F.count("*").alias("n_records"),
-                 F.transform(F.array_sort(F.collect_list(F.struct("pos", "record_id"))),
-                             lambda x: x["record_id"]).alias("record_ids"),
-                 F.min("crawled_at").alias("first_crawled_at"), F.max("crawled_at").alias("last_crawled_at")))
-
-
 def profile_feed(raw: DataFrame, width: int = 100) -> DataFrame:
     """Per feed and category: record count and the non-null fields of its first record, shortened."""
     recs = raw.dropDuplicates(["record_id"])

@@ -1,6 +1,8 @@
 """Page extraction on made-up markup, and feed documents round trips."""
 
 import datetime as dt
+import glob
+import json
 import os
 import tempfile
 
@@ -88,15 +90,39 @@ def test_feed_documents_round_trip(spark, small_dir):
     feeds.write_feed_documents(raw, out)
     back = feeds.read_feed_documents(spark, out)
     recs = raw.dropDuplicates(["record_id"])
-    # every record comes back, in feed order within its category, categories in directory order
-    assert back.count() == recs.count()
-    orig = {(r["feed"], r["feed_category"]): [x["product_name"] for x in sorted(
-        [r2 for r2 in recs.collect() if (r2["feed"], r2["feed_category"]) == (r["feed"], r["feed_category"])],
-        key=lambda x: (x["crawled_at"], x["pos"], x["record_id"]))] for r in recs.select("feed", "feed_category").distinct().collect()}
-    got = {}
-    for r in back.orderBy("feed", "category_pos", "pos").collect():
-        got.setdefault((r["feed"], r["category"]), []).append(r["product_name"])
-    assert got == orig
+    assert back.schema == raw.schema
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, recs.collect()), key=repr)
+
+
+def test_feed_documents_are_json_in_ordered_parts(spark, small_dir):
+    raw = read_table(spark, small_dir, "feed_records").withColumn(
+        "feed_category", F.concat("feed_category", F.lit(' "[{:\\')))      # names with all marks of the format
+    raw = raw.withColumn("product_name", F.concat("product_name", F.lit('\n"}],{"a":[')))
+    out = tempfile.mkdtemp(prefix="feeds-", dir=spark.conf.get("spark.checkpoint.dir"))
+    feeds.write_feed_documents(raw, out)
+    recs = raw.dropDuplicates(["record_id"]).collect()
+    for feed in {r.feed for r in recs}:
+        parts = sorted(glob.glob(f"{out}/feed={feed}/part-*"))
+        text = "".join(open(part, encoding="utf-8").read() for part in parts)
+        assert max(map(len, text.split("\n"))) < len(text) / 20       # no line holds a category
+        document = json.loads(text)
+        own = sorted((r for r in recs if r.feed == feed), key=lambda r: (r.crawled_at, r.pos, r.record_id))
+        places = sorted({r.feed_category: min(x.category_pos for x in own if x.feed_category == r.feed_category)
+                         for r in own}.items(), key=lambda kv: (kv[1], kv[0]))
+        assert list(document) == [name for name, _ in places]
+        for name, records in document.items():
+            assert [(r["record_id"], r.get("product_name")) for r in records] == [
+                (r.record_id, r.product_name) for r in own if r.feed_category == name]
+    assert feeds.read_feed_documents(spark, out).count() == len(recs)
+
+
+def test_lines_without_a_record_count_for_nothing(spark):
+    out = tempfile.mkdtemp(prefix="badfeed-", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.makedirs(os.path.join(out, "feed=trends"))
+    with open(os.path.join(out, "feed=trends", "part-0.txt"), "w") as fh:
+        fh.write('{"Games":[{"record_id":1,"feed_category":"Games"},\nunreadable\n\n{"record_id":2}]}')  # made-up bad line
+    assert [(r.feed, r.record_id) for r in feeds.read_feed_documents(spark, out).orderBy("record_id").collect()] == [
+        ("trends", 1), ("trends", 2)]
 
 
 def test_malformed_feed_document_counts_as_empty(spark):
@@ -107,7 +133,7 @@ def test_malformed_feed_document_counts_as_empty(spark):
     os.makedirs(os.path.join(out, "feed=bestsellers"))
     with open(os.path.join(out, "feed=bestsellers", "part-0.txt"), "w") as fh:
         fh.write("not json at all")
-    rows = feeds.read_feed_documents(spark, out).collect()
+    rows = feeds.read_whole_documents(spark, out).collect()
     assert [(r["feed"], r["category"], r["product_name"]) for r in rows] == [("trends", "Games", "X")]
 
 

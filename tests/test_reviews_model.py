@@ -1,5 +1,6 @@
 """Held-out accuracy of the review polarity model and its text invariances."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import parse_review_stars
@@ -15,6 +16,10 @@ def auc(pairs):
 
 
 def test_polarity_model_auc_and_invariance(spark, sf_dir):
+    # An observed count leaves an object in the session that tasks can't take.
+    counted = Observation()
+    spark.range(3).observe(counted, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert counted.get["n"] == 3
     latest = reviews.latest_review_copies(read_table(spark, sf_dir, "product_reviews")).withColumn(
         "stars", parse_review_stars("review_rating"))
     scored, model = reviews.review_polarity_model(latest)
