@@ -165,6 +165,47 @@ WHERE p IS NOT NULL AND date <= d1 AND date >= d1 - INTERVAL 29 DAY
 GROUP BY clean_product_id, date"""
 
 
+def closest_competitors(results: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products that most often share a product's search results, sponsored ones aside.
+
+    Pairs are built within one search, which has a page of results at most, and
+    counted before they are ranked. Only pairs that can be among the first ``n``
+    by that count go on to be compared by similarity.
+    """
+    shown = non_empty("product_id").isNotNull() & non_empty("product_name").isNotNull() & ~F.coalesce("is_sponsored", F.lit(False))
+    searches = results.filter(shown).groupBy("search_id").agg(F.array_sort(F.collect_set("product_id")).alias("ids"))
+    pairs = searches.select("ids", F.posexplode("ids").alias("place", "a")).select(
+        "a", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("b"))
+    ways = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("competitor_id")),
+                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("competitor_id"))))
+    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).select(ways.alias("pair"), "shared").select("pair.*", "shared")
+    often = Window.partitionBy("product_id").orderBy(F.desc("shared"))
+    shared = shared.withColumn("place", F.rank().over(often)).filter(F.col("place") <= n)
+    total = searches.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("searches"))
+    for side in ("product_id", "competitor_id"):
+        shared = shared.join(total.select(F.col("id").alias(side), F.col("searches").alias(f"of_{side}")), side)
+    similarity = F.col("shared") / (F.col("of_product_id") + F.col("of_competitor_id") - F.col("shared"))
+    closest = Window.partitionBy("product_id").orderBy(F.desc("shared"), F.desc("similarity"), "competitor_id")
+    return (shared.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(closest))
+            .filter(F.col("rank") <= n).select("product_id", "rank", "competitor_id", "shared", "similarity"))
+
+
+CLOSEST_COMPETITORS_SQL = """
+WITH shown AS (
+  SELECT DISTINCT search_id, product_id FROM search_results
+  WHERE product_id <> '' AND product_name <> '' AND NOT COALESCE(is_sponsored, false)),
+total AS (SELECT product_id, count(*) AS n FROM shown GROUP BY product_id),
+shared AS (
+  SELECT a.product_id, b.product_id AS competitor_id, count(*) AS shared
+  FROM shown a JOIN shown b USING (search_id) WHERE a.product_id <> b.product_id GROUP BY ALL),
+compared AS (
+  SELECT s.*, shared / (p.n + c.n - shared) AS similarity
+  FROM shared s JOIN total p ON p.product_id = s.product_id JOIN total c ON c.product_id = s.competitor_id)
+SELECT product_id, (row_number() OVER (PARTITION BY product_id
+    ORDER BY shared DESC, similarity DESC, competitor_id))::INT AS rank, competitor_id, shared, similarity
+FROM compared QUALIFY rank <= 10"""
+
+
 def record_product_id(raw: DataFrame) -> Column:
     """A record's product id: product_id when non-empty, else the id in its link."""
     return F.coalesce(non_empty("product_id"), product_id_from_url(F.col("product_link")))

@@ -486,3 +486,36 @@ def listing_badge_share(spark, data_dir):
     """Per category and badge: badged rows, their share of the category, mean price and rating."""
     full = cat.clean_catalog_full(feed_records(spark, data_dir), columns=["badge", "price", "rating_value"])
     return market.listing_badge_share(full)
+
+
+# ---------------------------------------------------------------- over time
+
+def closest_competitors(spark, data_dir, n: int = 10):
+    """Each product's closest competitors: those that most often share its search results."""
+    from shelfscope.operators import competitors
+    return competitors.closest_competitors(_results(spark, data_dir), n)
+
+
+def category_price_index(spark, data_dir):
+    """Do prices rise or fall? A monthly index per category that compares each product with itself."""
+    from shelfscope.operators import timelines
+    return timelines.category_price_index(read_table(spark, data_dir, "feed_records"))
+
+
+def new_release_outcomes(spark, data_dir):
+    """What becomes of new releases: whether and when they trend or sell best."""
+    from shelfscope.operators import timelines
+    return timelines.new_release_outcomes(read_table(spark, data_dir, "feed_records"))
+
+
+def product_rating_timeline(spark, data_dir, out_dir: str | None = None):
+    """How each product's reception develops, by the month in which reviews were written.
+
+    Reviews without a valid date are left out; ``<out_dir>/undated_reviews``
+    (JSON) says how many of all there were.
+    """
+    from shelfscope.operators import timelines
+    dated = timelines.dated_reviews(_reviews(spark, data_dir))
+    left_out = dated.agg(F.count("*").alias("reviews"), F.count_if(F.col("written").isNull()).alias("undated"))
+    write_result(left_out, os.path.join(out_dir or run_dir(spark, "product_rating_timeline"), "undated_reviews"), "json")
+    return timelines.product_rating_timeline(dated)

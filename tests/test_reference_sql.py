@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same
 from shelfscope.operators import (catalog, collection, competitors, market, models, reviews, scorecards, stats,
-                                  trends)
+                                  timelines, trends)
 from shelfscope.plans import jobs, reports, upsert
 from shelfscope.sources import feeds
 from shelfscope.streaming import feed_arrival, review_volume
@@ -45,6 +45,10 @@ CASES = [
     ("price_history_daily", jobs.price_history_daily, competitors.PRICE_HISTORY_DAILY_SQL),
     ("lead_products", jobs.lead_products, competitors.LEAD_PRODUCTS_SQL),
     ("listing_details_join", jobs.listing_details_join, competitors.LISTING_DETAILS_JOIN_SQL),
+    ("closest_competitors", jobs.closest_competitors, competitors.CLOSEST_COMPETITORS_SQL),
+    ("category_price_index", jobs.category_price_index, timelines.CATEGORY_PRICE_INDEX_SQL),
+    ("new_release_outcomes", jobs.new_release_outcomes, timelines.NEW_RELEASE_OUTCOMES_SQL),
+    ("product_rating_timeline", jobs.product_rating_timeline, timelines.PRODUCT_RATING_TIMELINE_SQL),
     ("category_heads", jobs.category_heads, collection.CATEGORY_HEADS_SQL),
     ("load_feed_records", jobs.load_feed_records, catalog.LOAD_FEED_RECORDS_SQL),
     ("nested_feed_export", reports.nested_feed_export, feeds.NESTED_FEED_EXPORT_SQL),
@@ -73,7 +77,8 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
 
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in
                                           {"clean_listing_catalog", "rejected_listings", "market_concentration",
-                                           "review_common_words", "category_heads", "source_overlap"}],
+                                           "review_common_words", "category_heads", "source_overlap", "closest_competitors",
+                                           "category_price_index", "new_release_outcomes", "product_rating_timeline"}],
                          ids=lambda c: c if isinstance(c, str) else "")
 def test_matches_reference_sql_on_odd_rows(spark, name, job, sql):
     import os
