@@ -172,6 +172,33 @@ def test_lines_on_few_pages_of_a_large_site_are_cut(spark):
     assert got == [t.replace("Share this\n", "") for t in texts]
 
 
+def plain_boilerplate(pages, max_share, min_pages=5):
+    """Lines to cut per site, page by page."""
+    cut = {}
+    for site in {s for _, s in pages}:
+        texts = [[line.strip(" \t\r\f\v") for line in (t or "").split("\n")] for t, s in pages if s == site]
+        enough = lambda n: n >= min_pages and n > max_share * len(texts)
+        repeated = {line for t in texts for line in t if line and enough(sum(line in other for other in texts))}
+        own = [[line for line in t if line not in repeated] for t in texts]
+        size = lambda lines: len(re.sub(r"\s+", "", "".join(lines)))
+        cut[site] = {line for line in repeated if enough(len({
+            tuple(o) for t, o in zip(texts, own) if line in t and size(o) >= 0.25 * size(t)}))}
+    return cut
+
+
+def test_copied_articles_keep_their_text(spark):
+    articles = ["\n".join(prose(20 * i + j, 12) for j in range(8)) for i in range(3)]
+    texts = [f"Menu\nAbout us\n{prose(i, 30)} {i}\nAll rights reserved" for i in range(90)]
+    texts += [f"Menu\n{articles[i % 2]}\nAll rights reserved" for i in range(12)]       # stored six times each
+    texts += [articles[2] + f"\nprinted {i}" for i in range(8)]                        # nearly equal
+    pages = [(t, "site") for t in texts] + [(t, "other") for t in texts[::3]] + [(None, "site"), ("", None)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "doc_id int, text string, source string")
+    got = [r.text for r in line_dedup.drop_boilerplate(table).orderBy("doc_id").collect()]
+    cut = plain_boilerplate(pages, line_dedup.MAX_SHARE)
+    assert cut["site"] == cut["other"] == {"Menu", "About us", "All rights reserved"}
+    assert got == [t if t is None else "\n".join(line for line in t.split("\n") if line not in cut[s]) for t, s in pages]
+
+
 def test_toxicity_on_texts_left_out(spark):
     # Made-up insults stand among ordinary words.
     bad = ["blorgwit", "snarfhead", "grumpledolt"]
