@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.operators.catalog import with_catalog
+from shelfscope.operators.selection import quantiles, value_counts
 from shelfscope.schemas import FEEDS
 
 
@@ -83,13 +84,15 @@ def source_comparison(catalog: DataFrame) -> DataFrame:
     """Per data source: price, rating and review statistics and distinct products."""
     products = catalog.select("data_source", "clean_product_id").distinct().groupBy("data_source").agg(
         F.count("*").alias("unique_products"))
-    return (catalog.groupBy("data_source")
-            .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"),
-                 F.median("price").alias("price_median"), F.stddev_samp("price").alias("price_std"),
-                 F.avg("rating_value").alias("rating_mean"), F.count("rating_value").alias("rating_count"),
-                 F.avg("review_count_value").alias("review_mean"),
-                 F.coalesce(F.sum("review_count_value"), F.lit(0)).alias("review_sum"))
-            .join(products, "data_source"))
+    median = quantiles(value_counts(catalog, ["data_source"], "price"), ["data_source"], {"price_median": 0.5})
+    figures = (catalog.groupBy("data_source")
+               .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"), F.stddev_samp("price").alias("price_std"),
+                    F.avg("rating_value").alias("rating_mean"), F.count("rating_value").alias("rating_count"),
+                    F.avg("review_count_value").alias("review_mean"),
+                    F.coalesce(F.sum("review_count_value"), F.lit(0)).alias("review_sum"))
+               .join(products, "data_source").join(median, "data_source", "left"))
+    return figures.select("data_source", "rows", "price_mean", "price_median", "price_std", "rating_mean", "rating_count",
+                          "review_mean", "review_sum", "unique_products")
 
 
 SOURCE_COMPARISON_SQL = with_catalog("""

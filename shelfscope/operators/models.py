@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.functions.distributions import p_value_udf, t975_udf
+from shelfscope.operators.selection import quantiles, range_of, value_counts
 from shelfscope.operators.stats import complete_cases, segmentation_rows, trim_outliers
 from shelfscope.session import checkpoint_root
 
@@ -179,14 +180,18 @@ def silhouette_scores(points: DataFrame, model: PriceSegmentation) -> DataFrame:
     for k in model.ks:
         part = points.select(F.lit(k).alias("k"), model.segment_of(k, F.col("price")).alias("g"), "price", "w")
         per_k = part if per_k is None else per_k.unionByName(part)
-    cluster = Window.partitionBy("k", "g")
-    upto = cluster.orderBy("price").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     x, w = F.col("price"), F.col("w")
-    scored = (per_k
-              .withColumn("tot_n", F.sum(w).over(cluster))
-              .withColumn("tot_s", F.sum(x * w).over(cluster))
-              .withColumn("cum_n", F.sum(w).over(upto))
-              .withColumn("cum_s", F.sum(x * w).over(upto)))
+    # Running totals go over ranges of prices first, then over the prices of each range.
+    per_k = per_k.withColumn("range", range_of(x))
+    cluster = Window.partitionBy("k", "g")
+    before = cluster.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_k.groupBy("k", "g", "range").agg(F.sum(w).alias("n"), F.sum(x * w).alias("s")).select(
+        "k", "g", "range", *[F.sum(c).over(cluster).alias(f"tot_{c}") for c in ("n", "s")],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"before_{c}") for c in ("n", "s")])
+    upto = Window.partitionBy("k", "g", "range").orderBy("price")
+    scored = (per_k.join(ranges, ["k", "g", "range"])
+              .withColumn("cum_n", F.col("before_n") + F.sum(w).over(upto))
+              .withColumn("cum_s", F.col("before_s") + F.sum(x * w).over(upto)))
     means = (per_k.groupBy("k", "g").agg((F.sum(x * w) / F.sum(w)).alias("m"))
              .groupBy("k").agg(F.collect_list(F.struct("g", "m")).alias("means")))
     tot_n, tot_s, cum_n, cum_s = F.col("tot_n"), F.col("tot_s"), F.col("cum_n"), F.col("cum_s")
@@ -247,14 +252,14 @@ def price_segmentation_rows(result: SegmentationResult) -> DataFrame:
 
 def segment_profile(segmented: DataFrame) -> DataFrame:
     """Per segment: size and price, rating and review statistics."""
+    median = quantiles(value_counts(segmented, ["segment"], "price"), ["segment"], {"price_median": 0.5})
     return (segmented.groupBy("segment", "label")
-            .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"),
-                 F.median("price").alias("price_median"), F.min("price").alias("price_min"),
+            .agg(F.count("*").alias("rows"), F.avg("price").alias("price_mean"), F.min("price").alias("price_min"),
                  F.max("price").alias("price_max"), F.stddev_samp("price").alias("price_std"),
                  F.avg("rating_value").alias("rating_mean"), F.count("rating_value").alias("rating_count"),
                  F.avg("review_count_value").alias("review_mean"),
                  F.coalesce(F.sum("review_count_value"), F.lit(0)).cast("long").alias("review_sum"))
-            .select("segment", "label", "rows", "price_mean", "price_median", "price_min", "price_max",
+            .join(median, "segment").select("segment", "label", "rows", "price_mean", "price_median", "price_min", "price_max",
                     "price_std", "rating_mean", "rating_count", "review_mean", "review_sum"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfscope.operators.catalog import with_catalog
+from shelfscope.operators.selection import quantiles, value_counts
 from shelfscope.schemas import FEEDS
 
 SOURCE_RANK = {name: i for i, name in enumerate(FEEDS)}
@@ -28,8 +29,13 @@ def _source_rank() -> Column:
 
 
 def quantiles_of(df: DataFrame, *specs: tuple) -> list[Column]:
-    """Several (column, q) quantiles from one aggregation pass, one scalar subquery."""
-    packed = df.agg(F.struct(*[F.percentile(c, q).alias(f"q{i}") for i, (c, q) in enumerate(specs)])).scalar()
+    """Several (column, q) quantiles as one scalar subquery."""
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("own"))
+                                           for c in dict(specs)])).alias("e")).select("e.*")
+    wanted = {f"q{i}": q for i, (_, q) in enumerate(specs)}
+    found = quantiles(value_counts(values, ["column"], "own"), ["column"], wanted)
+    packed = found.agg(F.struct(*[F.max(F.when(F.col("column") == c, F.col(f"q{i}"))).alias(f"q{i}")
+                                  for i, (c, _) in enumerate(specs)])).scalar()
     return [packed[f"q{i}"] for i in range(len(specs))]
 
 
@@ -124,14 +130,13 @@ def with_overall(groups: DataFrame, overall: int, counts: list[str]) -> DataFram
 def measure_stats(catalog: DataFrame, col: str, with_total: bool = False, approx: bool = False) -> DataFrame:
     """n, mean, median, min, max and sample std of ``col``: overall, by category, by source.
 
-    The median is exact by default, which keeps each group's distinct values in memory;
-    ``approx=True`` uses a bounded sketch (rank error at most 1/10,000 of n) for measures
-    with very many distinct values.
+    The median is exact by default; ``approx=True`` takes it from a sketch in the same pass
+    (rank error at most 1/10,000 of n).
     """
-    median = F.percentile_approx(col, 0.5, 10000) if approx else F.median(col)
-    aggs = [F.grouping_id().alias("gid"), F.count(col).alias("n"), F.avg(col).alias("mean"),
-            median.cast("double").alias("median"), F.min(col).cast("double").alias("min"),
+    aggs = [F.grouping_id().alias("gid"), F.count(col).alias("n"), F.avg(col).alias("mean"), F.min(col).cast("double").alias("min"),
             F.max(col).cast("double").alias("max"), F.stddev_samp(col).alias("std")]
+    if approx:
+        aggs.append(F.percentile_approx(col, 0.5, 10000).cast("double").alias("median"))
     if with_total:
         aggs.append(F.coalesce(F.sum(col), F.lit(0)).cast("long").alias("total"))
     g = catalog.groupingSets([[], ["category"], ["data_source"]], "category", "data_source").agg(*aggs)
@@ -141,7 +146,14 @@ def measure_stats(catalog: DataFrame, col: str, with_total: bool = False, approx
     group = (F.when(F.col("gid") == 3, F.lit("all"))
              .when(F.col("gid") == 1, F.col("category")).otherwise(F.col("data_source")))
     cols = ["n", "mean", "median", "min", "max", "std"] + (["total"] if with_total else [])
-    return g.select(level.alias("level"), group.alias("group"), *cols)
+    g = g.withColumns({"level": level, "group": group})
+    if not approx:
+        levels = F.array(*[F.struct(F.lit(name).alias("level"), own.alias("group")) for name, own in (
+            ("overall", F.lit("all")), ("category", F.col("category")), ("data_source", F.col("data_source")))])
+        counts = value_counts(catalog, ["category", "data_source"], col).select(F.explode(levels).alias("e"), "value", "rows")
+        counts = counts.groupBy("e.level", "e.group", "value").agg(F.sum("rows").alias("rows"))
+        g = g.join(quantiles(counts, ["level", "group"], {"median": 0.5}), ["level", "group"], "left")
+    return g.select("level", "group", *cols)
 
 
 def _stats_sql(col: str, with_total: bool = False) -> str:
@@ -235,13 +247,18 @@ def histogram(values: DataFrame) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+#: exp(-x * x / 2) is 0 in double precision from here on.
+KERNEL_REACH = 39
+
+
 def density_curves(values: DataFrame, grid: int = 200) -> DataFrame:
     """Gaussian density of each measure's values, scaled to its histogram counts.
 
     Bandwidth h = s * n^(-1/5) (Scott); ``grid`` points from min to max. Values
     are first reduced to (value, count); each distinct value then adds its
-    kernel at every grid point and Spark sums per (measure, point) with
-    map-side partial aggregation.
+    kernel at the grid points within ``KERNEL_REACH`` bandwidths, as it is 0
+    beyond them, and Spark sums per (measure, point) with map-side partial
+    aggregation.
     """
     stats = (values.groupBy("measure", "bins")
              .agg(F.count("*").alias("n"), F.stddev_samp("v").alias("s"),
@@ -252,11 +269,16 @@ def density_curves(values: DataFrame, grid: int = 200) -> DataFrame:
                      (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
     distinct = values.groupBy("measure", "v").agg(F.count("*").alias("c"))
     j = F.col("point")
-    x = F.when(j == grid - 1, F.col("vmax")).otherwise(j * ((F.col("vmax") - F.col("vmin")) / (grid - 1)) + F.col("vmin"))
-    contrib = (distinct.join(F.broadcast(stats), "measure")
-               .select("measure", "w", "h", "vmin", "vmax", "v", "c",
-                       F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
-               .withColumn("x", x)
+    step = (F.col("vmax") - F.col("vmin")) / (grid - 1)
+    x = F.when(j == grid - 1, F.col("vmax")).otherwise(j * step + F.col("vmin"))
+    first, last = ((F.col("v") + side * KERNEL_REACH * F.col("h") - F.col("vmin")) / step for side in (-1, 1))
+    points = F.sequence(F.greatest(F.ceil(first), F.lit(0)), F.least(F.floor(last), F.lit(grid - 1)))
+    kernels = distinct.join(F.broadcast(stats), "measure").select(
+        "measure", "w", "h", "vmin", "vmax", "v", "c", F.explode(points).alias("point"))
+    # Points that no kernel reaches have a density of 0.
+    every = stats.select("measure", "w", "h", "vmin", "vmax", F.col("vmin").alias("v"), F.lit(0).alias("c"),
+                         F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
+    contrib = (kernels.unionByName(every).withColumn("x", x)
                .withColumn("k", F.col("c") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)))
     return (contrib.groupBy("measure", "point", "x", "w", "h").agg(F.sum("k").alias("ksum"))
             .select("measure", F.col("point").cast("int"), "x",
@@ -317,21 +339,15 @@ def box_stats(values: DataFrame) -> DataFrame:
     Quartiles interpolate linearly; whiskers are the furthest prices within
     1.5 IQR of the quartiles; outliers are prices outside that range.
     """
-    q = (values.groupBy("level", "group")
-         .agg(F.count("price").alias("n"), F.percentile("price", [0.25, 0.5, 0.75]).alias("qs"))
-         .select("level", "group", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                 F.col("qs")[2].alias("q3")))
+    counts = value_counts(values, ["level", "group"], "price")
+    quartiles = quantiles(counts, ["level", "group"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    inside = (F.col("price") >= lo) & (F.col("price") <= hi)
-    figures = (values.join(q, ["level", "group"])
-               .groupBy("level", "group")
-               .agg(F.min(F.when(inside, F.col("price"))).alias("whisker_low"),
-                    F.max(F.when(inside, F.col("price"))).alias("whisker_high"),
-                    F.count_if(~inside).alias("outliers")))
-    return (q.join(figures, ["level", "group"], "left")
-            .select("level", "group", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")))
+    price, rows = F.col("value"), F.col("rows")
+    inside = (price >= F.col("q1") - 1.5 * iqr) & (price <= F.col("q3") + 1.5 * iqr)
+    return (counts.join(quartiles, ["level", "group"]).groupBy("level", "group", "q1", "median", "q3")
+            .agg(F.sum(rows).alias("n"), F.min(F.when(inside, price)).alias("whisker_low"),
+                 F.max(F.when(inside, price)).alias("whisker_high"), F.sum(F.when(inside, 0).otherwise(rows)).alias("outliers"))
+            .select("level", "group", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
 
 
 def box_inputs(catalog: DataFrame, segmented: DataFrame | None = None) -> DataFrame:
@@ -426,9 +442,9 @@ def prime_price_comparison(catalog: DataFrame) -> DataFrame:
     spark = catalog.sparkSession
     flags = F.broadcast(spark.createDataFrame([(True,), (False,)], "is_prime boolean"))
     agg = (catalog.groupBy("is_prime")
-           .agg(F.count("price").alias("n"), F.avg("price").alias("mean_price"),
-                F.median("price").alias("median_price")))
-    return (flags.join(agg, "is_prime", "left")
+           .agg(F.count("price").alias("n"), F.avg("price").alias("mean_price")))
+    median = quantiles(value_counts(catalog, ["is_prime"], "price"), ["is_prime"], {"median_price": 0.5})
+    return (flags.join(agg, "is_prime", "left").join(median, "is_prime", "left")
             .select("is_prime", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean_price", "median_price"))
 
 
