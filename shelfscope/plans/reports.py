@@ -9,7 +9,9 @@ catalog cannot be built the analyses do not start.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +49,49 @@ def _write_sets(spark, sets: dict, out_dir: str, parallel: int = 4) -> DataFrame
     return spark.createDataFrame(index, "result_set string, rows long, location string")
 
 
+#: The exploratory result sets: name, and what makes it of the catalog.
+EXPLORATORY_SETS = {
+    "price_statistics": lambda catalog: stats.measure_stats(catalog, "price"),
+    "rating_statistics": lambda catalog: stats.measure_stats(catalog, "rating_value"),
+    "review_statistics": lambda catalog: stats.measure_stats(catalog, "review_count_value", with_total=True),
+    "discount_statistics": lambda catalog: stats.measure_stats(catalog, "discount_percent"),
+    "category_source_counts": stats.category_source_counts,
+    "category_share": stats.category_share,
+    "category_mean_ranking": stats.category_mean_ranking,
+    "histograms": lambda catalog: stats.histogram(stats.histogram_values(catalog)),
+    "density_curves": lambda catalog: stats.density_curves(stats.histogram_values(catalog)),
+    "price_box_stats": lambda catalog: stats.box_stats(stats.box_inputs(catalog)),
+    "rating_review_crosstab": stats.rating_review_crosstab,
+    "prime_share": stats.prime_share,
+    "prime_price_comparison": stats.prime_price_comparison,
+    "top_by_reviews": lambda catalog: stats.top_rows(catalog, "review_count_value"),
+    "top_by_rating": lambda catalog: stats.top_rows(catalog, "rating_value", min_reviews=100),
+    "top_by_price": lambda catalog: stats.top_rows(catalog, "price"),
+    "price_rating_points": stats.price_rating_points,
+}
+
+
 def exploratory_sets(catalog: DataFrame) -> dict:
     """The exploratory result sets of a catalog, by name (lazy DataFrames)."""
-    values = stats.histogram_values(catalog)
+    return {name: made(catalog) for name, made in EXPLORATORY_SETS.items()}
+
+
+def deep_analysis_sets(catalog: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """What makes each deep-analysis result set; prices are segmented once, when a set first needs it."""
+    segments = cache(lambda: models.segment_prices(catalog))
     return {
-        "price_statistics": stats.measure_stats(catalog, "price"),
-        "rating_statistics": stats.measure_stats(catalog, "rating_value"),
-        "review_statistics": stats.measure_stats(catalog, "review_count_value", with_total=True),
-        "discount_statistics": stats.measure_stats(catalog, "discount_percent"),
-        "category_source_counts": stats.category_source_counts(catalog),
-        "category_share": stats.category_share(catalog),
-        "category_mean_ranking": stats.category_mean_ranking(catalog),
-        "histograms": stats.histogram(values),
-        "density_curves": stats.density_curves(values),
-        "price_box_stats": stats.box_stats(stats.box_inputs(catalog)),
-        "rating_review_crosstab": stats.rating_review_crosstab(catalog),
-        "prime_share": stats.prime_share(catalog),
-        "prime_price_comparison": stats.prime_price_comparison(catalog),
-        "top_by_reviews": stats.top_rows(catalog, "review_count_value"),
-        "top_by_rating": stats.top_rows(catalog, "rating_value", min_reviews=100),
-        "top_by_price": stats.top_rows(catalog, "price"),
-        "price_rating_points": stats.price_rating_points(catalog),
+        "price_segmentation": lambda: models.price_segmentation_rows(segments()),
+        "silhouette_sweep": lambda: segments().sweep,
+        "segment_profile": lambda: models.segment_profile(segments().rows),
+        "segment_mix": lambda: models.segment_mix(segments().rows, segments().k),
+        "price_elasticity": lambda: models.price_elasticity(catalog),
+        "price_elasticity_by_category": lambda: models.price_elasticity_by_category(catalog),
+        "regression_line": lambda: models.regression_line(catalog),
+        "top_elastic_categories": lambda: models.top_elastic_categories(models.price_elasticity_by_category(catalog)),
+        "market_concentration": lambda: market.market_concentration(catalog),
+        "top_concentrated_categories": lambda: market.top_concentrated_categories(market.market_concentration(catalog)),
+        "source_comparison": lambda: market.source_comparison(catalog),
+        "source_overlap": lambda: market.source_overlap(catalog),
     }
 
 
@@ -82,24 +106,7 @@ def deep_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write segments, regressions, concentration and source comparison; returns their index."""
     out_dir = out_dir or run_dir(spark, "deep_analysis_report")
     catalog = _stored_catalog(spark, data_dir, out_dir)
-    seg = models.segment_prices(catalog)
-    concentration = market.market_concentration(catalog)
-    by_cat = models.price_elasticity_by_category(catalog)
-    sets = {
-        "price_segmentation": models.price_segmentation_rows(seg),
-        "silhouette_sweep": seg.sweep,
-        "segment_profile": models.segment_profile(seg.rows),
-        "segment_mix": models.segment_mix(seg.rows, seg.k),
-        "price_elasticity": models.price_elasticity(catalog),
-        "price_elasticity_by_category": by_cat,
-        "regression_line": models.regression_line(catalog),
-        "top_elastic_categories": models.top_elastic_categories(by_cat),
-        "market_concentration": concentration,
-        "top_concentrated_categories": market.top_concentrated_categories(concentration),
-        "source_comparison": market.source_comparison(catalog),
-        "source_overlap": market.source_overlap(catalog),
-    }
-    return _write_sets(spark, sets, out_dir)
+    return _write_sets(spark, {name: made() for name, made in deep_analysis_sets(catalog).items()}, out_dir)
 
 
 # The summary's five sections and the result set each one comes from.

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.operators import models, reviews, scorecards, stats
-from shelfscope.plans import jobs, reports
+from shelfscope.plans import jobs, reports, stakeholder
 
 
 def test_segment_profile(spark):
@@ -59,3 +59,49 @@ def test_report_bundles_list_what_they_wrote(spark, small_dir, bundle):
     assert len({r.result_set for r in index}) == len(index) > 10
     for r in index[::4]:
         assert spark.read.text(r.location).count() == r.rows
+
+
+def test_stakeholder_report_holds_the_figures_of_its_analyses(spark, small_dir, tmp_path):
+    figures = {(r.section, r.group, r.metric): r.value for r in
+               stakeholder.stakeholder_report_run(spark, small_dir, str(tmp_path)).collect()}
+    kpis = jobs.executive_kpis(spark, small_dir).first().asDict()
+    expected = {("summary", "all", m): kpis[m] for m in (
+        "total_rows", "unique_products", "categories", "avg_price", "avg_rating", "segment_count", "price_rating_r")}
+    for job, section, metrics, level in [
+            (jobs.category_share, "market", {"share": "share"}, None), (jobs.price_stats, "market", {"price_mean": "mean"}, "category"),
+            (jobs.rating_stats, "market", {"rating_mean": "mean"}, "category"),
+            (jobs.prime_share, "market", {"prime_fraction": "prime_fraction"}, "category"),
+            (jobs.segment_profile, "segments", {"rows": "rows", "price_mean": "price_mean"}, None),
+            (jobs.market_concentration, "insights", {"hhi": "hhi", "price_cv": "price_cv"}, None)]:
+        for row in map(lambda r: r.asDict(), job(spark, small_dir).collect()):
+            if level is None or row["level"] == level:
+                group = row.get("label") or row.get("group") or row["category"]
+                expected |= {(section, group, metric): row[column] for metric, column in metrics.items()}
+    expected |= {("insights", r.category, "reviews_price_r"): r.r for r in
+                 jobs.price_elasticity_by_category(spark, small_dir).filter("relation = 'reviews_on_price'").collect()}
+    assert set(figures) == set(expected)
+    assert all(figures[k] == (None if v is None else pytest.approx(v, rel=1e-9)) for k, v in expected.items())
+    report = "\n".join(r.value for r in spark.read.text(str(tmp_path / "report")).collect())
+    assert report.count("\n| ") >= len(figures) and "## Price segments" in report
+    stages = spark.read.json(str(tmp_path / "stages")).collect()
+    assert {r.outcome for r in stages} == {"done"} and len(stages) > 25
+
+
+def test_failed_analysis_leaves_only_its_figures_out(spark, small_dir, tmp_path, monkeypatch):
+    def broken(*_):
+        raise ValueError("made to fail for the test")
+    few = {name: reports.EXPLORATORY_SETS[name] for name in ("category_share", "prime_share")}
+    monkeypatch.setattr(reports, "EXPLORATORY_SETS", few | {"prime_share": broken})
+    monkeypatch.setattr(reports, "deep_analysis_sets", lambda catalog: {"price_segmentation": broken})
+    figures = stakeholder.stakeholder_report_run(spark, small_dir, str(tmp_path))
+    assert {r.metric for r in figures.select("metric").distinct().collect()} == {
+        "total_rows", "unique_products", "categories", "avg_price", "avg_rating", "share"}
+    failed = spark.read.json(str(tmp_path / "stages")).filter("outcome = 'failed'").collect()
+    assert sorted((r.stage, r.error) for r in failed) == [(n, "made to fail for the test") for n in ("price_segmentation", "prime_share")]
+
+
+def test_failed_cleaning_stops_the_run(spark, tmp_path):
+    with pytest.raises(Exception):
+        stakeholder.stakeholder_report_run(spark, str(tmp_path / "nothing"), str(tmp_path / "out"))
+    (stage,) = spark.read.json(str(tmp_path / "out" / "stages")).collect()
+    assert (stage.stage, stage.outcome) == ("catalog", "failed")
