@@ -48,7 +48,16 @@ it weighs 1.5 kg and costs 300
 between 1990-1995 and 2001-2010
 score 3-2 after 90 minutes
 born 1967, died 2011
-key = "9f86d081884c7d659a2feaa0c55ad015"
+key = "[secret 9f86d081884c7d659a2feaa0c55ad015]"
+token = "[secret 4be1c0ffee90d1c2a77a81b2c3d4e5f607182934]"
+the secret = "[secret 7a81B2c3D4e5F60718293a4B5c6D7e8F]" is set
+api_key = "[secret 0c55ad0159f86d081884c7d659a2feaac0ffee12]" in the file
+password = "[secret 5d41402abc4b2a76b9719d91]" and user = "anna"
+auth = "[secret 8f14e45fceea167a5a36dedd4bea2543]"!
+ACCESS = "[secret AKEX12AB34CD56EF78909A0B1C2D3E4F]"
+name = "table" and colour = "red"
+size = "204" or width = "12"
+x = 5 and total = 4711
 token=ab12cd34ef56ab78
 id AKEX12AB34CD56EF7890 expired
 commit 4be1c0ffee90d1c2a7 fixed the build

@@ -3,7 +3,8 @@
 The patterns find addresses and numbers written in full. The random field
 labels the words of a text by their shape (``+9``, ``(9)``, ``9-9``, ``x.9@x9.x.x``)
 and their neighbours' shapes. It finds what is written in a similar way but
-escapes the patterns, such as a phone number without its country code.
+escapes the patterns, such as a phone number without its country code, and
+secrets, which have no fixed form: access keys and tokens that a text sets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from shelfscope.llm.labelled_lines import LABELLED_LINES
 from shelfscope.llm.patterns import KINDS, matches
 from shelfscope.llm.text_blocks import struct_array, text_blocks
 
+#: What the random field tells apart: the kinds that have patterns, then those without.
+LABELS = (*KINDS, "secret")
+SECRET = LABELS.index("secret")
+SECRET_PART = re.compile(r"[A-Za-z0-9_+/=-]+")
+
 #: Character classes: 0 white space, 1 lower case or other letter, 2 upper case, 3 digit, then one per mark, then other.
 MARKS = "@.-+(),:;/='\""
 OTHER = 4 + len(MARKS)
@@ -37,7 +43,7 @@ SCHEMA = "struct<n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sh
 
 @dataclass
 class ShapeModel:
-    """Weights of the random field: label 0 is ordinary text, 1 + k is ``KINDS[k]``."""
+    """Weights of the random field: label 0 is ordinary text, 1 + k is ``LABELS[k]``."""
 
     shapes: np.ndarray      # sorted hashes of the known shapes; the row after the last is for unknown ones
     own: np.ndarray         # (shape, label), as are the next two
@@ -181,7 +187,7 @@ def train(texts: list[str], spans: list[list[tuple[int, int, int]]], rounds: int
             labels[np.searchsorted(words.end, offset + start, side="right"):
                    np.searchsorted(words.start, offset + end)] = kind + 1
         offset += len(own) + 1
-    n = len(KINDS) + 1
+    n = len(LABELS) + 1
     shapes, times = np.unique(words.shape, return_counts=True)
     shapes = shapes[times > 1] if (times > 1).any() else np.zeros(1, np.uint64)     # rare ones teach the unknown
     model = ShapeModel(shapes, *[np.zeros((len(shapes) + 2, n)) for _ in range(3)],
@@ -235,7 +241,7 @@ def read_labelled(lines: list[str]) -> tuple[list[str], list[list[tuple[int, int
         for before, kind, data in re.findall(r"(.*?)(?:\[(\w+) ([^]]+)\]|$)", line):
             text += before + data
             if kind:
-                own.append((KINDS.index(kind), len(text) - len(data), len(text)))
+                own.append((LABELS.index(kind), len(text) - len(data), len(text)))
         texts.append(text)
         spans.append(own)
     return texts, spans
@@ -252,7 +258,8 @@ def find_private_data(text: Column, model: ShapeModel | None = None) -> Column:
 
     Spans are listed by kind, then start, and joined by commas. The random
     field adds spans that touch no pattern match, valid or not, so it never
-    overrules a failed check digit. Null texts count as empty.
+    overrules a failed check digit; only a secret may hold digits that look
+    like a failed match. Null texts count as empty.
     """
     model = model or default_model()
 
@@ -305,8 +312,12 @@ def _find(texts: list[str], model: ShapeModel, splitter: _Splitter) -> list[tupl
             body = texts[doc][start:end]
             start += len(body) - len(body.lstrip(EDGE_MARKS.replace("(", "")))
             end -= len(body) - len(body.rstrip(EDGE_MARKS))
-            if start < end and not any(s < end and start < e for _, s, e, _ in found[doc]):
-                added[doc].append((int(labels[first]) - 1, start, end))
+            kind = int(labels[first]) - 1
+            if kind == SECRET:      # only the longest part without marks is the secret
+                start, end = max((m.span() for m in SECRET_PART.finditer(texts[doc], start, end)), default=(0, 0),
+                                 key=lambda span: span[1] - span[0])
+            if start < end and not any(s < end and start < e and (valid or kind != SECRET) for _, s, e, valid in found[doc]):
+                added[doc].append((kind, start, end))
     return [([m[:3] for m in base if m[3]], more) for base, more in zip(found, added)]
 
 
@@ -316,13 +327,13 @@ def _row(base: list, added: list) -> tuple:
 
 
 def _listed(spans: list) -> str:
-    return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
+    return ",".join(f"{LABELS[kind]}:{start}:{end}" for kind, start, end in spans)
 
 
 def _masked(text: str, spans: list) -> str:
     parts, done = [], 0
     for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
         if start >= done:
-            parts += [text[done:start], f"[{KINDS[kind].upper()}]"]
+            parts += [text[done:start], f"[{LABELS[kind].upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
