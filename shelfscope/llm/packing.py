@@ -27,6 +27,8 @@ from shelfscope.session import run_dir
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 0
+#: Where a text holds this string, the vocabulary has a token of its own for it, numbered after all others.
+SPECIAL = "<|endoftext|>"
 SHARD_TOKENS = 1_000_000
 #: Neighbours are put in order in groups of so many, as most sequences need only a few.
 SORTED_NEIGHBOURS = 64
@@ -53,9 +55,9 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     used twice.
     """
     ranks = read_vocabulary(vocabulary_dir, VOCABULARY)
-    size = max(int(line.split()[1]) for line in ranks.splitlines()) + 1
+    size = max(int(line.split()[1]) for line in ranks.splitlines()) + 2
     width = "<u2" if size <= 1 << 16 else "<u4"
-    encoded = _encoded(docs.select(quoted(id_col).alias("doc"), quoted(text_col).alias("text")), ranks, width)
+    encoded = _encoded(docs.select(quoted(id_col).alias("doc"), quoted(text_col).alias("text")), ranks, size - 1, width)
     found, tokens = _term_counts(encoded, size, width)
     order = [f"term{i}" for i in range(SORT_TERMS)] + ["place"]
     tasks = max(1, math.ceil(tokens / (TASK_SHARDS * SHARD_TOKENS)))
@@ -81,20 +83,20 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return rows.select("doc", "ids").mapInArrow(pack, schema)
 
 
-def _encoded(rows: DataFrame, ranks: bytes, width: str) -> DataFrame:
+def _encoded(rows: DataFrame, ranks: bytes, special: int, width: str) -> DataFrame:
     """``(doc, place, ids)``, written once: token ids with the end mark, and the row's place in the input."""
     schema = T.StructType([rows.schema["doc"], T.StructField("place", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each text is met once, so looking up its words would cost more than encoding them.
         encoding = WordEncoder(ranks).encoding
-        end = np.array([END_OF_TEXT], width).tobytes()
+        end, between = (np.array([number], width).tobytes() for number in (END_OF_TEXT, special))
         place = TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
             for block in text_blocks(batch.column(1)):
-                ids = [encoding.encode_to_numpy(t.decode("utf-8", "replace")).astype(width).tobytes() + end
-                       for t in block]
+                ids = [between.join(encoding.encode_to_numpy(part).astype(width).tobytes()
+                                    for part in t.decode("utf-8", "replace").split(SPECIAL)) + end for t in block]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)),
                                                   pa.array(np.arange(place, place + len(block))),
                                                   pa.array(ids, pa.binary())], schema.names)
