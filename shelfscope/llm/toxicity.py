@@ -6,6 +6,9 @@ ordinary dictionary alone and with both. The bytes that the second saves tell
 toxic windows from ordinary ones, also where a word has an ending that the
 labelled texts don't have. Words that are common in ordinary text say nothing
 about toxicity and are left out of the windows.
+
+A text is toxic if all its windows together are, or if some stretch of it is by
+itself, however much clean text stands around it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ LEVEL = 19
 LEAST, MOST = -4, 14
 #: What ends the header of a trained dictionary: its three first offsets.
 HEADER_END = b"\x01\0\0\0\x04\0\0\0\x08\0\0\0"
+#: The share of ordinary texts whose worst stretch sets the bar for stretches.
+ORDINARY_STRETCHES = 0.998
 #: A text is called toxic from this score on.
 CALLED_TOXIC = 0.7
 
@@ -39,6 +44,7 @@ class ToxicityModel:
     both: bytes
     evidence: np.ndarray        # log likelihood ratio by bytes saved in a window
     threshold: float            # sum of evidence from which a text is called toxic
+    stretch_threshold: float    # the same for the stretch of windows with the most evidence
 
 
 class _Scorer:
@@ -98,14 +104,19 @@ def train(texts: list[bytes], toxic: list[bool]) -> ToxicityModel | None:
     shares = [(np.bincount(saved, minlength=MOST - LEAST + 1) + 1.0) / (len(saved) + MOST - LEAST + 1)
               for saved in (bad_saved, good_saved)]
     evidence = np.log(shares[0] / shares[1])
-    return ToxicityModel(common, *dictionaries, evidence, _threshold(
-        _totals(evidence, bad_saved, bad_counts), _totals(evidence, good_saved, good_counts)))
+    (bad_total, _), (good_total, good_stretch) = (
+        _totals(evidence, *own) for own in ((bad_saved, bad_counts), (good_saved, good_counts)))
+    # A stretch is chosen from many, so it has to go beyond what nearly all ordinary texts reach.
+    return ToxicityModel(common, *dictionaries, evidence, _threshold(bad_total, good_total),
+                         float(np.quantile(good_stretch, ORDINARY_STRETCHES)) + 1.0)
 
 
-def _totals(evidence: np.ndarray, saved: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _totals(evidence: np.ndarray, saved: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of evidence over all windows of each text, and over its most toxic stretch."""
     ends = np.concatenate([[0.0], np.cumsum(evidence[saved])])
     last = np.cumsum(counts)
-    return ends[last] - ends[last - counts]
+    stretches = [(own - np.minimum.accumulate(own)).max() for own in (ends[e - n:e + 1] for e, n in zip(last, counts))]
+    return ends[last] - ends[last - counts], np.array(stretches, np.float64)
 
 
 def _dictionary(samples: list[bytes], size: int, segment: int) -> tuple[bytes, bytes]:
@@ -161,13 +172,16 @@ def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
     """
     if model is None:
         return F.lit(0.0)
-    bias = np.log(CALLED_TOXIC / (1 - CALLED_TOXIC)) - model.threshold
+    bias = np.log(CALLED_TOXIC / (1 - CALLED_TOXIC))
+
+    def excess(total: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        return np.maximum(total - model.threshold, stretch - model.stretch_threshold)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model.common, model.ordinary, model.both)
         for texts in batches:
-            totals = [_totals(model.evidence, *scorer.savings(block)) for block in text_blocks(texts)]
-            yield pa.array(1 / (1 + np.exp(-np.concatenate([*totals, []]).clip(-500, 500) - bias)), pa.float64())
+            beyond = [excess(*_totals(model.evidence, *scorer.savings(block))) for block in text_blocks(texts)]
+            yield pa.array(1 / (1 + np.exp(-np.concatenate([*beyond, []]).clip(-500, 500) - bias)), pa.float64())
 
     return score.asNondeterministic()(text)

@@ -79,7 +79,6 @@ def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = [(i, t) for i, (_, t) in enumerate([*ODD_TEXTS, (0, " lead  and\n trail "), (0, "it's <|endoftext|> 3½"),
                                                *[(0, prose(i, 100 + 37 * i)) for i in range(40)]])]
     pieces = packing.pack_documents(documents(spark, rows).coalesce(1)).collect()

@@ -90,6 +90,16 @@ def test_private_data_in_odd_texts(spark):
     assert found[-1].p.spans == "" and found[0].p.spans == ""
 
 
+def test_secrets_are_found_by_their_shape_and_place(spark):
+    # All secrets are made up.
+    rnd = np.random.default_rng(9)
+    made = ["".join(rnd.choice(list("0123456789abcdef"), n)) for n in (40, 40, 40, 32, 48)]
+    texts = [f'{prose(i, 9)} token = "{secret}" {prose(i + 1, 9)}' for i, secret in enumerate(made)]
+    texts += [f"commit {made[0]} fixed it", f"{prose(3)} {made[1]}", 'name = "garden" and size = "204"']
+    found = documents(spark, list(enumerate(texts))).select(private_data.mask_private_data(F.col("text"))).collect()
+    assert [r[0] for r in found] == [t.replace(s, "[SECRET]") for t, s in zip(texts, made)] + texts[len(made):]
+
+
 def test_shape_model_on_lines_left_out():
     texts, spans = private_data.read_labelled(private_data.LABELLED_LINES)
     right = total = 0
@@ -216,3 +226,10 @@ def test_toxicity_on_texts_left_out(spark):
     called = [s >= toxicity.CALLED_TOXIC for s in scores]
     assert called[:30] == toxic[120:] and not any(called[30:37]) and all(0 <= s <= 1 for s in scores)
     assert toxicity.train([b"few"], [True]) is None
+    # A toxic passage stays toxic among a lot of clean text, and clean text of that length stays clean.
+    clean = [" ".join(texts[i] for i in range(1, 120, 3)) for _ in range(2)]
+    assert len(clean[0]) > 10_000
+    passage = " ".join(texts[i] for i in range(120, 129, 3))
+    rows = documents(spark, [(0, clean[0] + " " + passage + " " + clean[1]), (1, clean[0] + " " + clean[1])])
+    long = rows.orderBy("doc_id").select(toxicity.toxicity_score(F.col("text"), model)).collect()
+    assert long[0][0] >= toxicity.CALLED_TOXIC > long[1][0]
