@@ -24,7 +24,8 @@ from shelfscope.llm.text_blocks import read_vocabulary, text_blocks
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"        # stands for a space in pieces
 WORD = re.compile(" *[^ ]+| +")
-REMEMBERED_WORDS = 300_000
+#: Longer words, as in texts without spaces, hardly come again.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 64
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -105,7 +106,9 @@ class PieceEncoder:
         for word in WORD.findall(text) if self.by_word else [text]:
             own = self.known.get(word)
             if own is None:
-                own = self.known[word] = np.array(self.best_path(word.replace(" ", SPACE)), np.int32).tobytes()
+                own = np.array(self.best_path(word.replace(" ", SPACE)), np.int32).tobytes()
+                if len(word) <= REMEMBERED_LENGTH:
+                    self.known[word] = own
             ids.append(own)
         return b"".join(ids)
 

@@ -25,7 +25,8 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 VOCABULARY = "piece_bpe_32k.model"
 #: Words remembered per task before the memory of them is started anew.
-REMEMBERED_WORDS = 100_000
+#: Words of texts without spaces can be very long, so their tokens are limited too.
+REMEMBERED_WORDS, REMEMBERED_TOKENS = 100_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ class _Meter:
         self.letters = np.concatenate([self.letters, chars - marks])
 
     def measure(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        if len(self.codes) > REMEMBERED_WORDS:
+        if len(self.codes) > REMEMBERED_WORDS or len(self.tokens) > REMEMBERED_TOKENS:
             self._forget()
         split = [t.split() for t in texts]          # bytes split at ASCII white space only
         counts = np.fromiter(map(len, split), np.int64, len(split))

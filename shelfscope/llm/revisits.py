@@ -45,7 +45,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     response is earlier. ``response_id`` names the response, whose body is not
     copied. ``headers`` are merged for resolved and unchecked revisits, the
     revisit's own otherwise. Of responses at the same time the largest
-    ``record_id`` counts. Rows without URL or time are ``missing``.
+    ``record_id`` counts. Revisits without URL or time are ``missing``; repeated
+    revisits each have a row.
 
     Only one row per URL and time slice meets in a task before the slices are
     matched, so a URL with very many captures is spread over tasks.
@@ -53,7 +54,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     rows = captures.filter(F.col("status").isin(200, 304)).select(
         "record_id", "url", "captured_at", canonical_url(F.col("url")).alias("page"),
         F.unix_micros("captured_at").alias("at"), (F.col("status") == 304).alias("revisit"), "headers")
-    rows = rows.withColumn("slice", F.floor(F.col("at") / (SLICE_SECONDS * 1_000_000)))
+    placed = F.col("page").isNotNull() & F.col("at").isNotNull()
+    nowhere = rows.filter("revisit").filter(~placed).select(
+        "record_id", "url", "captured_at", F.lit("missing").alias("state"), F.lit(None).cast(rows.schema["record_id"].dataType)
+        .alias("response_id"), "headers")       # any number of them, so they must not meet in one task
+    rows = rows.filter(placed).withColumn("slice", F.floor(F.col("at") / (SLICE_SECONDS * 1_000_000)))
     response = F.when(~F.col("revisit"), F.struct("at", "record_id", "headers"))
     slices = rows.groupBy("page", "slice").agg(F.max(response).alias("latest"))
     earlier = Window.partitionBy("page").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,12 +66,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     within = Window.partitionBy("page", "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     found = rows.withColumn("own", F.max(response).over(within)).filter("revisit").join(
         slices, ["page", "slice"], "left")
-    stored = F.when(F.col("page").isNotNull() & F.col("at").isNotNull(), F.coalesce("own", "carried"))
-    found = found.withColumn("stored", stored).withColumn("state", _state(F.col("stored"), F.col("headers")))
+    found = found.withColumn("stored", F.coalesce("own", "carried")).withColumn("state", _state(F.col("stored"), F.col("headers")))
     merged = F.when(F.col("state").isin("resolved", "unchecked"),
                     merge_headers(F.col("stored.headers"), F.col("headers"))).otherwise(F.col("headers"))
     return found.select("record_id", "url", "captured_at", "state", F.col("stored.record_id").alias("response_id"),
-                        merged.alias("headers"))
+                        merged.alias("headers")).union(nowhere)
 
 
 def _state(stored: Column, headers: Column) -> Column:

@@ -41,7 +41,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
             blocks = [_fingerprints(block, shingle_words) for block in text_blocks(texts)]
             yield pa.array(np.concatenate(blocks) if blocks else [], pa.int64())
 
-    return hashed(text)
+    return hashed.asNondeterministic()(text)        # else Spark may hash a text twice, once to filter by it
 
 
 def _fingerprints(texts: list[bytes], k: int) -> np.ndarray:

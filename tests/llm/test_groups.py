@@ -73,6 +73,11 @@ def test_near_duplicates_of_odd_documents(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_are_hashed_once_a_pass(spark, capsys):
+    simhash.drop_near_duplicates(documents(spark)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_packing_keeps_every_token_once(spark):
     import os
 

@@ -155,6 +155,17 @@ def test_piece_path_is_the_best_of_all(encoder):
         assert sum(names.get(i, 0.0) for i in ids) + unknown * encoder.unknown == pytest.approx(best(word))
 
 
+def test_memories_of_words_stay_small():
+    text = "".join(chr(0x4E00 + i % 5000) for i in range(100_000))
+    encoder = pieces.PieceEncoder(read_vocabulary(None, pieces.VOCABULARY))
+    encoder.encode_all([text.encode(), b"one two"])
+    assert sum(map(len, encoder.known)) < 1000
+    meter = quality._Meter(read_vocabulary(None, quality.VOCABULARY))
+    for i in range(12):
+        meter.measure([(text + str(i)).encode()])
+    assert len(meter.tokens) <= quality.REMEMBERED_TOKENS + 4 * len(text)
+
+
 def test_pieces_of_odd_texts(spark):
     rows = documents(spark).withColumn("ids", pieces.encode_pieces(F.col("text"))).withColumn(
         "back", pieces.decode_pieces(F.col("ids"))).select("text", "back").collect()
