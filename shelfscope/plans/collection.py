@@ -25,7 +25,7 @@ def _pages(spark, data_dir):
 
 def _url_slug(url_col, after: int = 1):
     """The path segment ``after`` places past the host: '/trends/snacks/?pg=2' -> 'snacks'."""
-    path = F.regexp_extract(url_col, r"^https?://[^/]+(/[^?#]*)", 1)
+    path = F.regexp_extract(absolute_url(url_col), r"^https?://[^/]+(/[^?#]*)", 1)
     return F.try_element_at(F.split(path, "/"), F.lit(after + 2))
 
 
@@ -104,11 +104,16 @@ REVIEW_TEXT_COLUMNS = ["review_id", "review_title", "review_rating", "review_dat
                        "reviewer_name", "review_text", "helpful_votes", "review_images", "review_video"]
 
 
-def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per review block; the product id comes from the page URL."""
+def extract_reviews(spark: SparkSession, data_dir: str, review_urls_only: bool = False) -> DataFrame:
+    """One row per review block; the product id comes from the page URL.
+
+    ``review_urls_only`` leaves out pages whose URL is a product page's.
+    """
     pages = ex.ok_pages(_pages(spark, data_dir), "reviews")
     found = ex.extract_records(pages, ex.REVIEW_SPEC, keep=("page_id", "url", "fetched_at"))
     page_product = non_empty(F.regexp_extract("url", r"/product-reviews/([A-Z0-9]{10})", 1))
+    if review_urls_only:
+        found = found.filter(page_product.isNotNull())
     found = found.withColumns({"product_id": F.coalesce(page_product, product_id_from_url(F.col("url"))),
                                "crawled_at": F.col("fetched_at")})
     return ex.with_missing(found, ["page_id", "product_id", "pos", "crawled_at", *REVIEW_TEXT_COLUMNS],
@@ -117,7 +122,7 @@ def extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collected_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star counts and most common words per product, from the stored review pages."""
-    return sentiment_with_words(extract_reviews(spark, data_dir))
+    return sentiment_with_words(extract_reviews(spark, data_dir, review_urls_only=True))
 
 
 def sentiment_with_words(found: DataFrame, n: int = 10) -> DataFrame:

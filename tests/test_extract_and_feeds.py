@@ -246,3 +246,8 @@ def test_feed_lines_round_trip_sets_bad_lines_aside(spark, small_dir):
     assert spark.read.parquet(os.path.join(out, "bad")).count() == 1
     assert back.count() == raw.count()
     assert sorted(r["record_id"] for r in back.collect()) == sorted(r["record_id"] for r in raw.collect())
+
+
+def test_list_pages_with_relative_urls_have_a_category(spark):
+    urls = spark.createDataFrame([("/trends/snacks/?pg=2",), ("https://shop.example.com/trends/snacks",)], "url string")
+    assert {r[0] for r in urls.select(collection._url_slug(F.col("url"))).collect()} == {"snacks"}
