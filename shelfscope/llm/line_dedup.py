@@ -46,9 +46,8 @@ def boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str
     shared = _beside_lines(pages.select("host", F.split("text", "\n").alias("all"), F.hash("text").alias("spread")), repeated)
     shared = shared.filter(F.col("lines").isNotNull()).select(
         "host", F.filter("all", _is_among).alias("common"), F.array_join(F.filter("all", lambda line: ~_is_among(line)), "").alias("own"))
-    own = F.regexp_replace("own", r"\s+", "")
-    size = F.length(own) + F.length(F.regexp_replace(F.array_join("common", ""), r"\s+", ""))
-    shared = shared.filter(F.length(own) >= OWN_SHARE * size).select(
+    size = F.length("own") + F.length(F.array_join("common", ""))
+    shared = shared.filter(F.length("own") >= OWN_SHARE * size).select(
         "host", F.xxhash64("own").alias("own"), F.explode(F.array_distinct(_line_hashes(F.col("common")))).alias("line"))
     return frequent(shared, F.count_distinct("own"))
 

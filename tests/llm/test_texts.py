@@ -201,7 +201,7 @@ def plain_boilerplate(pages, max_share, min_pages=5):
         enough = lambda n: n >= min_pages and n > max_share * len(texts)
         repeated = {line for t in texts for line in t if line and enough(sum(line in other for other in texts))}
         own = [[line for line in t if line not in repeated] for t in texts]
-        size = lambda lines: len(re.sub(r"\s+", "", "".join(lines)))
+        size = lambda lines: len("".join(lines))
         cut[site] = {line for line in repeated if enough(len({
             tuple(o) for t, o in zip(texts, own) if line in t and size(o) >= 0.25 * size(t)}))}
     return cut
