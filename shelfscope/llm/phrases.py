@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from shelfscope.llm.text_blocks import quoted
 from shelfscope.session import checkpoint_root
 
-#: Texts are cut into suffixes in blocks of so many bytes, and sorted in groups of about so many suffixes.
-BLOCK_BYTES, GROUP_SUFFIXES = 4 << 20, 50_000
+#: Texts are cut into suffixes in blocks of so many bytes.
+BLOCK_BYTES = 4 << 20
+#: Suffixes are sorted in at least so many groups, of at most about so many suffixes. A block has a list for
+#: each group, so more groups than needed would only cut these lists into pieces.
+GROUPS, GROUP_SUFFIXES = 128, 1_000_000
 #: One text in so many shows which beginnings are common; at most so many are spread.
 SAMPLE, COMMON = 100, 10_000
 #: The ASCII characters that end a piece become dots, upper case becomes lower case.
@@ -117,21 +120,21 @@ def _plan(texts: DataFrame, max_words: int) -> tuple[int, dict[str, set[bytes]]]
             found = [(pa.array([b""], pa.binary()), np.array([suffixes.shape[1]]))]
             for length in range(1, max_words):
                 own, n = _distinct(suffixes[:length], len(words))
-                often = n > GROUP_SUFFIXES // SAMPLE // 8
+                often = n > suffixes.shape[1] // (16 * GROUPS)
                 found.append((_joined(words, own[:, often]), n[often]))
             for phrases, n in found:
                 yield pa.record_batch([pa.array([lang] * len(n), pa.string()), phrases, pa.array(n)], ["lang", "phrase", "n"])
 
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
     counts = sample.mapInArrow(cut, "lang string, phrase binary, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    rows = counts.orderBy(F.desc("n")).limit(COMMON).collect()
+    total = sum(row.n for row in rows if not row.phrase)
+    groups = max(GROUPS, total * SAMPLE // GROUP_SUFFIXES)
     common: dict[str, set[bytes]] = {}
-    total = 0
-    for row in counts.filter(F.col("n") > GROUP_SUFFIXES // SAMPLE // 2).orderBy(F.desc("n")).limit(COMMON).collect():
-        if row.phrase:
+    for row in rows:
+        if row.phrase and row.n > total / groups / 2:
             common.setdefault(row.lang, set()).add(bytes(row.phrase))
-        else:
-            total += row.n
-    return max(1, total * SAMPLE // GROUP_SUFFIXES), common
+    return groups, common
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

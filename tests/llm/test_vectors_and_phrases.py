@@ -144,6 +144,7 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, longest, spread):
     if spread:
         monkeypatch.setattr(phrases, "SAMPLE", 1)
         monkeypatch.setattr(phrases, "GROUP_SUFFIXES", 800)
+        monkeypatch.setattr(phrases, "GROUPS", 8)
         monkeypatch.setattr(phrases, "BLOCK_BYTES", 3000)
     docs = odd_documents(spark)
     rows = [(r.lang, r.text) for r in docs.select("lang", "text").collect()]
@@ -161,6 +162,7 @@ def test_collocations_of_no_documents(spark):
 def test_common_beginnings_are_spread(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SAMPLE", 1)
     monkeypatch.setattr(phrases, "GROUP_SUFFIXES", 800)
+    monkeypatch.setattr(phrases, "GROUPS", 8)
     texts = odd_documents(spark).select(F.lit("en").alias("lang"), F.col("text").cast("binary").alias("text"))
     routes, common = phrases._plan(texts, 3)
     assert routes > 10 and {b"buy", b"buy now"} <= common["en"]
