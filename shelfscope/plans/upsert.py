@@ -1,11 +1,13 @@
 """Keep a current-state listing table by merging ingest batches.
 
-Batches are feed records grouped by the UTC date of ``ingested_at``. Each run
-merges the records that no earlier run has merged into a new version of the
-state table, writes their ids beside it, and then records the version in a
-commit file. A version without a commit is ignored and rewritten on the next
-run. So replaying a batch is a no-op, rows that reach a day after it was first
-merged are added once, and resuming after a stop never counts a record twice.
+Batches are feed records grouped by the UTC date of ``ingested_at``. The state
+is split into parts by a hash of the listing key. Each run takes the records
+that no earlier run has merged, writes new versions of the parts that hold
+their keys and leaves all others alone, writes the records' ids beside them,
+and then records the version and its parts in a commit file. A version without
+a commit is ignored and rewritten on the next run. So replaying a batch is a
+no-op, rows that reach a day after it was first merged are added once, and
+resuming after a stop never counts a record twice.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.parsing import utc_date
 from shelfscope.operators import catalog as cat
-from shelfscope.session import path_exists, run_dir
+from shelfscope.session import checkpoint_root, path_exists, run_dir
 from shelfscope.sources.tables import read_table
 
 EPOCH, ONE_DAY = dt.date(1970, 1, 1), dt.timedelta(days=1)
@@ -62,59 +64,88 @@ def state_view(state: DataFrame) -> DataFrame:
 
 
 class ListingStateTable:
-    """A versioned Parquet state table with a commit log of applied batches."""
+    """A Parquet state table in parts with versions of their own, and a log of the merged batches.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``parts`` counts for a new table only; an existing one keeps the number it
+    was made with. A run reads and writes whole parts, so choose enough of them
+    for a part to fit a task.
+    """
+
+    COMMIT = "version long, parts int, touched array<int>, batches array<string>"
+
+    def __init__(self, spark: SparkSession, path: str, parts: int = 64):
         self.spark, self.path = spark, path
-        self.commit_dir = os.path.join(path, "_commits")
+        self.commit_dir, self.records_dir = (os.path.join(path, name) for name in ("_commits", "_records"))
+        self.parts = next((c["parts"] for c in self.commits()), parts)
 
-    def commits(self) -> list:
-        """``(version, batch)`` of every merge; an unreadable log raises an error."""
+    def commits(self) -> list[Row]:
+        """The merges so far, oldest first; an unreadable log raises an error."""
         if not path_exists(self.spark, self.commit_dir):
             return []
         rows = (self.spark.read.option("recursiveFileLookup", "true").option("mode", "FAILFAST")
-                .schema("version long, batch string").json(self.commit_dir).collect())
-        return [(int(r["version"]), str(r["batch"])) for r in rows]
+                .schema(self.COMMIT).json(self.commit_dir).collect())
+        return sorted(rows, key=lambda c: c["version"])
+
+    def part_versions(self) -> dict[int, int]:
+        """The version that holds the current rows of each part."""
+        return {part: c["version"] for c in self.commits() for part in c["touched"]}
 
-    def current(self) -> tuple[int, DataFrame | None]:
-        commits = self.commits()
-        if not commits:
-            return 0, None
-        version = max(v for v, _ in commits)
-        return version, self.spark.read.parquet(os.path.join(self.path, f"v{version}"))
+    def current(self, parts: set[int] | None = None) -> tuple[int, DataFrame | None]:
+        """The last version, and the state rows of ``parts`` (of all by default)."""
+        version = max((c["version"] for c in self.commits()), default=0)
+        paths = [os.path.join(self.path, f"v{v}", f"part={part}") for part, v in self.part_versions().items()
+                 if parts is None or part in parts]
+        return version, self.spark.read.parquet(*paths) if paths else None
 
-    def applied(self) -> set:
-        return {b for _, b in self.commits()}
+    def applied(self) -> set[str]:
+        return {batch for c in self.commits() for batch in c["batches"]}
+
+    def _part(self, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(self.parts)).cast("int")
 
     def _unmerged(self, raw: DataFrame) -> DataFrame:
         """Rows of ``raw`` whose record no committed version holds."""
-        versions = sorted({v for v, _ in self.commits()})
+        versions = [c["version"] for c in self.commits()]
         if not versions:
             return raw
-        merged = self.spark.read.schema("record_id long").parquet(
-            *[os.path.join(self.path, "_records", f"v{v}") for v in versions])
-        return raw.join(merged, "record_id", "left_anti")
+        # Few new records meet few of the old ids: only their parts are read.
+        asked = [r[0] for r in raw.select(self._part("record_id")).distinct().collect()]
+        merged = (self.spark.read.schema("record_id long, version long, id_part int").parquet(self.records_dir)
+                  .filter(F.col("version").isin(versions) & F.col("id_part").isin(asked)))
+        return raw.join(merged.select("record_id"), "record_id", "left_anti")
 
-    def apply(self, raw: DataFrame, max_batches: int | None = None) -> list:
+    def apply(self, raw: DataFrame, max_batches: int | None = None) -> list[str]:
         """Merge pending records of ``raw`` (of all days, or of the oldest ``max_batches``); returns the days."""
         day = utc_date("ingested_at")
         days = self._unmerged(raw.select("record_id", "ingested_at")).select(day.alias("d")).distinct().collect()
         pending = sorted(r["d"] for r in days if r["d"] is not None)[: max_batches or None]
         if not pending:
             return []
-        version, state = self.current()
         # The range reaches the Parquet scan, the exact days don't.
         start, end = (F.timestamp_seconds(F.lit((d - EPOCH).days * 86400)) for d in (pending[0], pending[-1] + ONE_DAY))
-        part = raw.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end) & day.isin(pending))
-        part = self._unmerged(part)
-        name = f"v{version + 1}"
-        merge_state(state, batch_observations(part)).write.mode("overwrite").parquet(os.path.join(self.path, name))
-        part.select("record_id").distinct().write.mode("overwrite").parquet(os.path.join(self.path, "_records", name))
+        new = self._unmerged(raw.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)
+                                        & day.isin(pending)))
+        checkpoint_root(self.spark)
+        batch = batch_observations(new).checkpoint()        # read for its parts, then merged
+        touched = {r[0] for r in batch.select(self._part(*STATE_KEY)).distinct().collect()}
+        version, state = self.current(touched)
+        version += 1
+        if touched:
+            self._write(merge_state(state, batch).withColumn("part", self._part(*STATE_KEY)), "part",
+                        os.path.join(self.path, f"v{version}"))
+        self._write(new.select("record_id", self._part("record_id").alias("id_part")).distinct(), "id_part",
+                    os.path.join(self.records_dir, f"version={version}"))
         batches = [d.isoformat() for d in pending]
-        commit = self.spark.createDataFrame([(version + 1, b) for b in batches], "version long, batch string")
-        commit.coalesce(1).write.mode("overwrite").json(os.path.join(self.commit_dir, name))
+        commit = self.spark.createDataFrame([(version, self.parts, sorted(touched), batches)], self.COMMIT)
+        commit.coalesce(1).write.mode("overwrite").json(os.path.join(self.commit_dir, f"v{version}"))
         return batches
 
+    @staticmethod
+    def _write(rows: DataFrame, part: str, path: str) -> None:
+        """Write a folder for each part; what an unfinished run left at ``path`` goes."""
+        (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(part).parquet(path))
+
     def table(self) -> DataFrame:
         _, state = self.current()
         if state is None:

@@ -109,6 +109,31 @@ def test_upsert_adds_late_rows_of_a_merged_day_once(spark, small_dir):
     assert rows(table.table(), upsert.STATE_COLUMNS) == rows(whole, upsert.STATE_COLUMNS)
 
 
+def test_upsert_of_one_record_rewrites_one_part(spark, small_dir):
+    raw = read_table(spark, small_dir, "feed_records")
+    one = cat.valid_listings(raw).agg(F.max("record_id")).first()[0]
+    path = os.path.join(scratch(spark, "parts-"), "t")
+    upsert.ListingStateTable(spark, path, parts=16).apply(raw.filter(F.col("record_id") != one))
+    table = upsert.ListingStateTable(spark, path)                       # keeps its 16 parts
+    before = table.part_versions()
+    assert set(before) == set(range(16)) and set(before.values()) == {1}
+    assert len(table.apply(raw.filter(F.col("record_id") == one))) == 1
+    after = table.part_versions()
+    assert sorted(after.values()) == [1] * 15 + [2]
+    assert [c for c in os.listdir(os.path.join(path, "v2")) if c.startswith("part=")] == \
+        [f"part={part}" for part, version in after.items() if version == 2]
+    whole = upsert.state_view(upsert.merge_state(None, upsert.batch_observations(raw)))
+    assert rows(table.table(), upsert.STATE_COLUMNS) == rows(whole, upsert.STATE_COLUMNS)
+
+
+def test_upsert_records_batches_without_valid_listings(spark, small_dir):
+    raw = read_table(spark, small_dir, "feed_records")
+    unnamed = raw.limit(5).withColumn("product_name", F.lit(None).cast("string"))
+    table = upsert.ListingStateTable(spark, os.path.join(scratch(spark, "none-"), "t"))
+    assert table.apply(unnamed) and not table.apply(unnamed)
+    assert table.table().count() == 0 and table.applied()
+
+
 def test_streams_read_tables_of_one_file(spark, small_dir):
     got = feed_arrival.feed_arrival_stream(spark, small_dir)
     assert rows(got, got.columns) == rows(feed_arrival.arrival_counts(read_table(spark, small_dir, "feed_records")), got.columns)
