@@ -203,12 +203,40 @@ def test_nearest_vectors(spark):
     assert hash_forest.nearest(table.limit(0), queries).count() == 0
 
 
+def test_nearest_vectors_of_several_shards_and_lengths(spark):
+    rnd = np.random.default_rng(4)
+    vectors = {i: rnd.normal(size=8 if i % 3 else 5) for i in range(900)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = hash_forest.nearest(table, table.filter("vec_id % 90 < 2"), shard_rows=200, patience=1000.0)
+    got = [(r.query_id, r.rank, r.vec_id) for r in found.orderBy("query_id", "rank").collect()]
+    expected = []
+    for query in (i for i in vectors if i % 90 < 2):
+        others = [i for i, v in vectors.items() if i != query and len(v) == len(vectors[query])]
+        others.sort(key=lambda i: (np.linalg.norm(vectors[i] - vectors[query]), i))
+        expected += [(query, rank, i) for rank, i in enumerate(others[:10], 1)]
+    assert got == expected
+
+
+def test_search_among_clusters_compares_few_vectors():
+    rnd = np.random.default_rng(1)
+    vectors = (rnd.normal(size=(100, 1, 64)) + 0.3 * rnd.normal(size=(100, 100, 64))).reshape(-1, 64)
+    ids = np.arange(len(vectors))
+    forest = hash_forest.Forest(ids, vectors, 16)
+    query, found, _ = forest.nearest(ids[::100], vectors[::100], 10, 2.0)
+    assert forest.compared < 0.1 * len(vectors) * 100
+    hits = 0
+    for q in ids[::100]:
+        distance = ((vectors - vectors[q]) ** 2).sum(axis=1)
+        distance[q] = np.inf
+        hits += len(set(np.argsort(distance)[:10]) & set(found[query == q]))
+    assert hits >= 0.9 * 10 * 100
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 10, 14, 20, 100])
 def test_small_tables_give_all_neighbours_asked_for(n):
     rnd = np.random.default_rng(n)
     vectors = rnd.normal(size=(n, 16))
     vectors[:8] = vectors[0] + rnd.normal(size=(min(n, 8), 16)) / 1000      # near copies
-    rows = np.arange(n), vectors
-    query, found, _ = hash_forest._search(rows, rows, 10, 32, 1.5)
+    query, found, _ = hash_forest.Forest(np.arange(n), vectors, 16).nearest(np.arange(n), vectors, 10, 2.0)
     assert np.bincount(query, minlength=n).tolist() == [min(10, n - 1)] * n
     assert all(len(set(found[query == q])) == min(10, n - 1) for q in range(n))
