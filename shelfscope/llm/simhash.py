@@ -72,12 +72,14 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, column: s
     """``(a, b)`` links, a < b, between distinct fingerprints at most ``max_distance`` bits apart.
 
     Pairs that meet at a common value are checked on their full bits, so no
-    wrong link is returned, and none is missed. Nulls are left out.
+    wrong link is returned, and none is missed. Nulls are left out. Spark takes
+    the emitted values for no larger than the fingerprints they come from, so
+    the join is told to sort and merge them, not to send them to the driver.
     """
     own = fingerprints.select(F.col(column).alias("own")).filter(F.col("own").isNotNull()).distinct()
     met = own.select("own", F.explode(_ball(F.col("own"), max_distance)).alias("value"))
     a, b = F.col("x.own"), F.col("y.own")       # both sides of the join read one shuffle
-    return met.alias("x").join(met.alias("y"), F.col("x.value") == F.col("y.value")).filter(
+    return met.alias("x").join(met.alias("y").hint("merge"), F.col("x.value") == F.col("y.value")).filter(
         (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).select(a.alias("a"), b.alias("b")).distinct()
 
 

@@ -78,6 +78,14 @@ def test_texts_are_hashed_once_a_pass(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_emitted_values_are_not_broadcast(spark, capsys):
+    links = simhash.close_fingerprints(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    links.collect()
+    links.explain()                             # after a run it shows the joins that were used
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_packing_keeps_every_token_once(spark):
     import os
 
