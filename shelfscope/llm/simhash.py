@@ -122,7 +122,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = groups.filter(F.col("fingerprint") == F.col("first")).select("first", "component_id")
     rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), quoted(id_col).alias("id"),
                        fingerprint(quoted(text_col), shingle_words).alias("fingerprint"))
-    kept = rows.join(first, (F.col("fingerprint") == F.col("first")) & F.col("id").eqNullSafe(F.col("component_id")))
+    # Compressed files make long texts look small enough to broadcast.
+    kept = rows.join(first.hint("merge"),
+                     (F.col("fingerprint") == F.col("first")) & F.col("id").eqNullSafe(F.col("component_id")))
     return kept.dropDuplicates(["fingerprint", "id"]).select("row.*")
 
 

@@ -86,6 +86,13 @@ def test_emitted_values_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_whole_texts_are_not_broadcast(spark, capsys, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/docs")
+    simhash.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "isnull(id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_packing_keeps_every_token_once(spark):
     import os
 
