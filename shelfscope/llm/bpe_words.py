@@ -16,14 +16,15 @@ class WordEncoder:
     A single space between two other characters always begins a new piece of
     the split pattern, so the text can be encoded word by word, and a word that
     was met before is looked up. Texts with white space next to a space are
-    encoded in one go.
+    encoded in one go. ``special_tokens`` hold for ``encoding`` alone.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, special_tokens: dict[str, int] | None = None):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table,
+                                          special_tokens=special_tokens or {})
         self.newline = self._whole("\n")
         self.known: dict[str, bytes | None] = {}
 

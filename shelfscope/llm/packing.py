@@ -89,14 +89,15 @@ def _encoded(rows: DataFrame, ranks: bytes, special: int, width: str) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each text is met once, so looking up its words would cost more than encoding them.
-        encoding = WordEncoder(ranks).encoding
-        end, between = (np.array([number], width).tobytes() for number in (END_OF_TEXT, special))
+        # Without a special token to look for, tiktoken would look for one anew at every character.
+        encoding = WordEncoder(ranks, {SPECIAL: special}).encoding
+        end = np.array([END_OF_TEXT], width).tobytes()
         place = TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
             for block in text_blocks(batch.column(1)):
-                ids = [between.join(encoding.encode_to_numpy(part).astype(width).tobytes()
-                                    for part in t.decode("utf-8", "replace").split(SPECIAL)) + end for t in block]
+                ids = [encoding.encode_to_numpy(t.decode("utf-8", "replace"), allowed_special="all").astype(width).tobytes()
+                       + end for t in block]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)),
                                                   pa.array(np.arange(place, place + len(block))),
                                                   pa.array(ids, pa.binary())], schema.names)

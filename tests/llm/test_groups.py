@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfscope.llm import chat, hash_forest, packing, revisits, simhash
+from shelfscope.llm.bpe_words import WordEncoder
 from shelfscope.llm.components import connected_components
+from shelfscope.llm.text_blocks import read_vocabulary
 
 
 def simple_fingerprint(text):
@@ -122,6 +124,14 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_special_tokens_split_texts_in_one_pass():
+    ranks = read_vocabulary(None, packing.VOCABULARY)
+    plain, special = WordEncoder(ranks).encoding, WordEncoder(ranks, {packing.SPECIAL: 60_000}).encoding
+    parts = ["it's ", "", " \n end  ", "é½ <|endof", "\n"]
+    ids = [i for part in parts for i in [60_000, *plain.encode_ordinary(part)]][1:]
+    assert special.encode_to_numpy(packing.SPECIAL.join(parts), allowed_special="all").tolist() == ids
+
+
 def test_sequences_hold_related_documents():
     rnd = np.random.default_rng(1)
     topics = [rnd.integers(1000 * t, 1000 * t + 60, (20, 100)) for t in range(5)]
